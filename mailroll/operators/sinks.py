@@ -21,10 +21,11 @@ operational policy for the folder's owner.
 from __future__ import annotations
 
 import os
+import tempfile
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,19 +40,24 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs keep their stored tables, streaming progress and lineage cuts under
-    it.  It must be a shared file system (HDFS, object store), never a
-    machine-local path.
+    it, so it must be a shared file system (HDFS, object store).  A session
+    on a cluster must name it.  A local-mode session without one (a
+    developer's machine, a test) gets a fresh scratch folder for its
+    lifetime, which is then also the session's checkpoint folder.
     """
-    folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if folder:
+        return folder
+    if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to store tables")
-    return folder
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="mailroll-"))
+    return sc.getCheckpointDir()
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialises ``df`` in the shared checkpoint folder (reliable, survives executor loss)."""
+    shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
@@ -79,10 +85,12 @@ class VersionedTable:
         return row["v"] if row else None
 
     def read_version(self, version: str) -> DataFrame:
-        reader = self.spark.read
-        if self.schema is not None:
-            reader = reader.schema(self.schema)
-        return reader.parquet(f"{self.path}/v={version}")
+        location = f"{self.path}/v={version}"
+        if self.schema is None:
+            return self.spark.read.parquet(location)
+        # Partition columns come back last from a partitioned folder; restore the declared order.
+        stored = self.spark.read.schema(self.schema).parquet(location)
+        return stored.select(*self.schema.fieldNames())
 
     def current(self) -> DataFrame | None:
         """The published table, or None when nothing was published yet."""
@@ -176,9 +184,3 @@ def upsert_by_key(current: DataFrame, batch: DataFrame, keys: list[str]) -> Data
     latest = latest.select(*batch.columns)
     kept = current.join(latest.select(*keys), keys, "left_anti")
     return kept.unionByName(latest)
-
-
-def keep_latest(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """One row per key: the row greatest by ``order``, ties broken by all columns."""
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order])
-    return df.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")

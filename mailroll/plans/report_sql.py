@@ -12,6 +12,8 @@ hundredths, which is exact half-up rounding for non-negative counts.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from mailroll.functions.time import window_bounds
 from mailroll.plans.params import DEFAULT_APP, DEFAULT_AS_OF, DEFAULT_DAYS
 
@@ -138,25 +140,79 @@ SELECT {extra_keys}template_name, marketing_id, input_id AS file_name,
 FROM g"""
 
 
-CAMPAIGN_REPORT_SQL = (
-    f"WITH {CLEAN_INPUTS},{joined_rows(APP_WINDOW)},{report_groups_sql()}{report_select()}"
-)
+def window_sql(as_of, days: int = DEFAULT_DAYS, app: str | None = APP) -> str:
+    """Predicate on sends ``s`` for the trailing window of ``as_of`` (and the application)."""
+    lower, upper = window_bounds(as_of, days)
+    cond = (
+        f"s.sent_date BETWEEN TIMESTAMP '{lower.isoformat(sep=' ')}' "
+        f"AND TIMESTAMP '{upper.isoformat(sep=' ')}'"
+    )
+    return cond if app is None else f"s.app_name = '{app}' AND {cond}"
+
+
+def campaign_report_sql(as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS, app: str = APP) -> str:
+    return f"WITH {CLEAN_INPUTS},{joined_rows(window_sql(as_of, days, app))},{report_groups_sql()}{report_select()}"
 
-CAMPAIGN_REPORT_ALL_APPS_SQL = (
-    f"WITH {CLEAN_INPUTS},{joined_rows(WINDOW)},{report_groups_sql('app_name, ')}"
-    f"{report_select('app_name, ')}"
-)
 
 # Names: campaign files look up their campaign number, other files show
-# themselves; a code with several rows would fail the job, so the oracle
-# takes the single value of each code.
-NAMED_REPORT_SQL = f"""
-WITH {CLEAN_INPUTS},{joined_rows(APP_WINDOW)},{report_groups_sql()},
-r AS ({report_select()}),
+# themselves; a code with several rows fails the job, so the oracle takes
+# the single value of each code.
+NAME_LOOKUPS = """
 cu AS (SELECT jcn_no, MAX(campaign_name) AS campaign_name FROM c GROUP BY jcn_no),
-ku AS (SELECT category_code, MAX(category_name) AS category_name FROM k GROUP BY category_code)
+ku AS (SELECT category_code, MAX(category_name) AS category_name FROM k GROUP BY category_code)"""
+
+
+def with_names(report_cte: str) -> str:
+    """Selects ``r.*`` plus both names, ``r`` being a CTE of 31-column report rows."""
+    return f"""
 SELECT r.*,
        CASE WHEN r.file_name LIKE '%.shp' THEN cu.campaign_name ELSE r.file_name END AS campaign_name,
        ku.category_name
 FROM r LEFT JOIN cu ON r.file_name LIKE '%.shp' AND cu.jcn_no = r.jcn_no
        LEFT JOIN ku ON ku.category_code = r.category"""
+
+
+def named_report_sql(as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS, app: str = APP) -> str:
+    return (
+        f"WITH {CLEAN_INPUTS},{joined_rows(window_sql(as_of, days, app))},{report_groups_sql()},"
+        f"r AS ({report_select()}),{NAME_LOOKUPS}{with_names('r')}"
+    )
+
+
+def backfill_sql(start, end, days: int = DEFAULT_DAYS, app: str = APP) -> str:
+    """Every report day of ``[start, end]`` evaluated as its own run at 23:59:59.999999."""
+    days_cte = f"""
+d AS (SELECT CAST(generate_series AS DATE) AS report_day
+      FROM generate_series(DATE '{start.isoformat()}', DATE '{end.isoformat()}', INTERVAL 1 DAY))"""
+    joined = f"""
+j AS (
+  SELECT d.report_day, s.tx_id, s.app_name, s.template_name, s.marketing_id, s.input_id,
+         s.disp_template_name, s.del_medium, s.sent_date, s.status_id, s.opened, s.clicked,
+         t.template_id, t.subject, t.category, t.lob,
+         oi.pri_spotlight, oi.pri_sports, oi.pri_pay_per_view, oi.pri_movie_vod,
+         oi.pri_product_enhance, oi.pri_premium_video, oi.pri_equip_accessories,
+         oo.email_address
+  FROM d JOIN s ON s.app_name = '{app}'
+        AND s.sent_date >= CAST(d.report_day - INTERVAL {days} DAY AS TIMESTAMP)
+        AND s.sent_date < CAST(d.report_day + INTERVAL 1 DAY AS TIMESTAMP)
+  JOIN t ON t.seq_id = s.template_seq_id
+  LEFT JOIN oi ON oi.tx_id = s.tx_id
+  LEFT JOIN oo ON oo.tx_id = s.tx_id)"""
+    return (
+        f"WITH {CLEAN_INPUTS},{days_cte},{joined},{report_groups_sql('report_day, ')},"
+        f"r AS ({report_select('report_day, ')}),{NAME_LOOKUPS}{with_names('r')}"
+    )
+
+
+CAMPAIGN_REPORT_SQL = campaign_report_sql()
+
+CAMPAIGN_REPORT_ALL_APPS_SQL = (
+    f"WITH {CLEAN_INPUTS},{joined_rows(WINDOW)},{report_groups_sql('app_name, ')}"
+    f"{report_select('app_name, ')}"
+)
+
+NAMED_REPORT_SQL = named_report_sql()
+
+BACKFILL_SQL = backfill_sql(
+    DEFAULT_AS_OF.date() - dt.timedelta(days=DEFAULT_DAYS), DEFAULT_AS_OF.date()
+)

@@ -57,11 +57,14 @@ def check_compatible(found: T.StructType, declared: T.StructType, source: str) -
         raise SchemaMismatchError(f"{source}: " + "; ".join(problems))
 
 
-def conform(df: DataFrame, table: str, source: str = "") -> DataFrame:
-    """Casts ``df`` to the declared schema of ``table`` and applies the empty-text rule."""
+def conform(df: DataFrame, table: str, source: str = "", as_stored: bool = False) -> DataFrame:
+    """Casts ``df`` to the declared schema of ``table`` and applies the empty-text rule.
+
+    With ``as_stored=True`` text stays exactly as stored, ``''`` included.
+    """
     declared = TABLE_SCHEMAS[table]
     check_compatible(df.schema, declared, source or table)
-    keep = set(KEEP_EMPTY_TEXT.get(table, ()))
+    keep = set(declared.fieldNames()) if as_stored else set(KEEP_EMPTY_TEXT.get(table, ()))
     cols = []
     for field in declared.fields:
         c = F.col(field.name).cast(field.dataType)
@@ -71,9 +74,9 @@ def conform(df: DataFrame, table: str, source: str = "") -> DataFrame:
     return df.select(*cols)
 
 
-def read_table(spark: SparkSession, table: str, path: str) -> DataFrame:
+def read_table(spark: SparkSession, table: str, path: str, as_stored: bool = False) -> DataFrame:
     """Reads one input table from a Parquet path with its declared types."""
-    return conform(spark.read.parquet(path), table, path)
+    return conform(spark.read.parquet(path), table, path, as_stored)
 
 
 def read_catalog_table(spark: SparkSession, table: str, name: str) -> DataFrame:
