@@ -19,6 +19,7 @@ from mailroll.plans import backfill, export, incremental, quality, refresh, repo
 from mailroll.plans.params import params_from_session
 from mailroll.schemas import TABLE_SCHEMAS
 from mailroll.sources.tables import ReportTables, read_table, table_path
+from mailroll.streaming import jobs as streams
 
 
 def _tables(spark: SparkSession, folder: str) -> ReportTables:
@@ -219,3 +220,40 @@ def optout_addresses_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def send_time_labels(spark: SparkSession, folder: str) -> DataFrame:
     return runlog.send_time_labels(_tables(spark, folder))
+
+
+# Streams -----------------------------------------------------------------------
+#
+# In these jobs the input folder doubles as the landing folder: the stream
+# picks up ``sends.parquet`` (or ``optouts.parquet``) and any file added
+# under that name pattern later.
+
+
+def delivery_status_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.delivery_status_stream(
+        spark, folder, job_folder(spark, folder, "delivery_status_stream"), pattern="sends*.parquet"
+    )
+
+
+def campaign_report_stream(spark: SparkSession, folder: str) -> DataFrame:
+    params = params_from_session(spark)
+    return streams.campaign_report_stream(
+        spark,
+        folder,
+        _tables(spark, folder),
+        job_folder(spark, folder, "campaign_report_stream"),
+        params.app,
+        pattern="sends*.parquet",
+    )
+
+
+def optout_stream_counts(spark: SparkSession, folder: str) -> DataFrame:
+    params = params_from_session(spark)
+    return streams.optout_stream_counts(
+        spark,
+        folder,
+        _tables(spark, folder),
+        job_folder(spark, folder, "optout_stream_counts"),
+        params.app,
+        pattern="optouts*.parquet",
+    )

@@ -59,9 +59,11 @@ def join_templates(sends: DataFrame, templates: DataFrame) -> DataFrame:
     return sends.join(dim, sends["template_seq_id"] == dim["seq_id"], "inner").drop("seq_id")
 
 
-def attach_tracking(sends: DataFrame, optins: DataFrame, optouts: DataFrame) -> DataFrame:
-    """Left-joins the per-message tracking summary and derives the fan-out weights."""
-    tracking = tracking_per_message(optins, optouts)
+def attach_tracking(sends: DataFrame, tracking: DataFrame) -> DataFrame:
+    """Left-joins the per-message tracking summary and derives the fan-out weights.
+
+    ``tracking`` is :func:`mailroll.operators.tracking.tracking_per_message`.
+    """
     joined = sends.join(tracking, "tx_id", "left")
     m = F.greatest(F.coalesce(F.col("optin_rows"), F.lit(0)), F.lit(1))
     n = F.greatest(F.coalesce(F.col("optout_rows"), F.lit(0)), F.lit(1))
@@ -82,4 +84,4 @@ def weighted_sends(
     optouts: DataFrame,
 ) -> DataFrame:
     """Filtered sends joined to templates and weighted by their tracking rows."""
-    return attach_tracking(join_templates(sends, templates), optins, optouts)
+    return attach_tracking(join_templates(sends, templates), tracking_per_message(optins, optouts))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from mailroll.plans.quality import PLAUSIBLE_EARLIEST, PLAUSIBLE_LATEST
 from mailroll.plans.report_sql import (
+    APP,
     APP_WINDOW,
     CLEAN_INPUTS,
     CAMPAIGN_REPORT_SQL,
@@ -119,3 +120,10 @@ WITH {CLEAN_INPUTS}
 SELECT tx_id, sent_date, strftime(sent_date, '%m%d%Y') AS day_label,
        strftime(sent_date, '%m/%d/%Y %I:%M:%S %p') AS stamp
 FROM s"""
+
+OPTOUT_STREAM_COUNTS_SQL = f"""
+WITH {CLEAN_INPUTS}
+SELECT t.template_id, CAST(COUNT(*) AS BIGINT) AS opt_out
+FROM oo JOIN s ON s.tx_id = oo.tx_id JOIN t ON t.seq_id = s.template_seq_id
+WHERE s.app_name = '{APP}' AND oo.email_address IS NOT NULL
+GROUP BY 1"""

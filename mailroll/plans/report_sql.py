@@ -216,3 +216,10 @@ NAMED_REPORT_SQL = named_report_sql()
 BACKFILL_SQL = backfill_sql(
     DEFAULT_AS_OF.date() - dt.timedelta(days=DEFAULT_DAYS), DEFAULT_AS_OF.date()
 )
+
+# Named report of one application over every send day with a send time.
+ALL_DAYS = f"s.app_name = '{APP}' AND s.sent_date IS NOT NULL"
+STREAM_REPORT_SQL = (
+    f"WITH {CLEAN_INPUTS},{joined_rows(ALL_DAYS)},"
+    f"{report_groups_sql()},r AS ({report_select()}),{NAME_LOOKUPS}{with_names('r')}"
+)
