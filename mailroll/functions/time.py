@@ -38,9 +38,14 @@ def window_bounds(as_of: dt.datetime | str, days: int) -> tuple[dt.datetime, dt.
     return lower, upper
 
 
+def ntz_literal(value: dt.datetime | dt.date | str) -> Column:
+    """A ``timestamp_ntz`` literal; built from text so no session time zone can shift it."""
+    return F.lit(as_timestamp(value).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def in_window(ts: Column, as_of: dt.datetime | str, days: int) -> Column:
     lower, upper = window_bounds(as_of, days)
-    return ts.between(F.lit(lower).cast("timestamp_ntz"), F.lit(upper).cast("timestamp_ntz"))
+    return ts.between(ntz_literal(lower), ntz_literal(upper))
 
 
 def send_day(ts: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailroll.functions.text import campaign_cycle, campaign_number, is_campaign_file
-from mailroll.functions.time import as_timestamp
+from mailroll.functions.time import ntz_literal
 from mailroll.operators.dimensions import bounded_broadcast
 from mailroll.operators.joins import join_templates
 from mailroll.operators.lookups import used_repeated_codes
@@ -73,8 +73,7 @@ def send_date_anomalies(
     latest: dt.datetime | str = PLAUSIBLE_LATEST,
 ) -> DataFrame:
     """Sends with a missing send time or one outside ``[earliest, latest]``."""
-    lo = F.lit(as_timestamp(earliest)).cast("timestamp_ntz")
-    hi = F.lit(as_timestamp(latest)).cast("timestamp_ntz")
+    lo, hi = ntz_literal(earliest), ntz_literal(latest)
     ts = F.col("sent_date")
     reason = (
         F.when(ts.isNull(), F.lit("missing"))
