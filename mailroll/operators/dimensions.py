@@ -17,11 +17,17 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 500_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(
+    df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, bounded_by: DataFrame | None = None
+) -> DataFrame:
     """Returns ``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
 
-    The count runs one job over ``df`` only (never over the fact table), and
-    stops reading after ``max_rows + 1`` rows.
+    ``bounded_by`` may name a table with at least as many rows as ``df``
+    (e.g. the dimension a per-key summary was aggregated from); counting it
+    is cheaper than running the aggregation.  The count runs one job over
+    the dimension only (never over the fact table) and stops reading after
+    ``max_rows + 1`` rows.
     """
-    within = df.limit(max_rows + 1).count() <= max_rows
+    measured = df if bounded_by is None else bounded_by
+    within = measured.limit(max_rows + 1).count() <= max_rows
     return F.broadcast(df) if within else df

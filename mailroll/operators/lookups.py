@@ -39,7 +39,7 @@ def scalar_lookup(df: DataFrame, code: Column, dim: DataFrame, key: str, value:
     ``code`` is evaluated on ``df``; a NULL code matches nothing.  Codes
     compare exactly (case and blanks matter).
     """
-    lookup = bounded_broadcast(code_copies(dim, key, value))
+    lookup = bounded_broadcast(code_copies(dim, key, value), bounded_by=dim)
     tagged = df.withColumn("_lookup_code", code)
     joined = tagged.join(lookup, tagged["_lookup_code"] == lookup["_code"], "left")
     result = F.when(

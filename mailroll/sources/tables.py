@@ -13,8 +13,9 @@ pushed filters and only referenced columns are read.
 
 from __future__ import annotations
 
-import dataclasses
+import functools
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,17 +62,19 @@ def conform(df: DataFrame, table: str, source: str = "", as_stored: bool = False
     """Casts ``df`` to the declared schema of ``table`` and applies the empty-text rule.
 
     With ``as_stored=True`` text stays exactly as stored, ``''`` included.
+    The projection is one ``selectExpr``: casts and ``NULLIF`` are plain
+    expressions, so filters on the typed columns still push into the scan.
     """
     declared = TABLE_SCHEMAS[table]
     check_compatible(df.schema, declared, source or table)
     keep = set(declared.fieldNames()) if as_stored else set(KEEP_EMPTY_TEXT.get(table, ()))
-    cols = []
+    exprs = []
     for field in declared.fields:
-        c = F.col(field.name).cast(field.dataType)
+        typed = f"CAST(`{field.name}` AS {field.dataType.simpleString()})"
         if isinstance(field.dataType, T.StringType) and field.name not in keep:
-            c = empty_to_null(c)
-        cols.append(c.alias(field.name))
-    return df.select(*cols)
+            typed = f"NULLIF({typed}, '')"
+        exprs.append(f"{typed} AS `{field.name}`")
+    return df.selectExpr(*exprs)
 
 
 def read_table(spark: SparkSession, table: str, path: str, as_stored: bool = False) -> DataFrame:
@@ -89,27 +92,51 @@ def table_path(root: str, table: str) -> str:
     return os.path.join(root, f"{table}.parquet")
 
 
-@dataclasses.dataclass(frozen=True)
 class ReportTables:
-    """The six typed inputs of the report jobs."""
+    """The six typed inputs of the report jobs, each read on first use.
 
-    sends: DataFrame
-    templates: DataFrame
-    optins: DataFrame
-    optouts: DataFrame
-    campaigns: DataFrame
-    categories: DataFrame
+    Built from DataFrames (``ReportTables(sends=df, ...)``) or from a
+    folder or catalog, in which case a table is only read -- and its schema
+    checked -- when a job first uses it.
+    """
+
+    NAMES = tuple(TABLE_SCHEMAS)
+
+    def __init__(self, **tables: DataFrame | Callable[[], DataFrame]):
+        unknown = set(tables) - set(self.NAMES)
+        if unknown:
+            raise TypeError(f"unknown tables {sorted(unknown)}")
+        self._sources = dict(tables)
+        self._loaded: dict[str, DataFrame] = {}
+
+    def _get(self, name: str) -> DataFrame:
+        if name not in self._loaded:
+            source = self._sources.get(name)
+            if source is None:
+                raise AttributeError(f"no {name} table was given")
+            self._loaded[name] = source() if callable(source) else source
+        return self._loaded[name]
+
+    sends = property(lambda self: self._get("sends"))
+    templates = property(lambda self: self._get("templates"))
+    optins = property(lambda self: self._get("optins"))
+    optouts = property(lambda self: self._get("optouts"))
+    campaigns = property(lambda self: self._get("campaigns"))
+    categories = property(lambda self: self._get("categories"))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str) -> "ReportTables":
-        """Loads ``<root>/<table>.parquet`` for every input table."""
-        return cls(**{t: read_table(spark, t, table_path(root, t)) for t in TABLE_SCHEMAS})
+        """Reads ``<root>/<table>.parquet`` for each input table, on first use."""
+        return cls(**{t: functools.partial(read_table, spark, t, table_path(root, t)) for t in cls.NAMES})
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, names: dict[str, str] | None = None) -> "ReportTables":
-        """Loads catalog tables, by default named like the inputs."""
+        """Reads catalog tables, by default named like the inputs, on first use."""
         names = names or {}
-        return cls(**{t: read_catalog_table(spark, t, names.get(t, t)) for t in TABLE_SCHEMAS})
+        return cls(
+            **{t: functools.partial(read_catalog_table, spark, t, names.get(t, t)) for t in cls.NAMES}
+        )
 
     def replace(self, **changes: DataFrame) -> "ReportTables":
-        return dataclasses.replace(self, **changes)
+        sources = {**self._sources, **{k: v for k, v in self._loaded.items()}, **changes}
+        return ReportTables(**sources)
