@@ -45,16 +45,17 @@ def backfill_rows(
     # One window spanning every report day's window: send days start-days .. end.
     span = ReportParams(app=app, as_of=dt.datetime.combine(end, END_OF_DAY), days=(end - start).days + days)
     groups = report_groups(report_inputs(tables, span))
+    # Rates, file-name fields and names depend on the group only: compute them
+    # once per group, then copy the finished row to each report day.
+    finished = finish_report(groups, ("send_day",))
+    named = add_names(finished, tables.campaigns, tables.categories)
     report_day = F.explode(
         F.sequence(
             F.greatest(F.col("send_day"), F.lit(start)),
             F.least(F.date_add(F.col("send_day"), days), F.lit(end)),
         )
     ).alias("report_day")
-    tagged = groups.select(report_day, "*")
-    report = finish_report(tagged, ("report_day",))
-    named = add_names(report, tables.campaigns, tables.categories)
-    return named.select("report_day", *NAMED_REPORT_COLUMNS)
+    return named.select(report_day, *NAMED_REPORT_COLUMNS)
 
 
 def backfill_report(
