@@ -88,7 +88,7 @@ class RunLog:
 
 
 def _error_code(exc: BaseException) -> str:
-    cls = getattr(exc, "getErrorClass", None) or getattr(exc, "getCondition", None)
+    cls = getattr(exc, "getCondition", None) or getattr(exc, "getErrorClass", None)
     state = getattr(exc, "getSqlState", None)
     parts = [type(exc).__name__]
     try:
