@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mailroll.functions.text import concat_text
 from mailroll.functions.time import day_label, log_stamp, ntz_literal
 from mailroll.operators.lookups import add_names
 from mailroll.operators.sinks import VersionedTable, cut_lineage
@@ -71,7 +72,7 @@ class RunLog:
         )
         entry = entry.select(
             "run_id",
-            F.concat(F.lit(LOG_PREFIX), day_label(ntz_literal(self.started)), F.lit(".log")).alias(
+            concat_text(F.lit(LOG_PREFIX), day_label(ntz_literal(self.started)), F.lit(".log")).alias(
                 "log_name"
             ),
             "logged_at",
