@@ -89,3 +89,24 @@ def test_narrower_integers_are_widened(spark, scratch):
     df = read_table(spark, "optouts", path)
     assert df.schema["tx_id"].dataType.simpleString() == "bigint"
     assert df.where(F.col("tx_id") == 7).count() == 1
+
+
+def test_bucketed_catalog_tables_need_no_exchange_of_raw_rows(spark, sf0001, scratch):
+    from compare import normalized
+    from mailroll.sources.catalog import save_typed_tables
+
+    files = ReportTables.from_folder(spark, sf0001)
+    catalog = save_typed_tables(spark, files, f"{scratch}/tables", buckets=4, prefix="bucketed_")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        report = campaign_report(catalog, ReportParams())
+        plan = plan_text(report)
+        got = normalized([tuple(r) for r in report.collect()])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    exchanges = [line for line in plan.splitlines() if line.strip().startswith("Arguments: hashpartitioning(")]
+    # Only the report keys' exchange of partial aggregates remains.
+    assert len(exchanges) == 1 and "template_name" in exchanges[0], exchanges
+    expected = normalized([tuple(r) for r in campaign_report(files, ReportParams()).collect()])
+    assert got == expected
