@@ -73,7 +73,7 @@ def incremental_refresh(
         F.lit(lookup_fingerprint(tables)).cast("decimal(38,0)").alias("lookups"),
         F.lit(params.app).alias("app"),
     )
-    # Pin the fingerprints: the verdicts below and the stored state must agree.
+    # Pin the fingerprints: the day comparison below and the stored state must agree.
     fresh = cut_lineage(fresh)
 
     previous = state.current_or_empty().alias("p")
@@ -90,10 +90,10 @@ def incremental_refresh(
         ).alias("changed"),
     )
     # At most days + 1 window days plus the previous run's days: a bounded list.
-    verdicts = compare.collect()
-    window_days = sorted(r["send_day"] for r in verdicts if r["in_window"])
-    changed = sorted(r["send_day"] for r in verdicts if r["in_window"] and r["changed"])
-    dropped = [r["send_day"] for r in verdicts if not r["in_window"]]
+    days_seen = compare.collect()
+    window_days = sorted(r["send_day"] for r in days_seen if r["in_window"])
+    changed = sorted(r["send_day"] for r in days_seen if r["in_window"] and r["changed"])
+    dropped = [r["send_day"] for r in days_seen if not r["in_window"]]
     stored = target.current()
     if stored is not None and not changed and not dropped:
         return stored

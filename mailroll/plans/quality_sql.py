@@ -1,4 +1,4 @@
-"""Reference SQL for the data-quality views and the typed loads."""
+"""Oracle SQL for the data-quality views and the typed loads, for tests on a single-node engine."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the report jobs, as plain ANSI-style SQL over the raw tables.
+"""Oracle SQL for the report jobs, as plain ANSI-style SQL over the raw tables.
 
 These statements state what the jobs return in the most literal way: they
 materialise the full four-table fan-out join and aggregate it, with the

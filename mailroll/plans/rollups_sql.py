@@ -1,4 +1,4 @@
-"""Reference SQL for the roll-ups, over the fully fanned-out join.
+"""Oracle SQL for the roll-ups, over the fully fanned-out join.
 
 Each statement aggregates the literal four-table join (see
 :mod:`mailroll.plans.report_sql`) along its roll-up key, with the default

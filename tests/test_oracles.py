@@ -1,6 +1,6 @@
-"""Every query against its reference SQL, run in DuckDB over the same Parquet tables.
+"""Every query against its oracle SQL, run in DuckDB over the same Parquet tables.
 
-The reference SQL materialises the full fan-out join; the Spark plans never
+The oracle SQL materialises the full fan-out join; the Spark plans never
 do, so agreement checks the weighting, the windows, the null rules and the
 rounding together.  Runs on sf0.01 and on the small copy with odd rows
 (nulls, repeated rows, repeated keys).

@@ -73,6 +73,7 @@ def test_empty_text_becomes_null_except_application(spark, scratch):
 
 
 def test_incompatible_file_fails_before_reading_rows(spark, scratch):
+    # Made-up files with a wrong column type and a missing column.
     wrong_type = os.path.join(scratch, "optouts_text_id.parquet")
     spark.createDataFrame([("x", "a@example.com")], "tx_id string, email_address string").write.parquet(wrong_type)
     with pytest.raises(SchemaMismatchError, match="tx_id"):

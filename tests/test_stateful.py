@@ -64,6 +64,7 @@ GOLDEN_PARAMS = ReportParams(app="MKT", as_of=dt.datetime(2024, 3, 31, 12), days
 
 
 def small_tables(spark) -> ReportTables:
+    # Made-up sends, templates, tracking rows and addresses for the test.
     def send(tx, seq, file, when, status, tname="t"):
         return (tx, seq, "MKT", tname, "m", file, "T", "EMAIL", ts(when), status, 1, 0)
 
