@@ -22,6 +22,7 @@ shared checkpoint folder, so micro-batches do not re-aggregate it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,28 +57,33 @@ def merge_groups(current: DataFrame, updates: DataFrame, keys: list[str]) -> Dat
     return kept.unionByName(updates.select(*current.columns))
 
 
-def run_to_end(
+def start(
     aggregated: DataFrame,
     output: VersionedTable,
     keys: list[str],
     checkpoint: str,
     name: str,
-) -> None:
-    """Processes every available input file, merging each micro-batch into ``output``."""
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Starts the stream, merging each micro-batch into ``output``.
+
+    With ``processing_time`` (e.g. ``"5 minutes"``) the query keeps running
+    and picks up new files at that interval; without it, it processes every
+    file available now and stops.
+    """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         current = output.current_or_empty()
         output.publish(merge_groups(current, batch, keys))
 
-    query = (
+    writer = (
         aggregated.writeStream.outputMode("update")
         .foreachBatch(merge)
         .option("checkpointLocation", checkpoint)
         .queryName(name)
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    return writer.start()
 
 
 # Daily volume and status classes per application --------------------------
@@ -98,14 +104,23 @@ def delivery_status_stream(
     folder: str,
     pattern: str = "*.parquet",
     max_files: int | None = None,
-) -> DataFrame:
-    """Keeps daily volume and status classes per application current as sends arrive."""
+    processing_time: str | None = None,
+) -> DataFrame | StreamingQuery:
+    """Keeps daily volume and status classes per application current as sends arrive.
+
+    Returns the output table after processing the files available now, or,
+    with ``processing_time``, the running query (the output table is then at
+    ``<folder>/volume``).
+    """
     sends = read_stream(spark, landing, "sends", pattern, max_files)
     aggregated = sends.groupBy("app_name", send_day(F.col("sent_date")).alias("send_day")).agg(
         *status_volume_expressions()
     )
     output = VersionedTable(spark, f"{folder}/volume", VOLUME)
-    run_to_end(aggregated, output, VOLUME_KEYS, f"{folder}/checkpoint", "delivery_status_stream")
+    query = start(aggregated, output, VOLUME_KEYS, f"{folder}/checkpoint", "delivery_status_stream", processing_time)
+    if processing_time:
+        return query
+    query.awaitTermination()
     return output.current_or_empty()
 
 
@@ -144,11 +159,14 @@ def campaign_report_stream(
     app: str,
     pattern: str = "*.parquet",
     max_files: int | None = None,
-) -> DataFrame:
+    processing_time: str | None = None,
+) -> DataFrame | StreamingQuery:
     """Keeps the named report over all send days current as sends of ``app`` arrive.
 
     ``tables`` supplies the static templates, tracking and lookup tables;
-    its ``sends`` is not used.
+    its ``sends`` is not used.  Returns the named report after processing
+    the files available now, or, with ``processing_time``, the running query
+    (read the report with :func:`stream_report`).
     """
     sends = read_stream(spark, landing, "sends", pattern, max_files).select(*SEND_COLUMNS)
     sends = sends.where((F.col("app_name") == F.lit(app)) & F.col("sent_date").isNotNull())
@@ -156,9 +174,19 @@ def campaign_report_stream(
     weighted = attach_tracking(join_templates(sends, tables.templates), tracking)
     aggregated = with_group_keys(weighted).groupBy(*GROUP_KEYS).agg(*group_measures())
     output = VersionedTable(spark, f"{folder}/groups", REPORT_GROUPS)
-    run_to_end(aggregated, output, list(GROUP_KEYS), f"{folder}/checkpoint", "campaign_report_stream")
-    report = finish_report(output.current_or_empty())
-    return add_names(report, tables.campaigns, tables.categories).select(*NAMED_REPORT_COLUMNS)
+    query = start(
+        aggregated, output, list(GROUP_KEYS), f"{folder}/checkpoint", "campaign_report_stream", processing_time
+    )
+    if processing_time:
+        return query
+    query.awaitTermination()
+    return stream_report(spark, tables, folder)
+
+
+def stream_report(spark: SparkSession, tables: ReportTables, folder: str) -> DataFrame:
+    """The named report as maintained so far by :func:`campaign_report_stream` in ``folder``."""
+    groups = VersionedTable(spark, f"{folder}/groups", REPORT_GROUPS).current_or_empty()
+    return add_names(finish_report(groups), tables.campaigns, tables.categories).select(*NAMED_REPORT_COLUMNS)
 
 
 # Opt-outs per template, counted as opt-out rows arrive -----------------------
@@ -176,7 +204,8 @@ def optout_stream_counts(
     app: str,
     pattern: str = "*.parquet",
     max_files: int | None = None,
-) -> DataFrame:
+    processing_time: str | None = None,
+) -> DataFrame | StreamingQuery:
     """Opt-out pairs per template: opt-out rows with an address times matching sends.
 
     Sends of ``app`` with a known template are static; they are summarised
@@ -198,5 +227,8 @@ def optout_stream_counts(
         .agg(F.sum("send_rows").cast("bigint").alias("opt_out"))
     )
     output = VersionedTable(spark, f"{folder}/counts", OPTOUT_COUNTS)
-    run_to_end(aggregated, output, ["template_id"], f"{folder}/checkpoint", "optout_stream_counts")
+    query = start(aggregated, output, ["template_id"], f"{folder}/checkpoint", "optout_stream_counts", processing_time)
+    if processing_time:
+        return query
+    query.awaitTermination()
     return output.current_or_empty()

@@ -88,3 +88,20 @@ def test_connector_path_writes_one_row_per_key_and_rejects_null_keys(spark, scra
     assert normalized([tuple(r) for r in stored.collect()]) == [("a", 3), ("b", None)]
     with pytest.raises(NullKeyError):
         write_to_connector(spark.createDataFrame([(None, 1)], "k string, v bigint"), "parquet", ["k"], path=f"{scratch}/x")
+
+
+def test_continuous_volume_stream_picks_up_files_while_running(spark, sf0001, scratch):
+    from mailroll.plans.rollups import app_daily_volume
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    state = os.path.join(scratch, "state")
+    query = streams.delivery_status_stream(spark, landing, state, processing_time="1 second")
+    try:
+        shutil.copy(os.path.join(sf0001, "sends.parquet"), os.path.join(landing, "sends-1.parquet"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    stored = streams.VersionedTable(spark, f"{state}/volume", streams.VOLUME).current()
+    expected = app_daily_volume(ReportTables.from_folder(spark, sf0001))
+    assert normalized([tuple(r) for r in stored.collect()]) == normalized([tuple(r) for r in expected.collect()])
