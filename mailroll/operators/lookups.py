@@ -90,8 +90,11 @@ def used_repeated_codes(
 ) -> DataFrame:
     """Every repeated lookup code with whether some report row uses it.
 
-    Columns: ``lookup, code, copies, used``.
+    Columns: ``lookup, code, copies, used``.  The report is read once: each
+    row contributes the campaign number it would look up (campaign files
+    only) and its category code.
     """
+
     def repeated(dim: DataFrame, key: str, value: str, name: str) -> DataFrame:
         return (
             code_copies(dim, key, value)
@@ -99,24 +102,23 @@ def used_repeated_codes(
             .select(F.lit(name).alias("lookup"), F.col("_code").alias("code"), F.col("_copies").alias("copies"))
         )
 
-    used_campaigns = (
-        report.where(is_campaign_file(F.col("file_name")))
-        .select(F.col("jcn_no").alias("code"))
-        .where(F.col("code").isNotNull())
-        .distinct()
-        .select("code", F.lit("campaigns").alias("lookup"), F.lit(True).alias("used"))
+    looked_up = F.array(
+        F.struct(
+            F.lit("campaigns").alias("lookup"),
+            F.when(is_campaign_file(F.col("file_name")), F.col("jcn_no")).alias("code"),
+        ),
+        F.struct(F.lit("categories").alias("lookup"), F.col("category").alias("code")),
     )
-    used_categories = (
-        report.select(F.col("category").alias("code"))
+    used = (
+        report.select(F.explode(looked_up).alias("u"))
+        .select("u.lookup", "u.code")
         .where(F.col("code").isNotNull())
         .distinct()
-        .select("code", F.lit("categories").alias("lookup"), F.lit(True).alias("used"))
+        .withColumn("used", F.lit(True))
     )
     dups = repeated(campaigns, "jcn_no", "campaign_name", "campaigns").unionByName(
         repeated(categories, "category_code", "category_name", "categories")
     )
-    used = used_campaigns.unionByName(used_categories)
-    return (
-        dups.join(used, ["lookup", "code"], "left")
-        .select("lookup", "code", "copies", F.coalesce(F.col("used"), F.lit(False)).alias("used"))
+    return dups.join(used, ["lookup", "code"], "left").select(
+        "lookup", "code", "copies", F.coalesce(F.col("used"), F.lit(False)).alias("used")
     )

@@ -166,7 +166,10 @@ def _window_optout_addresses(tables: ReportTables, params: ReportParams) -> Data
         .distinct()
     )
     sends = window_filter(tables.sends.select("tx_id", "template_seq_id", "app_name", "sent_date"), params)
-    with_template = join_templates(sends, tables.templates).select("tx_id", "template_id")
+    # Both sides are reduced to distinct (message, value) pairs before the join,
+    # map-side first, so a message repeated many times yields its template x
+    # address pairs once, not once per repeated row.
+    with_template = join_templates(sends, tables.templates).select("tx_id", "template_id").distinct()
     return with_template.join(outs, "tx_id", "inner").select("template_id", "address")
 
 
