@@ -21,6 +21,11 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Division by zero and invalid casts raise instead of yielding NULL.
     "spark.sql.ansi.enabled": "true",
+    # Streaming state covers every send day (no watermark), so keep it off the
+    # JVM heap in RocksDB, checkpointed with the query's progress.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
