@@ -66,6 +66,10 @@ def weighted_count(cond: Column, weight: Column) -> Column:
     return F.sum(F.when(cond, weight).otherwise(F.lit(0)))
 
 
+# Whole-number decimal wide enough for any count times 200 * scale.
+_WHOLE = "decimal(20,0)"
+
+
 def rate(numerator: Column, denominator: Column, scale: int = 100) -> Column:
     """``round(scale * numerator / denominator, 2)`` with ties away from zero.
 
@@ -82,9 +86,6 @@ def rate(numerator: Column, denominator: Column, scale: int = 100) -> Column:
     return (hundredths * F.lit(Decimal("0.01"))).cast(RATE)
 
 
-_WHOLE = "decimal(20,0)"
-
-
 def plain_rate(numerator: Column, denominator: Column) -> Column:
     """A fraction rounded to two places, without any multiplier."""
     return rate(numerator, denominator, scale=1)

@@ -162,7 +162,7 @@ cu AS (SELECT jcn_no, MAX(campaign_name) AS campaign_name FROM c GROUP BY jcn_no
 ku AS (SELECT category_code, MAX(category_name) AS category_name FROM k GROUP BY category_code)"""
 
 
-def with_names(report_cte: str) -> str:
+def with_names() -> str:
     """Selects ``r.*`` plus both names, ``r`` being a CTE of 31-column report rows."""
     return f"""
 SELECT r.*,
@@ -175,7 +175,7 @@ FROM r LEFT JOIN cu ON r.file_name LIKE '%.shp' AND cu.jcn_no = r.jcn_no
 def named_report_sql(as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS, app: str = APP) -> str:
     return (
         f"WITH {CLEAN_INPUTS},{joined_rows(window_sql(as_of, days, app))},{report_groups_sql()},"
-        f"r AS ({report_select()}),{NAME_LOOKUPS}{with_names('r')}"
+        f"r AS ({report_select()}),{NAME_LOOKUPS}{with_names()}"
     )
 
 
@@ -200,7 +200,7 @@ j AS (
   LEFT JOIN oo ON oo.tx_id = s.tx_id)"""
     return (
         f"WITH {CLEAN_INPUTS},{days_cte},{joined},{report_groups_sql('report_day, ')},"
-        f"r AS ({report_select('report_day, ')}),{NAME_LOOKUPS}{with_names('r')}"
+        f"r AS ({report_select('report_day, ')}),{NAME_LOOKUPS}{with_names()}"
     )
 
 
@@ -221,5 +221,5 @@ BACKFILL_SQL = backfill_sql(
 ALL_DAYS = f"s.app_name = '{APP}' AND s.sent_date IS NOT NULL"
 STREAM_REPORT_SQL = (
     f"WITH {CLEAN_INPUTS},{joined_rows(ALL_DAYS)},"
-    f"{report_groups_sql()},r AS ({report_select()}),{NAME_LOOKUPS}{with_names('r')}"
+    f"{report_groups_sql()},r AS ({report_select()}),{NAME_LOOKUPS}{with_names()}"
 )

@@ -11,6 +11,7 @@ from mailroll.plans.report_sql import (
     APP_WINDOW,
     CLEAN_INPUTS,
     DECLINES_SQL,
+    RATES_SQL,
     TOTALS_SQL,
     jcn_cycle_sql,
     jcn_no_sql,
@@ -22,11 +23,7 @@ TOTAL_COLUMNS = (
     "attempts, delivered, bounced, scrubbed, unique_opens, total_opens, unique_clicks, "
     "total_clicks, opt_out"
 )
-RATE_COLUMNS = f"""
-  {rate_sql('delivered', 'attempts')} AS delivery_rate,
-  {rate_sql('unique_opens', 'delivered')} AS unique_open_rate,
-  {rate_sql('unique_clicks', 'unique_opens')} AS unique_click_rate,
-  {rate_sql('opt_out', 'delivered', 1)} AS opt_out_rate"""
+RATE_COLUMNS = RATES_SQL
 
 _JOINED = f"WITH {CLEAN_INPUTS},{joined_rows(APP_WINDOW)}"
 
