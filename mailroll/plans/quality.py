@@ -18,6 +18,7 @@ from mailroll.functions.time import ntz_literal
 from mailroll.operators.dimensions import bounded_broadcast
 from mailroll.operators.joins import join_templates
 from mailroll.operators.lookups import used_repeated_codes
+from mailroll.operators.sinks import cut_lineage
 from mailroll.operators.tracking import tracking_per_message
 from mailroll.plans.params import ReportParams
 from mailroll.plans.report import campaign_report, window_filter
@@ -53,18 +54,35 @@ def orphan_tracking_rows(tables: ReportTables) -> DataFrame:
     return per_message.join(known, "tx_id", "left_anti").select("source", "tx_id", "rows")
 
 
-def repeated_send_ids(tables: ReportTables) -> DataFrame:
-    """Transaction ids on two or more sends rows, with their number of distinct versions.
+def _versions_per_id(sends: DataFrame) -> DataFrame:
+    """``tx_id, rows, versions`` from grouping rows by all columns, then by id.
 
-    Rows are first grouped by all twelve columns (NULLs compare equal in a
-    grouping), so exact repeats collapse before the per-id count.
+    Grouping by all twelve columns first (NULLs compare equal in a grouping)
+    spreads a much-repeated id over many tasks by its distinct rows, and
+    partial aggregation collapses exact repeats before any shuffle.
     """
-    sends = tables.sends
     versions = sends.groupBy(*sends.columns).agg(F.count(F.lit(1)).alias("copies"))
-    per_id = versions.groupBy("tx_id").agg(
+    return versions.groupBy("tx_id").agg(
         F.sum("copies").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("versions")
     )
-    return per_id.where(F.col("rows") >= 2)
+
+
+def repeated_send_ids(tables: ReportTables) -> DataFrame:
+    """Transaction ids on two or more sends rows, with their number of distinct versions.
+
+    First pass: rows per id, shuffling ids only.  The repeated ids are
+    materialised in the shared checkpoint folder; when they pass the
+    broadcast size check, only their rows are grouped by all columns (the
+    rest of the table is filtered out map-side).  Otherwise every row takes
+    the all-column grouping, which stays balanced under a hot id.
+    """
+    sends = tables.sends
+    per_id = sends.groupBy("tx_id").agg(F.count(F.lit(1)).alias("rows"))
+    repeated = cut_lineage(per_id.where(F.col("rows") >= 2).select("tx_id"))
+    ids = bounded_broadcast(repeated)
+    if ids is repeated:
+        return _versions_per_id(sends).where(F.col("rows") >= 2)
+    return _versions_per_id(sends.join(ids, "tx_id", "left_semi"))
 
 
 def send_date_anomalies(
