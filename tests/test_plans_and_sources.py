@@ -111,3 +111,22 @@ def test_bucketed_catalog_tables_need_no_exchange_of_raw_rows(spark, sf0001, scr
     assert len(exchanges) == 1 and "template_name" in exchanges[0], exchanges
     expected = normalized([tuple(r) for r in campaign_report(files, ReportParams()).collect()])
     assert got == expected
+
+
+def test_broadcast_only_within_row_and_byte_bounds(spark):
+    from mailroll.operators.dimensions import bounded_broadcast
+
+    # Made-up dimension rows: three short ones and one very long text value.
+    dim = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (4, "x" * 5000)], "k bigint, v string")
+    fact = spark.range(100).withColumnRenamed("id", "k")
+
+    def joins(side):
+        return plan_text(fact.join(side, "k"))
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in joins(bounded_broadcast(dim))
+        assert "BroadcastHashJoin" not in joins(bounded_broadcast(dim, max_rows=3))
+        assert "BroadcastHashJoin" not in joins(bounded_broadcast(dim, max_bytes=1000))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
