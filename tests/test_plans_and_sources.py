@@ -130,3 +130,11 @@ def test_broadcast_only_within_row_and_byte_bounds(spark):
         assert "BroadcastHashJoin" not in joins(bounded_broadcast(dim, max_bytes=1000))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_name_lookups_keep_the_row_count(spark, sf001):
+    from mailroll.plans.report import named_report
+
+    tables = ReportTables.from_folder(spark, sf001)
+    params = ReportParams()
+    assert named_report(tables, params).count() == campaign_report(tables, params).count()
