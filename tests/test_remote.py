@@ -40,3 +40,13 @@ def test_remote_report_equals_spark_report(spark, database, ranges):
     assert got.rdd.getNumPartitions() == ranges
     expected = campaign_report(golden, PARAMS)
     assert normalized([tuple(r) for r in got.collect()]) == normalized([tuple(r) for r in expected.collect()])
+
+
+def test_query_read_in_ranges_returns_every_row_once(spark, database):
+    from mailroll.sources.jdbc import read_query_in_ranges
+
+    rows = read_query_in_ranges(
+        spark, database, 'SELECT "tx_id", "template_seq_id" FROM sends', "tx_id", 1, 17, 4
+    )
+    assert rows.rdd.getNumPartitions() == 4
+    assert sorted(r.tx_id for r in rows.collect()) == sorted(s[0] for s in SENDS)
