@@ -14,15 +14,16 @@ before the log append leaves the previous version current.  Versions are
 never modified in place, which also lets a run read the current version
 while it writes the next one.
 
-Older version folders are not removed by the library; retention is an
-operational policy for the folder's owner.
+Versions are numbered in sequence from the published one.  One job at a
+time publishes to a table (as a scheduler runs them); older version folders
+are not removed by the library -- retention is an operational policy for the
+folder's owner.
 """
 
 from __future__ import annotations
 
 import os
 import tempfile
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -111,7 +112,11 @@ class VersionedTable:
         Returns the published table as read back from storage.  If the write
         fails, nothing is published and the exception propagates.
         """
-        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        # Versions are numbered from the published one, not by clock, so a job
+        # running on a machine with a lagging clock still publishes a newer version.
+        latest = self.current_version()
+        number = int(latest.split("-", 1)[0]) + 1 if latest else 1
+        version = f"{number:012d}-{uuid.uuid4().hex[:8]}"
         if self.schema is not None:
             df = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
         writer = df.write.mode("errorifexists")

@@ -208,3 +208,11 @@ def test_stream_restart_gives_same_result_as_batch(spark, sf0001, scratch):
     again = streams.delivery_status_stream(spark, landing, state, max_files=1)
     assert rows(again) == rows(got)
 
+
+
+def test_versions_are_numbered_in_sequence(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/seq", KV)
+    assert table.current_version() is None
+    for expected in ("000000000001", "000000000002", "000000000003"):
+        table.publish(spark.createDataFrame([("a", 1)], KV))
+        assert table.current_version().startswith(expected + "-")
