@@ -71,6 +71,10 @@ def campaign_report(spark: SparkSession, folder: str) -> DataFrame:
     return report.campaign_report(_tables(spark, folder), params_from_session(spark))
 
 
+def campaign_report_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    return report.campaign_report_weekly(_tables(spark, folder), params_from_session(spark))
+
+
 def campaign_report_all_apps(spark: SparkSession, folder: str) -> DataFrame:
     return report.campaign_report_all_apps(_tables(spark, folder), params_from_session(spark))
 

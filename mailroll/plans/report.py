@@ -125,6 +125,21 @@ def campaign_report(tables: ReportTables, params: ReportParams) -> DataFrame:
     return finish_report(report_groups(report_inputs(tables, params)))
 
 
+def campaign_report_weekly(tables: ReportTables, params: ReportParams) -> DataFrame:
+    """The report with ISO weeks in place of send days, ``week_start`` (a Monday) first.
+
+    Groups are the report's with the send day replaced by the week's Monday;
+    ``sent_date`` is the first send of the group's week and rates come from
+    the weekly totals.  Weeks at the edges of the window hold only their days
+    inside it.
+    """
+    weighted = with_group_keys(report_inputs(tables, params)).withColumn(
+        "send_day", F.trunc(F.col("send_day"), "week")
+    )
+    groups = weighted.groupBy(*GROUP_KEYS).agg(*group_measures()).withColumnRenamed("send_day", "week_start")
+    return finish_report(groups, ("week_start",))
+
+
 def campaign_report_all_apps(tables: ReportTables, params: ReportParams) -> DataFrame:
     """The report for every application in one pass, ``app_name`` first.
 

@@ -223,3 +223,13 @@ STREAM_REPORT_SQL = (
     f"WITH {CLEAN_INPUTS},{joined_rows(ALL_DAYS)},"
     f"{report_groups_sql()},r AS ({report_select()}),{NAME_LOOKUPS}{with_names()}"
 )
+
+# Weekly report: ISO weeks (Mondays) in place of send days.
+CAMPAIGN_REPORT_WEEKLY_SQL = (
+    f"WITH {CLEAN_INPUTS},{joined_rows(APP_WINDOW)},"
+    + report_groups_sql("CAST(date_trunc('week', sent_date) AS DATE) AS week_start, ").replace(
+        "GROUP BY CAST(date_trunc('week', sent_date) AS DATE) AS week_start, ",
+        "GROUP BY CAST(date_trunc('week', sent_date) AS DATE), ",
+    ).replace("CAST(sent_date AS DATE), ", "")
+    + report_select("week_start, ")
+)

@@ -25,6 +25,7 @@ CASES = {
     "load_categories": quality_sql.LOAD_CATEGORIES_SQL,
     "campaign_report": report_sql.CAMPAIGN_REPORT_SQL,
     "campaign_report_all_apps": report_sql.CAMPAIGN_REPORT_ALL_APPS_SQL,
+    "campaign_report_weekly": report_sql.CAMPAIGN_REPORT_WEEKLY_SQL,
     "campaign_report_refresh": report_sql.NAMED_REPORT_SQL,
     "campaign_report_incremental": report_sql.NAMED_REPORT_SQL,
     "campaign_report_backfill": report_sql.BACKFILL_SQL,
