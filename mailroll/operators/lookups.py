@@ -96,9 +96,10 @@ def used_repeated_codes(
     """
 
     def repeated(dim: DataFrame, key: str, value: str, name: str) -> DataFrame:
+        # NULL is not a code: no row looks it up, so it can never fail a run.
         return (
             code_copies(dim, key, value)
-            .where(F.col("_copies") > 1)
+            .where((F.col("_copies") > 1) & F.col("_code").isNotNull())
             .select(F.lit(name).alias("lookup"), F.col("_code").alias("code"), F.col("_copies").alias("copies"))
         )
 

@@ -74,10 +74,10 @@ LOOKUP_KEY_CHECK_SQL = f"""
 WITH r AS ({CAMPAIGN_REPORT_SQL}),
 {CLEAN_INPUTS},
 d AS (SELECT 'campaigns' AS lookup, jcn_no AS code, CAST(COUNT(*) AS BIGINT) AS copies
-      FROM c GROUP BY jcn_no HAVING COUNT(*) > 1
+      FROM c WHERE jcn_no IS NOT NULL GROUP BY jcn_no HAVING COUNT(*) > 1
       UNION ALL
       SELECT 'categories', category_code, CAST(COUNT(*) AS BIGINT)
-      FROM k GROUP BY category_code HAVING COUNT(*) > 1)
+      FROM k WHERE category_code IS NOT NULL GROUP BY category_code HAVING COUNT(*) > 1)
 SELECT lookup, code, copies,
        CASE WHEN lookup = 'campaigns'
             THEN EXISTS (SELECT 1 FROM r WHERE r.file_name LIKE '%.shp' AND r.jcn_no = d.code)

@@ -188,3 +188,13 @@ def test_refresh_is_repeatable_and_drops_days_outside_window(spark, golden, scra
     later = refresh_report(golden, PARAMS.at("2024-06-01 00:00:00"), target)
     assert later.count() == 0
     assert tuple(later.columns) == NAMED_REPORT_COLUMNS
+
+
+def test_repeated_empty_codes_are_not_reported(spark, golden):
+    from mailroll.operators.lookups import used_repeated_codes
+
+    # Two made-up campaign rows with an empty number, which reads as NULL.
+    campaigns = tables(spark, campaigns=CAMPAIGNS + [("", "Blank A"), ("", "Blank B")]).campaigns
+    got = {(r.lookup, r.code, r.copies, r.used) for r in used_repeated_codes(
+        campaign_report(golden, PARAMS), campaigns, golden.categories).collect()}
+    assert got == {("campaigns", "7777", 2, False)}
