@@ -130,6 +130,51 @@ class VersionedTable:
         return self.read_version(version)
 
 
+class DayPartitionedTable:
+    """A Parquet table partitioned by one column whose partitions are replaced one by one.
+
+    For outputs kept current by many small updates (streams): an update
+    rewrites only the partitions it touches, not the whole table.  Each
+    partition is replaced at job commit; a reader during an update may see
+    some partitions of it before others.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_column: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.partition_column = partition_column
+
+    def read(self) -> DataFrame:
+        try:
+            stored = self.spark.read.schema(self.schema).parquet(self.path)
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return self.spark.createDataFrame([], self.schema)
+            raise
+        return stored.select(*self.schema.fieldNames())
+
+    def read_partitions(self, values: list) -> DataFrame:
+        """Rows of the partitions holding ``values`` (NULL included when listed)."""
+        col = F.col(self.partition_column)
+        known = [v for v in values if v is not None]
+        cond = col.isin(known) if known else F.lit(False)
+        if any(v is None for v in values):
+            cond = cond | col.isNull()
+        return self.read().where(cond)
+
+    def replace_partitions(self, df: DataFrame) -> None:
+        """Overwrites exactly the partitions present in ``df``; others stay."""
+        rows = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        (
+            rows.repartition(F.col(self.partition_column))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(self.partition_column)
+            .parquet(self.path)
+        )
+
+
 def job_folder(spark: SparkSession, dataset: str, job: str) -> str:
     """Folder of a job's stored tables for one input dataset, under the shared folder.
 

@@ -3,9 +3,10 @@
 Sends (or opt-outs) arrive as Parquet files in a landing folder and are read
 with Structured Streaming, oldest file first.  Each job is a stateful
 streaming aggregation in update mode: every micro-batch emits the new totals
-of the groups it touched, and ``foreachBatch`` merges them into a versioned
-output table (:class:`mailroll.operators.sinks.VersionedTable`), replacing
-those groups and keeping all others.
+of the groups it touched, and ``foreachBatch`` merges them into the output
+table, replacing those groups and keeping all others.  Outputs keyed by send
+day are partitioned by it, so a micro-batch rewrites only the days it
+touched; the small per-template output is a versioned table.
 
 Progress and aggregation state live in a checkpoint folder, so a stopped
 job resumes where it stopped: files already committed are not read again,
@@ -29,7 +30,7 @@ from pyspark.sql import types as T
 from mailroll.operators.dimensions import bounded_broadcast
 from mailroll.operators.joins import SEND_COLUMNS, attach_tracking, join_templates
 from mailroll.operators.lookups import add_names
-from mailroll.operators.sinks import VersionedTable, cut_lineage
+from mailroll.operators.sinks import DayPartitionedTable, VersionedTable, cut_lineage
 from mailroll.operators.tracking import tracking_per_message
 from mailroll.plans.report import GROUP_KEYS, finish_report, group_measures, with_group_keys
 from mailroll.plans.rollups import status_volume_expressions
@@ -59,7 +60,7 @@ def merge_groups(current: DataFrame, updates: DataFrame, keys: list[str]) -> Dat
 
 def start(
     aggregated: DataFrame,
-    output: VersionedTable,
+    output: VersionedTable | DayPartitionedTable,
     keys: list[str],
     checkpoint: str,
     name: str,
@@ -67,15 +68,27 @@ def start(
 ) -> StreamingQuery:
     """Starts the stream, merging each micro-batch into ``output``.
 
-    With ``processing_time`` (e.g. ``"5 minutes"``) the query keeps running
-    and picks up new files at that interval; without it, it processes every
-    file available now and stops.
+    A :class:`DayPartitionedTable` output has only the partitions (send
+    days) a micro-batch touches rewritten; a :class:`VersionedTable` output
+    gets a new complete version per micro-batch.  With ``processing_time``
+    (e.g. ``"5 minutes"``) the query keeps running and picks up new files at
+    that interval; without it, it processes every file available now and
+    stops.
     """
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        current = output.current_or_empty()
-        output.publish(merge_groups(current, batch, keys))
+    def merge_versioned(batch: DataFrame, batch_id: int) -> None:
+        output.publish(merge_groups(output.current_or_empty(), batch, keys))
 
+    def merge_days(batch: DataFrame, batch_id: int) -> None:
+        # Distinct send days of one micro-batch: a short list, bounded by the calendar.
+        days = [r[0] for r in batch.select(output.partition_column).distinct().collect()]
+        if not days:
+            return
+        merged = merge_groups(output.read_partitions(days), batch, keys)
+        # Materialise before overwriting the partitions the merge reads from.
+        output.replace_partitions(cut_lineage(merged))
+
+    merge = merge_days if isinstance(output, DayPartitionedTable) else merge_versioned
     writer = (
         aggregated.writeStream.outputMode("update")
         .foreachBatch(merge)
@@ -116,12 +129,17 @@ def delivery_status_stream(
     aggregated = sends.groupBy("app_name", send_day(F.col("sent_date")).alias("send_day")).agg(
         *status_volume_expressions()
     )
-    output = VersionedTable(spark, f"{folder}/volume", VOLUME)
+    output = volume_table(spark, folder)
     query = start(aggregated, output, VOLUME_KEYS, f"{folder}/checkpoint", "delivery_status_stream", processing_time)
     if processing_time:
         return query
     query.awaitTermination()
-    return output.current_or_empty()
+    return output.read()
+
+
+def volume_table(spark: SparkSession, folder: str) -> DayPartitionedTable:
+    """The output of :func:`delivery_status_stream` in ``folder``, partitioned by send day."""
+    return DayPartitionedTable(spark, f"{folder}/volume", VOLUME, "send_day")
 
 
 # The named report over all send days ---------------------------------------
@@ -173,7 +191,7 @@ def campaign_report_stream(
     tracking = cut_lineage(tracking_per_message(tables.optins, tables.optouts))
     weighted = attach_tracking(join_templates(sends, tables.templates), tracking)
     aggregated = with_group_keys(weighted).groupBy(*GROUP_KEYS).agg(*group_measures())
-    output = VersionedTable(spark, f"{folder}/groups", REPORT_GROUPS)
+    output = DayPartitionedTable(spark, f"{folder}/groups", REPORT_GROUPS, "send_day")
     query = start(
         aggregated, output, list(GROUP_KEYS), f"{folder}/checkpoint", "campaign_report_stream", processing_time
     )
@@ -185,7 +203,7 @@ def campaign_report_stream(
 
 def stream_report(spark: SparkSession, tables: ReportTables, folder: str) -> DataFrame:
     """The named report as maintained so far by :func:`campaign_report_stream` in ``folder``."""
-    groups = VersionedTable(spark, f"{folder}/groups", REPORT_GROUPS).current_or_empty()
+    groups = DayPartitionedTable(spark, f"{folder}/groups", REPORT_GROUPS, "send_day").read()
     return add_names(finish_report(groups), tables.campaigns, tables.categories).select(*NAMED_REPORT_COLUMNS)
 
 

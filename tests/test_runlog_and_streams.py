@@ -102,6 +102,6 @@ def test_continuous_volume_stream_picks_up_files_while_running(spark, sf0001, sc
         query.processAllAvailable()
     finally:
         query.stop()
-    stored = streams.VersionedTable(spark, f"{state}/volume", streams.VOLUME).current()
+    stored = streams.volume_table(spark, state).read()
     expected = app_daily_volume(ReportTables.from_folder(spark, sf0001))
     assert normalized([tuple(r) for r in stored.collect()]) == normalized([tuple(r) for r in expected.collect()])
