@@ -85,6 +85,13 @@ class VersionedTable:
             raise
         return row["v"] if row else None
 
+    def versions(self) -> list[str]:
+        """Published version names, oldest first (one small read of the log)."""
+        if self.current_version() is None:
+            return []
+        log = self.spark.read.schema("version string, published_at timestamp").parquet(self.log_path)
+        return sorted(r["version"] for r in log.select("version").collect())
+
     def read_version(self, version: str) -> DataFrame:
         location = f"{self.path}/v={version}"
         if self.schema is None:

@@ -64,3 +64,25 @@ def unnamed(report: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("campaign_name"),
         F.lit(None).cast("string").alias("category_name"),
     )
+
+
+def report_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows added and removed between two versions of a stored report.
+
+    A multiset difference, as identical report rows are legal: a row stored
+    twice before and once now is one ``removed`` row.  Columns: ``change``
+    (``added`` or ``removed``) followed by the report's columns.
+    """
+    added = new.exceptAll(old).select(F.lit("added").alias("change"), "*")
+    removed = old.exceptAll(new).select(F.lit("removed").alias("change"), "*")
+    return added.unionByName(removed)
+
+
+def latest_changes(target: VersionedTable) -> DataFrame:
+    """:func:`report_changes` between the two newest published versions of ``target``."""
+    versions = target.versions()
+    if not versions:
+        raise ValueError(f"{target.path} has no published version")
+    new = target.read_version(versions[-1])
+    old = target.read_version(versions[-2]) if len(versions) > 1 else new.where(F.lit(False))
+    return report_changes(old, new)

@@ -216,3 +216,17 @@ def test_versions_are_numbered_in_sequence(spark, scratch):
     for expected in ("000000000001", "000000000002", "000000000003"):
         table.publish(spark.createDataFrame([("a", 1)], KV))
         assert table.current_version().startswith(expected + "-")
+
+
+def test_report_changes_is_a_multiset_difference(spark, scratch):
+    old = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2)], KV)
+    new = spark.createDataFrame([("a", 1), ("c", 3), ("c", 3)], KV)
+    got = normalized([tuple(r) for r in refresh.report_changes(old, new).collect()])
+    assert got == normalized([("added", "c", 3), ("added", "c", 3), ("removed", "a", 1), ("removed", "b", 2)])
+    table = VersionedTable(spark, f"{scratch}/t", KV)
+    table.publish(old)
+    assert normalized([tuple(r) for r in refresh.latest_changes(table).collect()]) == normalized(
+        [("added", "a", 1), ("added", "a", 1), ("added", "b", 2)]
+    )
+    table.publish(new)
+    assert normalized([tuple(r) for r in refresh.latest_changes(table).collect()]) == got
