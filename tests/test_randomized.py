@@ -78,17 +78,13 @@ def _frame(name: str, rows: list[tuple]) -> pd.DataFrame:
 @given(sends=SENDS, templates=TEMPLATES, optins=OPTINS, optouts=OPTOUTS)
 def test_weighted_report_equals_fan_out_join(spark, sends, templates, optins, optouts):
     template_rows = [(i + 1,) + row for i, row in enumerate(templates)]
-    data = {"sends": sends, "templates": template_rows, "optins": optins, "optouts": optouts}
+    # One made-up send that is always reported, so no example is trivially empty.
+    anchor = (1, 1, "AEDW", "t1", "m", "JC000001_001.shp", "T", "EMAIL", dt.datetime(2026, 11, 15, 8, 30), 3, 1, 1)
+    data = {"sends": [anchor] + sends, "templates": template_rows, "optins": optins, "optouts": optouts}
     con = duckdb.connect()
     for name, rows in data.items():
         con.register(name, _frame(name, rows))
     got = campaign_report(tables(spark, **data), ReportParams())
-    assert spark_rows(got) == duck_rows(con, CAMPAIGN_REPORT_SQL)
-    ROWS_SEEN.append(len(spark_rows(got)[1]))
-
-
-ROWS_SEEN: list[int] = []
-
-
-def test_randomized_inputs_produced_report_rows():
-    assert ROWS_SEEN and max(ROWS_SEEN) > 0
+    columns, rows = spark_rows(got)
+    assert rows
+    assert (columns, rows) == duck_rows(con, CAMPAIGN_REPORT_SQL)
