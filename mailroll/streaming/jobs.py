@@ -16,12 +16,15 @@ row is lost or counted twice.  No watermark is set: late, early and
 far-off send times all count, as the results cover every send day.
 
 Static inputs (templates, tracking, lookups) are joined to each micro-batch.
-The per-message tracking summary is materialised once per run in the
-shared checkpoint folder, so micro-batches do not re-aggregate it.
+Per-message static tables (the tracking summary, the sends summary) are
+written once per run under the job's folder, bucketed by ``tx_id``, so each
+micro-batch neither re-aggregates nor re-shuffles them.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
@@ -48,6 +51,31 @@ def read_stream(spark: SparkSession, folder: str, table: str, pattern: str, max_
     return conform(reader.parquet(folder), table, f"{folder}/{pattern}")
 
 
+def keyed_by_message(spark: SparkSession, df: DataFrame, folder: str, name: str) -> tuple[DataFrame, str]:
+    """Stores a static per-message table bucketed by ``tx_id``; returns it and its catalog name.
+
+    Bucketed into as many buckets as the session's shuffle partitions, it
+    meets each micro-batch in a merge join that shuffles only the
+    micro-batch: the static side is read bucket by bucket, never
+    re-shuffled.  Each run writes a new folder under ``folder``.
+    """
+    run = uuid.uuid4().hex[:12]
+    table = f"mailroll_{name}_{run}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    (
+        df.write.bucketBy(buckets, "tx_id")
+        .sortBy("tx_id")
+        .option("path", f"{folder}/{name}/{run}")
+        .saveAsTable(table)
+    )
+    return spark.table(table), table
+
+
+def forget_table(spark: SparkSession, table: str) -> None:
+    """Drops a catalog entry made by :func:`keyed_by_message`; its files stay in place."""
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
 def merge_groups(current: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
     """``current`` with the groups of ``updates`` replaced; keys compare NULL-safely."""
     match = None
@@ -188,7 +216,9 @@ def campaign_report_stream(
     """
     sends = read_stream(spark, landing, "sends", pattern, max_files).select(*SEND_COLUMNS)
     sends = sends.where((F.col("app_name") == F.lit(app)) & F.col("sent_date").isNotNull())
-    tracking = cut_lineage(tracking_per_message(tables.optins, tables.optouts))
+    tracking, static_table = keyed_by_message(
+        spark, tracking_per_message(tables.optins, tables.optouts), folder, "tracking"
+    )
     weighted = attach_tracking(join_templates(sends, tables.templates), tracking)
     aggregated = with_group_keys(weighted).groupBy(*GROUP_KEYS).agg(*group_measures())
     output = DayPartitionedTable(spark, f"{folder}/groups", REPORT_GROUPS, "send_day")
@@ -198,6 +228,7 @@ def campaign_report_stream(
     if processing_time:
         return query
     query.awaitTermination()
+    forget_table(spark, static_table)
     return stream_report(spark, tables, folder)
 
 
@@ -238,7 +269,7 @@ def optout_stream_counts(
         .groupBy("tx_id", "template_id")
         .agg(F.count(F.lit(1)).alias("send_rows"))
     )
-    per_message = cut_lineage(per_message)
+    per_message, static_table = keyed_by_message(spark, per_message, folder, "sends_by_message")
     aggregated = (
         outs.join(per_message, "tx_id", "inner")
         .groupBy("template_id")
@@ -249,4 +280,5 @@ def optout_stream_counts(
     if processing_time:
         return query
     query.awaitTermination()
+    forget_table(spark, static_table)
     return output.current_or_empty()

@@ -105,3 +105,34 @@ def test_continuous_volume_stream_picks_up_files_while_running(spark, sf0001, sc
     stored = streams.volume_table(spark, state).read()
     expected = app_daily_volume(ReportTables.from_folder(spark, sf0001))
     assert normalized([tuple(r) for r in stored.collect()]) == normalized([tuple(r) for r in expected.collect()])
+
+
+def test_report_stream_shuffles_only_the_micro_batch(spark, sf0001, scratch):
+    import contextlib
+    import io
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    shutil.copy(os.path.join(sf0001, "sends.parquet"), os.path.join(landing, "sends-1.parquet"))
+    t = ReportTables.from_folder(spark, sf0001)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        query = streams.campaign_report_stream(
+            spark, landing, t, os.path.join(scratch, "state"), "AEDW", processing_time="1 second"
+        )
+        try:
+            query.processAllAvailable()
+            out = io.StringIO()
+            with contextlib.redirect_stdout(out):
+                query.explain()
+        finally:
+            query.stop()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    plan = out.getvalue()
+    tracking_scan = [line for line in plan.splitlines() if "FileScan" in line and "mailroll_tracking_" in line]
+    assert tracking_scan
+    # One exchange on tx_id: the micro-batch's. The tracking table is read bucket by bucket.
+    tx_exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(tx_id" in line]
+    assert len(tx_exchanges) == 1, tx_exchanges
