@@ -18,10 +18,8 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mailroll.functions.text import empty_to_null
 from mailroll.schemas import KEEP_EMPTY_TEXT, TABLE_SCHEMAS
 
 
