@@ -86,7 +86,7 @@ def odd(data_root):
     return folder
 
 
-@pytest.mark.parametrize("name", sorted(set(CASES) - USES_NAMES - {"delivery_status_stream", "optout_stream_counts"}))
+@pytest.mark.parametrize("name", sorted(set(CASES) - USES_NAMES))
 def test_odd_rows(spark, odd, name):
     assert_same(getattr(jobs, name)(spark, odd), duck(odd), CASES[name])
 
