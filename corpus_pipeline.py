@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailroll.llm import byte_bpe, decontamination, exact_copies, jaccard_join, quality_model
+from mailroll.llm import bloom, byte_bpe, decontamination, exact_copies, jaccard_join, quality_model
 from mailroll.llm.queries import MIN_QUALITY, read_table, vocabulary
 from mailroll.llm.shared_files import new_folder
 
@@ -29,8 +29,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each class of similar texts, the one with the smallest id."""
     classes = jaccard_join.near_duplicate_classes(docs)
-    dropped = classes.where("component_id <> doc_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return bloom.drop_ids(docs, classes.where("component_id <> doc_id"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

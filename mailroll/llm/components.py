@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailroll.operators.sinks import cut_lineage
+from mailroll.llm.shared_files import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,21 +17,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     stays in Spark; an id with very many links is one side of a plain join
     that Spark can split, or is combined before the shuffle.
     """
-    edges = cut_lineage(
+    edges = stored(
         links.where("a <> b").select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("to")).distinct()
     )
     ids = edges.select("id").union(edges.select("to")).distinct()
-    labels = cut_lineage(ids.select("id", F.col("id").alias("component")))
+    labels = stored(ids.select("id", F.col("id").alias("component")))
     while not edges.isEmpty():
         roots = _follow(edges.groupBy("id").agg(F.min("to").alias("to")))
-        labels = cut_lineage(
+        labels = stored(
             labels.join(roots.withColumnRenamed("id", "component"), "component", "left")
             .select("id", F.coalesce("to", "component").alias("component"))
         )
         ends = edges.join(roots.select("id", F.col("to").alias("x")), "id").join(
             roots.select(F.col("id").alias("to"), F.col("to").alias("y")), "to", "left"
         ).select("x", F.coalesce("y", "to").alias("y"))
-        edges = cut_lineage(
+        edges = stored(
             ends.where("x <> y").select(F.greatest("x", "y").alias("id"), F.least("x", "y").alias("to")).distinct()
         )
     return labels
@@ -39,10 +39,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _follow(pointers: DataFrame) -> DataFrame:
     """Each id's last stop along ``pointers(id, to)``, which always lead to smaller ids."""
-    pointers = cut_lineage(pointers)
+    pointers = stored(pointers)
     while True:
         onward = pointers.select(F.col("id").alias("to"), F.col("to").alias("next"))
-        pointers = cut_lineage(
+        pointers = stored(
             pointers.join(onward, "to", "left").select("id", F.coalesce("next", "to").alias("to"), F.col("next").isNotNull().alias("moved"))
         )
         if pointers.where("moved").isEmpty():

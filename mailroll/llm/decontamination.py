@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailroll.operators.sinks import cut_lineage
+from mailroll.llm.bloom import drop_ids
+from mailroll.llm.shared_files import stored
 
 #: Words in a window and in a shingle.
 WINDOW_WORDS = 10
@@ -59,7 +60,7 @@ def _windows(benchmark: DataFrame, length: int) -> DataFrame:
 def _keyed(docs: DataFrame, windows: DataFrame, sizes: list[int], passes: int) -> DataFrame:
     """Each window with its rarest shingle and that shingle's place in it."""
     size = F.least(F.size("window"), F.lit(SHINGLE_WORDS))
-    placed = cut_lineage(windows.select("window_id", "window", F.posexplode(_shingles("window", size)).alias("place", "shingle")))
+    placed = stored(windows.select("window_id", "window", F.posexplode(_shingles("window", size)).alias("place", "shingle")))
     wanted = placed.select("shingle").distinct()
     seen = _with_words(docs, "text").select(F.explode(_all_shingles(sizes)).alias("shingle"))
     counts = None
@@ -90,12 +91,12 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, *, window_words: int =
     words from 0.  Null, empty and wordless texts contain nothing and are
     contained in nothing; other columns are ignored.
     """
-    windows = cut_lineage(_windows(benchmark, window_words))
+    windows = stored(_windows(benchmark, window_words))
     shape = windows.groupBy(F.least(F.size("window"), F.lit(SHINGLE_WORDS)).alias("size")).count().collect()
     if not shape:
         return docs.select("doc_id", F.lit(0).alias("start"), F.lit(0).alias("length"), F.array().cast("array<string>").alias("item_ids")).limit(0)
     sizes, passes = sorted(r["size"] for r in shape), 1 + sum(r["count"] for r in shape) // WINDOWS_PER_PASS
-    keys = cut_lineage(_keyed(docs, windows, sizes, passes))
+    keys = stored(_keyed(docs, windows, sizes, passes))
     found = None
     for part in _parts(keys, "window_id", passes):
         hits = _probe(docs, part, sizes)
@@ -122,11 +123,11 @@ def _probe(docs: DataFrame, keys: DataFrame, sizes: list[int]) -> DataFrame:
 
 def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, n_words, n_hit, item_ids`` for each row of ``docs``: words inside passages, and the sorted items."""
-    hits = cut_lineage(find_passages(docs, benchmark))
+    hits = stored(find_passages(docs, benchmark))
     words = hits.select("doc_id", F.explode(F.expr("sequence(start, start + length - 1)")).alias("word")).distinct()
     covered = words.groupBy("doc_id").agg(F.count("*").alias("n_hit"))
     items = hits.select("doc_id", F.explode("item_ids").alias("item")).groupBy("doc_id").agg(F.sort_array(F.collect_set("item")).alias("item_ids"))
-    marks = cut_lineage(covered.join(items, "doc_id", "left"))
+    marks = stored(covered.join(items, "doc_id", "left"))
     return (
         _with_words(docs, "text", "doc_id").select("doc_id", F.size("words").cast("long").alias("n_words")).join(marks, "doc_id", "left")
         .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"))
@@ -135,5 +136,4 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that contain no window of the benchmark, all columns as they were."""
-    ids = cut_lineage(find_passages(docs, benchmark).select("doc_id").distinct())
-    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
+    return drop_ids(docs, find_passages(docs, benchmark).select("doc_id"))

@@ -15,50 +15,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailroll.operators.sinks import cut_lineage
-
-#: Bits per repeated cell, bits set for each, and the largest bit array that is sent to every task.
-#: Beyond it the filter lets more unique texts through to the exact comparison; the result is the same.
-FILTER_BITS = 12
-FILTER_HASHES = 3
-MAX_FILTER_BYTES = 512 << 20
-
-#: Size of one of Spark's bitmaps.
-_BITMAP_BYTES = 4096
+from mailroll.llm.bloom import mark_possible
+from mailroll.llm.shared_files import stored
 
 
 def _cell() -> Column:
     return F.shiftrightunsigned(F.xxhash64("text"), 24)
 
 
-def _place(i: int) -> Column:
-    """Bit of a cell in its bitmap under the i-th hash."""
-    return F.pmod(F.xxhash64("cell", F.lit(i)), F.lit(_BITMAP_BYTES * 8))
-
-
 def _possibly_repeated(rows: DataFrame) -> DataFrame:
     """``rows(text, ...)`` with a column ``maybe``: false where no other row has the text."""
-    repeated = cut_lineage(rows.groupBy(_cell().alias("cell")).count().where("count > 1").select("cell"))
-    bitmaps = max(1, min(repeated.count() * FILTER_BITS // (_BITMAP_BYTES * 8) + 1, MAX_FILTER_BYTES // _BITMAP_BYTES))
-    bitmap = F.pmod(F.xxhash64("cell"), F.lit(bitmaps))
-    filled = (
-        repeated.select(bitmap.alias("bitmap"), F.explode(F.array(*map(_place, range(FILTER_HASHES)))).alias("bit"))
-        .groupBy("bitmap").agg(F.expr("bitmap_construct_agg(bit)").alias("bits"))
-    )
-    is_set = F.lit(True)
-    for i in range(FILTER_HASHES):
-        byte = F.conv(F.hex(F.substring("bits", F.floor(_place(i) / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-        is_set = is_set & (F.getbit(byte, _place(i).cast("int") % 8) == 1)
-    # At most MAX_FILTER_BYTES, by the number of bitmaps.
-    probed = rows.withColumn("cell", _cell()).withColumn("bitmap", bitmap).join(F.broadcast(filled), "bitmap", "left")
-    return probed.withColumn("maybe", F.coalesce(is_set, F.lit(False))).drop("bitmap", "bits", "cell")
+    repeated = stored(rows.groupBy(_cell().alias("cell")).count().where("count > 1").select("cell"))
+    return mark_possible(rows.withColumn("cell", _cell()), repeated, "cell").drop("cell")
 
 
 def _groups(maybe: DataFrame) -> DataFrame:
     """The texts that do repeat: digest, the largest id and the number of rows."""
     groups = maybe.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     # Stored, so that Spark can split a digest that very many rows have when they are joined to it.
-    return cut_lineage(groups.where("group_size > 1"))
+    return stored(groups.where("group_size > 1"))
 
 
 def mark_copies(docs: DataFrame) -> DataFrame:

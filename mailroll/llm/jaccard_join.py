@@ -11,7 +11,7 @@ three orders before its similarity is computed:
 3. by a second hash: checked on the two sets just before the exact count.
 
 Texts that meet on a token are not paired with each other.  Each is compared
-with the smallest id on the token; only texts which that leaves outside the
+with the most typical of them; only texts which that leaves outside the
 largest class of their meeting are compared with the rest, in blocks.  A group
 of near copies therefore costs its size, not the square of it, and no link
 between two classes is lost.
@@ -27,21 +27,27 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailroll.llm.bloom import keep_ids
 from mailroll.llm.components import connected_components
+from mailroll.llm.exact_copies import drop_copies, mark_copies
+from mailroll.llm.shared_files import stored
 from mailroll.llm.words import mix, shingles, split_words, text_bytes, text_pieces
-from mailroll.operators.sinks import cut_lineage
 
 #: Words in a shingle, and the similarity of a link in percent.
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 
 #: Bytes of text whose tokens one bucket of the rarity count holds.
-BUCKET_TEXT_BYTES = 16 << 20
+BUCKET_TEXT_BYTES = 8 << 20
+#: Documents whose shared tokens one task adds up.
+COUNTED_DOCS = 500_000
 #: Tokens a task gathers before it passes them on, and tokens in a comparison block.
 GATHERED_TOKENS = 3_000_000
 BLOCK_TOKENS = 500_000
 
-_CENSUS = "bucket int, tokens binary, owners binary, doc_id long, n_shingles long, set_a long, set_b long, shared long"
+_TEXT = "doc_id long, n_shingles long, set_a long, set_b long, shared long"
+_CENSUS = "bucket int, tokens binary, owners binary, " + _TEXT
+_COUNTS = ["part", "owners", "counts", "doc_id", "n_shingles", "set_a", "set_b", "shared"]
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -119,26 +125,49 @@ def _census(size: int, buckets: int):
     return scan
 
 
-def _count_shared(group: pa.Table) -> pa.Table:
-    """Of one bucket: the rows on texts as they are, and how many tokens each text shares."""
-    from_texts = group.filter(pc.is_null(group["tokens"]))
-    columns = ["doc_id", "n_shingles", "set_a", "set_b", "shared"]
-    blobs = group.filter(pc.is_valid(group["tokens"]))
-    if not blobs.num_rows:
-        return from_texts.select(columns)
-    tokens = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in blobs["tokens"]])
-    owners = np.concatenate([
-        np.ascontiguousarray(np.frombuffer(x.as_buffer(), np.uint8).reshape(8, -1).T).view(np.int64).ravel() for x in blobs["owners"]
-    ])
-    order = np.argsort(tokens)
-    tokens, owners = tokens[order], owners[order]
-    starts = np.flatnonzero(np.concatenate(([True], tokens[1:] != tokens[:-1])))
-    sizes = np.diff(np.concatenate((starts, [len(tokens)])))
-    common = (sizes > 1) | np.logical_or.reduceat(owners < 0, starts)
-    mine = np.repeat(common, sizes) & (owners >= 0)
-    ids, counts = np.unique(owners[mine], return_counts=True)
-    found = pa.table({"doc_id": ids, "shared": counts.astype(np.int64)})
-    return pa.concat_tables([from_texts.select(columns), found], promote_options="default").select(columns)
+def _count_shared(parts: int):
+    """Of one bucket: the rows on texts as they are, and how many tokens each text shares, packed by part of the texts."""
+
+    def count(group: pa.Table) -> pa.Table:
+        known = group.filter(pc.is_null(group["tokens"]))
+        part = pa.array(known["doc_id"].fill_null(0).to_numpy() % parts, pa.int32())
+        texts = known.drop_columns(["bucket", "tokens"]).append_column("part", part)
+        blobs = group.filter(pc.is_valid(group["tokens"]))
+        if not blobs.num_rows:
+            return texts.append_column("counts", pa.nulls(len(texts), pa.binary())).select(_COUNTS)
+        tokens = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in blobs["tokens"]])
+        owners = np.concatenate([
+            np.ascontiguousarray(np.frombuffer(x.as_buffer(), np.uint8).reshape(8, -1).T).view(np.int64).ravel() for x in blobs["owners"]
+        ])
+        order = np.argsort(tokens)
+        tokens, owners = tokens[order], owners[order]
+        starts = np.flatnonzero(np.concatenate(([True], tokens[1:] != tokens[:-1])))
+        sizes = np.diff(np.concatenate((starts, [len(tokens)])))
+        common = (sizes > 1) | np.logical_or.reduceat(owners < 0, starts)
+        ids, counts = np.unique(owners[np.repeat(common, sizes) & (owners >= 0)], return_counts=True)
+        packed = [(i, ids[ids % parts == i].tobytes(), counts[ids % parts == i].astype(np.int64).tobytes()) for i in np.unique(ids % parts)]
+        found = pa.table({"part": pa.array([x[0] for x in packed], pa.int32()), "owners": pa.array([x[1] for x in packed], pa.binary()), "counts": pa.array([x[2] for x in packed], pa.binary())})
+        return pa.concat_tables([texts, found], promote_options="default").select(_COUNTS)
+
+    return count
+
+
+def _add_up(group: pa.Table) -> pa.Table:
+    """One row for each text of a part: its set, and how many tokens other texts have too."""
+    rows = group.filter(pc.is_valid(group["n_shingles"])).select(["doc_id", "n_shingles", "set_a", "set_b"])
+    rows = rows.sort_by([(name, "descending") for name in rows.column_names])
+    ids = rows["doc_id"].to_pandas()
+    rows = rows.filter(pa.array(~ids.duplicated().to_numpy()))
+    packed, single = group.filter(pc.is_valid(group["counts"])), group.filter(pc.is_valid(group["shared"]))
+    join = lambda column: np.frombuffer(b"".join(x.as_py() for x in column), np.int64)
+    owners = np.concatenate((join(packed["owners"]), single["doc_id"].to_numpy()))
+    counts = np.concatenate((join(packed["counts"]), single["shared"].to_numpy()))
+    names, place = np.unique(owners, return_inverse=True)
+    total = np.concatenate((np.bincount(place, counts, len(names)), [0])).astype(np.int64)
+    ids = rows["doc_id"].fill_null(-1).to_numpy()
+    at = np.searchsorted(names, ids)
+    found = np.where(np.concatenate((names, [-1]))[at] == ids, total[at], 0)
+    return rows.append_column("shared", pa.array(found, pa.int64()))
 
 
 def _sets(size: int):
@@ -163,34 +192,45 @@ def _third_order(tokens: np.ndarray, percent: int) -> np.ndarray:
     return np.partition(other, front - 1)[:front]
 
 
+class _Holders:
+    """Which of many sets hold a token, for counting what another set has in common with each."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        tokens = np.concatenate(sets)
+        order = np.argsort(tokens)
+        self.tokens, self.owners, self.n = tokens[order], np.repeat(np.arange(len(sets)), [len(x) for x in sets])[order], len(sets)
+
+    def common(self, tokens: np.ndarray) -> np.ndarray:
+        low, high = np.searchsorted(self.tokens, tokens, "left"), np.searchsorted(self.tokens, tokens, "right")
+        runs = high - low
+        at = np.arange(int(runs.sum())) - np.repeat(np.cumsum(runs) - runs - low, runs)
+        return np.bincount(self.owners[at], minlength=self.n)
+
+
 def _compare(percent: int):
-    """Links between the ``few`` and the ``many`` of one block, across classes."""
+    """Links between the ``few`` and the ``many`` of one block, enough to connect their classes."""
 
     def compare(group: pa.Table) -> pa.Table:
-        ids = group["id"].to_numpy()
-        classes = group["class"].to_numpy()
-        few = group["few"].to_numpy(zero_copy_only=False)
+        ids, few = group["id"].to_numpy(), group["few"].to_numpy(zero_copy_only=False)
+        _, classes = np.unique(group["class"].to_numpy(), return_inverse=True)
         lists = group["tokens"].combine_chunks()
         lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
         sets = [np.asarray(x.values).view(np.uint64) for x in lists]
-        many = np.flatnonzero(~few)
-        links = []
+        many, links = np.flatnonzero(~few), []
         if len(many):
             sizes = np.array([len(sets[i]) for i in many])
-            tokens = np.concatenate([sets[i] for i in many])
-            order = np.argsort(tokens)
-            tokens, owners = tokens[order], np.repeat(np.arange(len(many)), sizes)[order]
-            fronts: dict[int, np.ndarray] = {}
+            whole, fronts = _Holders([sets[i] for i in many]), _Holders([_third_order(sets[i], percent) for i in many])
             for i in np.flatnonzero(few):
-                low, high = np.searchsorted(tokens, sets[i], "left"), np.searchsorted(tokens, sets[i], "right")
-                runs = high - low
-                at = np.arange(int(runs.sum())) - np.repeat(np.cumsum(runs) - runs - low, runs)
-                common = np.bincount(owners[at], minlength=len(many))
-                union = sizes + len(sets[i]) - common
-                for j in np.flatnonzero((100 * common >= percent * union) & (classes[many] != classes[i])):
-                    pair = [fronts.setdefault(k, _third_order(sets[k], percent)) for k in (i, many[j])]
-                    if np.isin(*pair).any():
-                        links.append((ids[i], ids[many[j]]))
+                near = (fronts.common(_third_order(sets[i], percent)) > 0) & (classes[many] != classes[i])
+                if not near.any():
+                    continue
+                common = whole.common(sets[i])
+                near &= 100 * common >= percent * (sizes + len(sets[i]) - common)
+                while near.any():
+                    other = many[np.argmax(near)]
+                    links.append((ids[i], ids[other]))
+                    classes[classes == classes[other]] = classes[i]
+                    near &= classes[many] != classes[i]
         a, b = zip(*links) if links else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
@@ -211,72 +251,77 @@ def near_duplicate_classes(
     a null id count as one document without links.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    marks = stored(mark_copies(docs).select("doc_id", "keep_id"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = 1 + size // BUCKET_TEXT_BYTES
-    largest = F.max(F.struct("n_shingles", "set_a", "set_b"))
-    found = cut_lineage(
-        docs.mapInArrow(_census(shingle_words, buckets), _CENSUS)
-        .groupBy("bucket")
-        .applyInArrow(_count_shared, "doc_id long, n_shingles long, set_a long, set_b long, shared long")
-        .groupBy("doc_id")
-        .agg(largest.alias("set"), F.sum("shared").alias("shared"))
-        .select("doc_id", "set.*", F.coalesce("shared", F.lit(0)).alias("shared"))
+    buckets, parts = 1 + size // BUCKET_TEXT_BYTES, 1 + marks.count() // COUNTED_DOCS
+    # Exact copies are left out: what a text shares with its copies says nothing.
+    found = stored(
+        drop_copies(docs).mapInArrow(_census(shingle_words, buckets), _CENSUS)
+        .groupBy("bucket").applyInArrow(_count_shared(parts), "part int, owners binary, counts binary, " + _TEXT)
+        .groupBy("part").applyInArrow(_add_up, _TEXT)
     )
     # Equal sets are one member from here on.
     same = ["n_shingles", "set_a", "set_b"]
-    members = cut_lineage(
-        found.where("n_shingles > 0 and doc_id is not null").groupBy(*same)
-        .agg(F.min("doc_id").alias("id"), F.max("shared").alias("shared"), F.count("*").alias("copies"))
+    members = stored(
+        found.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("id"), F.max("shared").alias("shared"))
     )
     left = members.where(F.col("shared") * 100 >= F.col("n_shingles") * min_percent)
-    links = _links(docs, left.select("id", "n_shingles"), shingle_words, min_percent)
-    classes = connected_components(links)
-    named = members.join(classes, "id", "left").select(*same, "copies", F.coalesce("component", "id").alias("component_id"))
-    several = cut_lineage(named.where("copies > 1 or component_id is not null").drop("copies"))
-    return found.join(several, same, "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
-    )
+    classes = connected_components(_links(docs, left, shingle_words, min_percent))
+    named = members.join(classes, "id", "left").select(*same, F.coalesce("component", "id").alias("class"))
+    placed = stored(found.join(stored(named), same, "left").select(F.col("doc_id").alias("keep_id"), "n_shingles", "class"))
+    every = stored(marks.join(placed, marks["keep_id"].eqNullSafe(placed["keep_id"]), "left").select("doc_id", "n_shingles", "class"))
+    # Copies count too: the smallest id of a class may be one.
+    smallest = stored(every.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("n")).where("n > 1"))
+    return every.join(smallest, "class", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def _links(docs: DataFrame, left: DataFrame, size: int, percent: int) -> DataFrame:
     """``(a, b)``: links enough to connect every class of similar sets."""
-    texts = docs.join(left.withColumnRenamed("id", "doc_id"), "doc_id").select("doc_id", "text")
-    sets = cut_lineage(
+    texts = keep_ids(docs, left.select(F.col("id").alias("doc_id")))
+    sets = stored(
         texts.mapInArrow(_sets(size), "id long, tokens array<long>").withColumn("n", F.size("tokens")).where("n > 0")
     )
     front = F.expr(f"cast(n - ceil({percent} * n / 100) + 1 as int)")
-    fronts = sets.select("id", F.explode(F.slice("tokens", F.lit(1), front)).alias("token"))
-    meetings = cut_lineage(
-        fronts.groupBy("token").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).where("pivot < last").drop("last")
+    # The text with most of its tokens in others is the likeliest to be what they were copied from.
+    sets = sets.join(left.select("id", (F.col("shared") / F.col("n_shingles")).alias("central")), "id")
+    fronts = sets.select("id", "central", F.explode(F.slice("tokens", F.lit(1), front)).alias("token"))
+    meetings = stored(
+        fronts.groupBy("token").agg(F.max(F.struct("central", -F.col("id"))).alias("first"), F.min("id").alias("low"), F.max("id").alias("high"))
+        .where("low < high").select("token", (-F.col("first.col2")).alias("pivot"))
     )
-    met = cut_lineage(fronts.join(meetings, "token").select("pivot", "id").distinct())
+    met = stored(fronts.join(meetings, "token").select("pivot", "id").distinct())
     sizes = sets.select("id", "n")
 
     # Everyone who met against the pivot of the meeting.
     alone = F.col("id").alias("class")
-    many = met.where("pivot <> id").join(sizes, "id").select("pivot", "id", "n", alone)
+    near_size = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)
+    pivots = sizes.select(F.col("id").alias("pivot"), F.col("n").alias("pivot_n"))
+    many = stored(
+        met.where("pivot <> id").join(sizes, "id").join(pivots, "pivot").where(near_size(F.col("n"), F.col("pivot_n"))).select("pivot", "id", "n", alone)
+    )
     few = many.select("pivot").distinct().select("pivot", F.col("pivot").alias("id"), F.lit(0).alias("n"), F.col("pivot").alias("class"))
-    near = cut_lineage(_in_blocks(few, many, sets, percent))
+    near = stored(_in_blocks(few, many, sets, percent))
 
     # Those outside the largest class of a meeting against all that met there.
     classes = connected_components(near)
-    placed = cut_lineage(
+    placed = stored(
         met.join(sizes, "id").join(classes, "id", "left").select("pivot", "id", "n", F.coalesce("component", "id").alias("class"))
     )
     largest = placed.groupBy("pivot", "class").count().groupBy("pivot").agg(
         F.max(F.struct("count", "class"))["class"].alias("main"), F.count("*").alias("n_classes")
     )
-    open_ = cut_lineage(placed.join(cut_lineage(largest.where("n_classes > 1")), "pivot"))
-    rest = _in_blocks(
-        open_.where("class <> main").select("pivot", "id", "n", "class"), open_.select("pivot", "id", "n", "class"), sets, percent
-    )
+    mixed = stored(placed.join(stored(largest.where("n_classes > 1")), "pivot"))
+    outside = mixed.where("class <> main").select("pivot", "id", "n", "class")
+    spans = stored(outside.groupBy("pivot").agg(F.min("n").alias("low"), F.max("n").alias("high")))
+    near_span = (100 * F.col("n") >= percent * F.col("low")) & (percent * F.col("n") <= 100 * F.col("high"))
+    rest = _in_blocks(outside, mixed.join(spans, "pivot").where(near_span).select("pivot", "id", "n", "class"), sets, percent)
     return near.union(rest)
 
 
 def _in_blocks(few: DataFrame, many: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Compares, for each pivot, its ``few`` with its ``many`` in blocks of bounded size."""
     blocks = lambda rows, name: rows.groupBy("pivot").agg((1 + F.floor(F.sum("n") / BLOCK_TOKENS)).cast("int").alias(name))
-    counts = cut_lineage(blocks(few, "rows").join(blocks(many, "columns"), "pivot"))
+    counts = stored(blocks(few, "rows").join(blocks(many, "columns"), "pivot"))
     spread = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     side = lambda rows, is_few: (

@@ -1,4 +1,4 @@
-"""Binary files that tasks write to and read from a shared store."""
+"""Files under the session's shared folder: intermediate tables, and binary files that tasks write and read."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import re
 import uuid
 
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from mailroll.operators.sinks import shared_folder
 
@@ -16,6 +16,17 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once and read back, so that what follows does not depend on how it came about.
+
+    Lost executors cost no more than the tasks they ran.  The table stays in
+    the shared folder, whose retention is up to its owner.
+    """
+    folder = new_folder(df.sparkSession, "table")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def open_store(address: str) -> tuple[fs.FileSystem, str]:
     """The file system of an address such as ``hdfs://...``, ``s3://...`` or a path, and the path in it."""
     local = re.fullmatch(r"(?:file:/*)?(/?[^:]*)", address)

@@ -25,9 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailroll.llm.shared_files import create, new_folder, open_store
+from mailroll.llm.shared_files import create, new_folder, open_store, stored
 from mailroll.llm.words import text_pieces
-from mailroll.operators.sinks import cut_lineage
 
 #: Frequencies add up to 2**SCALE_BITS; a coder state stays in [2**31, 2**63).
 SCALE_BITS = 20
@@ -35,6 +34,8 @@ _LOW = np.uint64(1 << 31)
 #: Ids that fill a block (a longer document has one of its own), and most lanes.
 BLOCK_IDS = 1 << 18
 LANES = 2048
+#: Blocks that a task decodes.
+BLOCKS_PER_TASK = 16
 #: Words whose ids a task remembers.
 REMEMBERED_WORDS = 800_000
 
@@ -180,9 +181,9 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, *, end_id: int, fold
     # Stored once: the ids are counted before they are coded, and texts should not be encoded twice.
     encoded = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
     encoded.mapInArrow(encode, "doc_id long, ids binary").write.option("compression", "zstd").parquet(f"{folder}/ids")
-    stored = spark.read.schema("doc_id long, ids binary").parquet(f"{folder}/ids")
+    id_rows = spark.read.schema("doc_id long, ids binary").parquet(f"{folder}/ids")
     counts = np.zeros(size, np.int64)
-    for row in stored.mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():  # one row per id of the vocabulary
+    for row in id_rows.mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():  # one row per id of the vocabulary
         counts[row["id"]] = row["n"]
     table = Frequencies.of(counts)
     tables = spark.sparkContext.broadcast(table)
@@ -204,9 +205,9 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, *, end_id: int, fold
             names = ["part", "block", "file", "offset", "bytes", "crc32", "n_docs", "n_ids"]
             yield pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in found])
 
-    ordered = stored.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
+    ordered = id_rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
     schema = "part long, block long, file string, offset long, bytes long, crc32 long, n_docs long, n_ids long"
-    return TokenFiles(cut_lineage(ordered.mapInArrow(write, schema)), table)
+    return TokenFiles(stored(ordered.mapInArrow(write, schema)), table)
 
 
 def _runs(column: pa.Array, kind: np.dtype, limit: int = 1 << 20) -> Iterator[np.ndarray]:
@@ -267,4 +268,6 @@ def read_token_files(files: TokenFiles) -> DataFrame:
     parts = files.checkpoints.groupBy("part").agg(F.sum("n_ids").alias("n")).select("part", before("n", Window.orderBy("part")).alias("base"))
     placed = files.checkpoints.withColumn("inner", before("n_ids", Window.partitionBy("part").orderBy("block"))).join(parts, "part")
     blocks = placed.select("file", "offset", "bytes", "crc32", "n_docs", "n_ids", (F.col("base") + F.col("inner")).alias("start"))
-    return blocks.repartition(F.col("file"), F.col("offset")).mapInArrow(read, "doc_id long, start long, ids binary")
+    # A number of its own, as the table of blocks is far smaller than what it stands for.
+    tasks = 1 + files.checkpoints.count() // BLOCKS_PER_TASK
+    return blocks.repartition(tasks, "file", "offset").mapInArrow(read, "doc_id long, start long, ids binary")

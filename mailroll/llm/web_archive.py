@@ -23,14 +23,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailroll.llm.shared_files import create, new_folder, open_store
-from mailroll.operators.sinks import cut_lineage
+from mailroll.llm.shared_files import create, new_folder, open_store, stored
 
 #: Equal payloads from this size on are stored once.
 MIN_REVISIT_BYTES = 1000
 #: Captures in an index block, and bytes after which a task begins a new archive file.
 BLOCK_CAPTURES = 3000
 FILE_BYTES = 256 << 20
+#: Bytes of a file that are read one after the other, and index blocks for each reading task.
+STRETCH_BYTES = 4 << 20
+BLOCKS_PER_TASK = 2
 
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _CAPTURE = "key string, page_id long, file string, offset long, bytes long"
@@ -110,9 +112,10 @@ class Archive:
             for batch in batches:
                 yield from _read_ranges(batch.to_pylist())
 
-        # A stretch of a file is read by one task, in order.
-        stretch = F.floor(F.col("offset") / (16 << 20))
-        captures = self.blocks.select("captures").mapInArrow(unpack, _CAPTURE).repartition("file", stretch)
+        # A stretch of a file is read by one task, in order.  The number of tasks is set, as the captures are far
+        # smaller than what they stand for.
+        stretch, tasks = F.floor(F.col("offset") / STRETCH_BYTES), 1 + self.blocks.count() // BLOCKS_PER_TASK
+        captures = self.blocks.select("captures").mapInArrow(unpack, _CAPTURE).repartition(tasks, "file", stretch)
         return captures.sortWithinPartitions("file", "offset").mapInArrow(read, _RECORD)
 
 
@@ -183,7 +186,7 @@ def write_archive(pages: DataFrame, *, date: str, folder: str | None = None) ->
         F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
         F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary").alias("html"),
     ).withColumn("digest", F.sha1("html")).withColumn("size", F.octet_length("html"))
-    kept = cut_lineage(
+    kept = stored(
         rows.where(F.col("size") >= MIN_REVISIT_BYTES).groupBy("digest", "size")
         .agg(F.max("page_id").alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n")
     )
@@ -212,7 +215,7 @@ def write_archive(pages: DataFrame, *, date: str, folder: str | None = None) ->
         if held:
             yield packed(held)
 
-    captures = cut_lineage(rows.mapInArrow(write, _CAPTURE))
+    captures = stored(rows.mapInArrow(write, _CAPTURE))
     ordered = captures.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id")
     ordered.mapInArrow(index, "part long, block long, first_key string, captures binary").write.parquet(f"{folder}/index")
     return Archive(spark, folder)
