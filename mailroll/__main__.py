@@ -48,6 +48,9 @@ def main(argv: list[str] | None = None) -> int:
         print(f"{args.job}: wrote {args.output}")
     else:
         print(f"{args.job}: {result.count()} rows")
+    if args.job == "refresh_run_log" and not result.where("event = 'error'").isEmpty():
+        print("refresh_run_log: the refresh failed, see the log", file=sys.stderr)
+        return 1
     return 0
 
 

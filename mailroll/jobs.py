@@ -13,8 +13,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mailroll.operators.sinks import VersionedTable, job_folder
+from mailroll.operators.sinks import VersionedTable, job_folder, upsert_by_key
 from mailroll.plans import backfill, export, incremental, quality, refresh, report, rollups, runlog
 from mailroll.plans.params import params_from_session
 from mailroll.schemas import TABLE_SCHEMAS
@@ -96,6 +97,21 @@ def campaign_report_export(spark: SparkSession, folder: str) -> DataFrame:
     return export.export_report(_tables(spark, folder), params_from_session(spark), target, keys)
 
 
+def export_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Which columns of the export could be keys: their NULLs and distinct values."""
+    return export.key_check(export.export_batch(_tables(spark, folder), params_from_session(spark)))
+
+
+def template_totals_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Upserts the window totals of every template, with the report time, into a store keyed by ``template_id``."""
+    params = params_from_session(spark)
+    totals = rollups.template_window_totals(_tables(spark, folder), params)
+    as_of = F.lit(params.as_of).cast("timestamp_ntz").alias("as_of")
+    batch = totals.select("template_id", as_of, *[c for c in totals.columns if c != "template_id"])
+    store = VersionedTable(spark, job_folder(spark, folder, "template_totals"), batch.schema)
+    return store.publish(upsert_by_key(store.current_or_empty(), batch, ["template_id"]))
+
+
 def campaign_report_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Report days ``mailroll.backfill.start`` .. ``mailroll.backfill.end`` (default: the window)."""
     params = params_from_session(spark)
@@ -214,6 +230,10 @@ def preference_flag_profile(spark: SparkSession, folder: str) -> DataFrame:
     return quality.preference_flag_profile(raw)
 
 
+def optout_suppression_list(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.optout_suppression_list(_tables(spark, folder))
+
+
 def optout_addresses_distinct(spark: SparkSession, folder: str) -> DataFrame:
     return quality.optout_addresses_distinct(_tables(spark, folder), params_from_session(spark))
 

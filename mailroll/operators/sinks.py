@@ -183,15 +183,20 @@ class DayPartitionedTable:
 
 
 def job_folder(spark: SparkSession, dataset: str, job: str) -> str:
-    """Folder of a job's stored tables for one input dataset, under the shared folder.
+    """Folder of a job's stored tables for one input dataset.
 
-    Stored tables of different input datasets never mix: the dataset's
-    location is part of the folder name.
+    It lies in the folder that ``mailroll.state`` names, where later sessions
+    find it again, or else under this session's checkpoint folder.  Stored
+    tables of different input datasets never mix: the dataset's full address
+    is part of the folder name.
     """
     import hashlib
 
-    digest = hashlib.sha1(os.path.abspath(dataset).encode()).hexdigest()[:12]
-    return f"{shared_folder(spark).rstrip('/')}/mailroll/{digest}/{job}"
+    # Only a plain path depends on the working directory; an address such as hdfs://host/data is complete.
+    address = dataset if "://" in dataset else os.path.abspath(dataset)
+    digest = hashlib.sha1(address.rstrip("/").encode()).hexdigest()[:12]
+    root = spark.conf.get("mailroll.state", None) or f"{shared_folder(spark).rstrip('/')}/mailroll"
+    return f"{root.rstrip('/')}/{digest}/{job}"
 
 
 def insert_by_position(target: DataFrame, rows: DataFrame, columns: list[str]) -> DataFrame:

@@ -14,6 +14,7 @@ by themselves) -- see :func:`write_to_connector`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mailroll.operators.sinks import VersionedTable, check_no_null_keys, upsert_by_key
 from mailroll.plans.params import ReportParams
@@ -53,3 +54,20 @@ def write_to_connector(batch: DataFrame, fmt: str, keys: list[str], **options: s
     empty = batch.limit(0)
     one_per_key = upsert_by_key(empty, batch, keys)
     one_per_key.write.format(fmt).options(**options).mode("append").save()
+
+
+def key_check(batch: DataFrame) -> DataFrame:
+    """How often each column of an export batch is NULL and how many values it has: what a key column needs to show.
+
+    One row per column, ``column_name, batch_rows, null_rows, distinct_values``, also for an empty batch.
+    Each row's columns are unfolded and counted by value first, so a frequent value is combined before the shuffle.
+    """
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.nullif(F.col(c).cast("string"), F.lit("")).alias("value")) for c in batch.columns]))
+    values = batch.select(pairs.alias("pair")).select("pair.*").groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    found = values.groupBy("column_name").agg(
+        F.sum("n").alias("batch_rows"), F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_rows"),
+        F.count("value").alias("distinct_values"),
+    )
+    names = batch.sparkSession.createDataFrame([(c,) for c in batch.columns], "column_name string")
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("batch_rows", "null_rows", "distinct_values")]
+    return names.join(found, "column_name", "left").select("column_name", *counts)

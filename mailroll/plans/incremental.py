@@ -41,7 +41,8 @@ FINGERPRINTS = T.StructType(
 
 
 def _digest(df: DataFrame) -> F.Column:
-    return F.sum(F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)"))
+    # The hash skips NULLs, so a value that moves to a neighbouring column shows only in where the NULLs are.
+    return F.sum(F.xxhash64(*[F.col(c) for c in df.columns], *[F.col(c).isNull() for c in df.columns]).cast("decimal(38,0)"))
 
 
 def day_fingerprints(weighted: DataFrame) -> DataFrame:

@@ -18,7 +18,6 @@ from mailroll.functions.time import ntz_literal
 from mailroll.operators.dimensions import bounded_broadcast
 from mailroll.operators.joins import join_templates
 from mailroll.operators.lookups import used_repeated_codes
-from mailroll.operators.sinks import cut_lineage
 from mailroll.operators.tracking import tracking_per_message
 from mailroll.plans.params import ReportParams
 from mailroll.plans.report import campaign_report, window_filter
@@ -70,19 +69,9 @@ def _versions_per_id(sends: DataFrame) -> DataFrame:
 def repeated_send_ids(tables: ReportTables) -> DataFrame:
     """Transaction ids on two or more sends rows, with their number of distinct versions.
 
-    First pass: rows per id, shuffling ids only.  The repeated ids are
-    materialised in the shared checkpoint folder; when they pass the
-    broadcast size check, only their rows are grouped by all columns (the
-    rest of the table is filtered out map-side).  Otherwise every row takes
-    the all-column grouping, which stays balanced under a hot id.
+    Rows are grouped by all columns first, which stays balanced under a hot id.
     """
-    sends = tables.sends
-    per_id = sends.groupBy("tx_id").agg(F.count(F.lit(1)).alias("rows"))
-    repeated = cut_lineage(per_id.where(F.col("rows") >= 2).select("tx_id"))
-    ids = bounded_broadcast(repeated)
-    if ids is repeated:
-        return _versions_per_id(sends).where(F.col("rows") >= 2)
-    return _versions_per_id(sends.join(ids, "tx_id", "left_semi"))
+    return _versions_per_id(tables.sends).where(F.col("rows") >= 2)
 
 
 def send_date_anomalies(
@@ -197,14 +186,27 @@ def optout_addresses_distinct(tables: ReportTables, params: ReportParams) -> Dat
     return pairs.groupBy("template_id").agg(F.count(F.lit(1)).alias("addresses"))
 
 
-# Relative standard deviation of the distinct-count sketch; about 1%, far
-# inside a 5% error bound, with sketches that merge across partitions.
-APPROX_RSD = 0.01
+# Size of the distinct-count sketch (2**14 registers): within 5% with near
+# certainty, exact for small groups, and mergeable across partitions.
+SKETCH_BITS = 14
 
 
 def optout_addresses_approx(tables: ReportTables, params: ReportParams) -> DataFrame:
     """Estimated distinct opted-out addresses per template, from mergeable sketches."""
     pairs = _window_optout_addresses(tables, params)
     return pairs.groupBy("template_id").agg(
-        F.approx_count_distinct("address", rsd=APPROX_RSD).cast("double").alias("addresses_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg("address", SKETCH_BITS)).cast("double").alias("addresses_est")
+    )
+
+
+def optout_suppression_list(tables: ReportTables) -> DataFrame:
+    """Every address that ever opted out, once, with its messages and when they were sent.
+
+    Case and surrounding blanks do not matter; NULL and empty addresses are dropped.
+    """
+    address = F.lower(F.regexp_replace("email_address", r"^[ \t\r\n]+|[ \t\r\n]+$", ""))
+    outs = tables.optouts.select("tx_id", address.alias("address")).where("address <> ''").distinct()
+    sent = tables.sends.groupBy("tx_id").agg(F.min("sent_date").alias("first"), F.max("sent_date").alias("last"))
+    return outs.join(sent, "tx_id", "left").groupBy("address").agg(
+        F.count(F.lit(1)).alias("messages"), F.min("first").alias("first_sent"), F.max("last").alias("last_sent")
     )

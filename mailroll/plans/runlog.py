@@ -115,5 +115,5 @@ def logged_refresh(
         log.write("names_done", rows=published.count())
         return published
     except Exception as exc:
-        log.write("error", error_code=_error_code(exc), message=str(exc).splitlines()[0][:2000])
+        log.write("error", error_code=_error_code(exc), message=str(exc))
         raise

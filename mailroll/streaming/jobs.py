@@ -43,12 +43,13 @@ from mailroll.sources.tables import ReportTables, conform
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, pattern: str, max_files: int | None) -> DataFrame:
-    """Typed stream of the Parquet files of ``folder`` matching ``pattern``, oldest first."""
+    """Typed stream of the Parquet files, or folders of them, in ``folder`` that match ``pattern``, oldest first."""
     schema = {"sends": SENDS, "optouts": OPTOUTS}[table]
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return conform(reader.parquet(folder), table, f"{folder}/{pattern}")
+    # The pattern belongs to the path: a table may be one file or a folder of part files.
+    return conform(reader.parquet(f"{folder}/{pattern}"), table, f"{folder}/{pattern}")
 
 
 def keyed_by_message(spark: SparkSession, df: DataFrame, folder: str, name: str) -> tuple[DataFrame, str]:
