@@ -28,6 +28,28 @@ def _place(key: str, i: int) -> Column:
     return F.pmod(F.xxhash64(key, F.lit(i)), F.lit(_BITMAP_BYTES * 8))
 
 
+def _is_set(place: Column) -> Column:
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return F.getbit(byte, place.cast("int") % 8) == 1
+
+
+def mark_ids(docs: DataFrame, ids: DataFrame, name: str) -> DataFrame:
+    """``docs`` with a boolean column ``name``: whether the whole number ``doc_id`` is in ``ids(doc_id)``.
+
+    Exact, with a bit for each id, and without shuffling ``docs`` as long as
+    the bitmaps stay within ``MAX_BYTES``; beyond that the ids are joined.
+    """
+    bucket, place = F.expr("bitmap_bucket_number(doc_id)"), F.expr("bitmap_bit_position(doc_id)")
+    filled = stored(
+        ids.where("doc_id is not null").select(bucket.alias("_bitmap"), place.alias("bit"))
+        .groupBy("_bitmap").agg(F.expr("bitmap_construct_agg(bit)").alias("_bits"))
+    )
+    if filled.count() * _BITMAP_BYTES > MAX_BYTES:
+        return docs.join(ids.select("doc_id", F.lit(True).alias(name)).distinct(), "doc_id", "left").fillna(False, [name])
+    marked = docs.withColumn("_bitmap", bucket).join(F.broadcast(filled), "_bitmap", "left")
+    return marked.withColumn(name, F.coalesce(_is_set(place), F.lit(False))).drop("_bitmap", "_bits")
+
+
 def mark_possible(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """``rows`` with a column ``maybe``: false where the column ``key`` is certainly not among ``keys`` (one column of that name)."""
     count = min(keys.count() * BITS_PER_KEY // (_BITMAP_BYTES * 8) + 1, MAX_BYTES // _BITMAP_BYTES)
@@ -38,8 +60,7 @@ def mark_possible(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     )
     is_set = F.lit(True)
     for i in range(HASHES):
-        byte = F.conv(F.hex(F.substring("_bits", F.floor(_place(key, i) / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-        is_set = is_set & (F.getbit(byte, _place(key, i).cast("int") % 8) == 1)
+        is_set = is_set & _is_set(_place(key, i))
     # At most MAX_BYTES, by the number of bitmaps.
     probed = rows.withColumn("_bitmap", bitmap).join(F.broadcast(filled), "_bitmap", "left")
     return probed.withColumn("maybe", F.coalesce(is_set, F.lit(False))).drop("_bitmap", "_bits")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailroll.llm import (
-    byte_bpe, decontamination, domain_score, exact_copies, jaccard_join, licence_scan, quality_model, token_files, url_filter, web_archive,
+    bloom, byte_bpe, decontamination, domain_score, exact_copies, jaccard_join, licence_scan, quality_model, token_files, url_filter, web_archive,
 )
 
 #: Documents from this score on count as of quality.
@@ -51,8 +51,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_domain(spark: SparkSession, folder: str) -> DataFrame:
     """How much more every document reads like those labelled as good and harmless than like the corpus."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    good = read_table(spark, folder, "labels").where("quality = 1 and toxic = 0").select("doc_id", F.lit(True).alias("target"))
-    models = domain_score.count_models(docs.join(good, "doc_id", "left"))
+    good = read_table(spark, folder, "labels").where("quality = 1 and toxic = 0").select("doc_id")
+    models = domain_score.count_models(bloom.mark_ids(docs, good, "target"))
     return domain_score.score_domain(docs, models)
 
 

@@ -96,6 +96,14 @@ def test_bloom_filter_keeps_and_drops_exactly(docs, spark):
     assert kept == list(range(0, 60, 7)) and sorted(kept + left) == list(range(len(_texts())))
 
 
+def test_ids_are_marked_exactly(docs, spark, monkeypatch):
+    ids = spark.createDataFrame([(i,) for i in [0, 1, 50, 50, None, 40_000]], "doc_id long")
+    for size in (bloom.MAX_BYTES, 0):
+        monkeypatch.setattr(bloom, "MAX_BYTES", size)
+        marked = bloom.mark_ids(docs, ids, "chosen").where("chosen")
+        assert sorted(r.doc_id for r in marked.collect()) == [0, 1, 50]
+
+
 def test_benchmark_passages(spark, docs):
     texts = _texts()
     items = [("a", " ".join(texts[3].split()[:14])), ("b", WORDS[0].upper() + ", " + "; ".join(WORDS[1:25])), ("c", "one"), ("d", None), ("e", "?"), ("c", "É")]
