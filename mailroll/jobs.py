@@ -11,22 +11,40 @@ stored table as read back after the run.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailroll.operators.sinks import VersionedTable, job_folder, upsert_by_key
-from mailroll.plans import backfill, export, incremental, quality, refresh, report, rollups, runlog
+from mailroll.plans import backfill, export, incremental, messages, quality, refresh, report, rollups, runlog
 from mailroll.plans.params import params_from_session
 from mailroll.schemas import TABLE_SCHEMAS
-from mailroll.sources.tables import ReportTables, read_table, table_path
+from mailroll.sources.tables import ReportTables, check_every_file, read_table, table_path
 from mailroll.streaming import jobs as streams
 
 
 def _tables(spark: SparkSession, folder: str) -> ReportTables:
+    """The raw files in ``folder``, or with ``mailroll.tables=stored`` the typed tables loaded from them."""
+    if spark.conf.get("mailroll.tables", "files") == "stored":
+        return _stored_tables(spark, folder)
     return ReportTables.from_folder(spark, folder)
 
 
+def _typed_table(spark: SparkSession, folder: str, table: str) -> VersionedTable:
+    return VersionedTable(spark, f"{job_folder(spark, folder, 'typed')}/{table}", TABLE_SCHEMAS[table])
+
+
+def _stored_tables(spark: SparkSession, folder: str) -> ReportTables:
+    def newest(table: str) -> DataFrame:
+        rows = _typed_table(spark, folder, table).current()
+        if rows is None:
+            raise RuntimeError(f"{table} of {folder} was never loaded")
+        return rows
+
+    return ReportTables(**{table: functools.partial(newest, table) for table in TABLE_SCHEMAS})
+
+
 # Loading -------------------------------------------------------------------
 
 
@@ -36,9 +54,8 @@ def load_typed_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     Fails on a file whose columns cannot take the declared types.  Every
     input row is kept; only the empty-text rule and the casts apply.
     """
-    typed = read_table(spark, table, table_path(folder, table))
-    target = VersionedTable(spark, f"{job_folder(spark, folder, 'typed')}/{table}", TABLE_SCHEMAS[table])
-    return target.publish(typed)
+    check_every_file(spark, table, table_path(folder, table))
+    return _typed_table(spark, folder, table).publish(read_table(spark, table, table_path(folder, table)))
 
 
 def load_sends(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,10 +103,26 @@ def campaign_report_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.refresh_report(_tables(spark, folder), params_from_session(spark), target)
 
 
+def campaign_nightly_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole nightly job: checks all raw files, stores the six typed tables, and publishes the named report made from them."""
+    for table in TABLE_SCHEMAS:
+        check_every_file(spark, table, table_path(folder, table))
+    for table in TABLE_SCHEMAS:
+        _typed_table(spark, folder, table).publish(read_table(spark, table, table_path(folder, table)))
+    target = refresh.report_table(spark, job_folder(spark, folder, "campaign_report"))
+    return refresh.refresh_report(_stored_tables(spark, folder), params_from_session(spark), target)
+
+
+def campaign_report_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Upserts the whole report into the keyed store that dashboards read."""
+    store = VersionedTable(spark, job_folder(spark, folder, "campaign_store"), export.STORE)
+    return export.store_report(_tables(spark, folder), params_from_session(spark), store)
+
+
 def campaign_report_export(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert of the report's identity columns, keyed by ``mailroll.export.keys``.
 
-    Keys default to all six columns; a NULL in a key column fails the run.
+    Keys default to all six columns; a NULL in a key column is stored as ``''``.
     """
     keys_conf = spark.conf.get("mailroll.export.keys", ",".join(export.EXPORT_COLUMNS))
     keys = [k.strip() for k in keys_conf.split(",") if k.strip()]
@@ -184,6 +217,17 @@ def app_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
     return rollups.app_daily_volume(_tables(spark, folder))
 
 
+# Single messages -------------------------------------------------------------
+
+
+def message_facts(spark: SparkSession, folder: str) -> DataFrame:
+    return messages.message_facts(_tables(spark, folder))
+
+
+def report_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return messages.report_reconciliation(_tables(spark, folder), params_from_session(spark))
+
+
 # Data quality ----------------------------------------------------------------
 
 

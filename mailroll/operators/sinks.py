@@ -137,49 +137,35 @@ class VersionedTable:
         return self.read_version(version)
 
 
-class DayPartitionedTable:
-    """A Parquet table partitioned by one column whose partitions are replaced one by one.
+class UpdateLog:
+    """The newest values of groups that many small updates change, as streams do.
 
-    For outputs kept current by many small updates (streams): an update
-    rewrites only the partitions it touches, not the whole table.  Each
-    partition is replaced at job commit; a reader during an update may see
-    some partitions of it before others.
+    An update appends the groups it changed under its number, and a reader
+    takes each group's newest row.  Nothing is replaced or removed, so a crash
+    loses no row, and an update that is repeated after one counts once.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_column: str):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: list[str]):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        self.partition_column = partition_column
+        self.keys = keys
+
+    def append(self, rows: DataFrame, update: int) -> None:
+        typed = [F.col(f.name).cast(f.dataType) for f in self.schema.fields]
+        rows.select(*typed, F.lit(update).cast("bigint").alias("update_id")).write.mode("append").parquet(self.path)
 
     def read(self) -> DataFrame:
+        numbered = T.StructType([*self.schema.fields, T.StructField("update_id", T.LongType())])
         try:
-            stored = self.spark.read.schema(self.schema).parquet(self.path)
+            stored = self.spark.read.schema(numbered).parquet(self.path)
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return self.spark.createDataFrame([], self.schema)
             raise
-        return stored.select(*self.schema.fieldNames())
-
-    def read_partitions(self, values: list) -> DataFrame:
-        """Rows of the partitions holding ``values`` (NULL included when listed)."""
-        col = F.col(self.partition_column)
-        known = [v for v in values if v is not None]
-        cond = col.isin(known) if known else F.lit(False)
-        if any(v is None for v in values):
-            cond = cond | col.isNull()
-        return self.read().where(cond)
-
-    def replace_partitions(self, df: DataFrame) -> None:
-        """Overwrites exactly the partitions present in ``df``; others stay."""
-        rows = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        (
-            rows.repartition(F.col(self.partition_column))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.partition_column)
-            .parquet(self.path)
-        )
+        values = [c for c in self.schema.fieldNames() if c not in self.keys]
+        newest = stored.groupBy(*self.keys).agg(F.max(F.struct("update_id", *values)).alias("newest"))
+        return newest.select(*[c if c in self.keys else F.col(f"newest.{c}").alias(c) for c in self.schema.fieldNames()])
 
 
 def job_folder(spark: SparkSession, dataset: str, job: str) -> str:
@@ -217,6 +203,12 @@ def insert_by_position(target: DataFrame, rows: DataFrame, columns: list[str]) -
     return target.unionByName(new_rows)
 
 
+def fill_text_keys(batch: DataFrame, keys: list[str]) -> DataFrame:
+    """``batch`` with ``''`` for NULL in text key columns, which a keyed store cannot hold otherwise."""
+    text = [k for k in keys if isinstance(batch.schema[k].dataType, T.StringType)]
+    return batch.fillna("", text) if text else batch
+
+
 def check_no_null_keys(batch: DataFrame, keys: list[str]) -> None:
     """Raises :class:`NullKeyError` when some batch row has a NULL key column."""
     any_null = F.lit(False)

@@ -1,10 +1,10 @@
-"""Keyed export of the report's six identity columns.
+"""Keyed exports of the report: its six identity columns, or all of it.
 
 The batch is the report reduced to template name, marketing id, file name,
 campaign number, cycle and display name, repeats kept.  It is upserted into
 a keyed store: equal keys overwrite, other stored rows stay.  Key columns
-are chosen by the caller; a batch row with a NULL key fails the run before
-anything is written, as a keyed store cannot hold it.
+are chosen by the caller.  A keyed store holds no NULL in a key, so text keys
+store it as ``''``, which is unambiguous: the report reads ``''`` as NULL.
 
 The store here is a versioned Parquet table; the same batch can go to any
 keyed store through its Spark connector (equal primary keys overwrite there
@@ -16,9 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailroll.operators.sinks import VersionedTable, check_no_null_keys, upsert_by_key
+from mailroll.operators.sinks import VersionedTable, check_no_null_keys, cut_lineage, fill_text_keys, upsert_by_key
 from mailroll.plans.params import ReportParams
-from mailroll.plans.report import campaign_report
+from mailroll.plans.report import campaign_report, finish_report, report_groups, report_inputs
 from mailroll.schemas import EXPORT_COLUMNS, REPORT
 from mailroll.sources.tables import ReportTables
 from pyspark.sql import types as T
@@ -38,18 +38,36 @@ def export_report(
     unknown = [k for k in keys if k not in EXPORT_COLUMNS]
     if not keys or unknown:
         raise ValueError(f"keys must be a non-empty subset of {EXPORT_COLUMNS}, got {keys}")
-    batch = export_batch(tables, params)
-    check_no_null_keys(batch, keys)
-    current = target.current_or_empty()
-    return target.publish(upsert_by_key(current, batch, keys))
+    return _upsert(export_batch(tables, params), target, keys)
+
+
+def _upsert(batch: DataFrame, target: VersionedTable, keys: list[str]) -> DataFrame:
+    # The upsert reads the batch twice; the report behind it is computed once.
+    batch = cut_lineage(fill_text_keys(batch, keys))
+    return target.publish(upsert_by_key(target.current_or_empty(), batch, keys))
+
+
+#: What tells the report's groups apart, the keys it does not show included.
+STORE_KEYS = [
+    "template_name", "marketing_id", "file_name", "display_temp_name", "subject", "send_day", "template_id", "category", "tactic", "lob_code",
+]
+_HIDDEN = ("send_day", "template_id", "lob_code")
+STORE = T.StructType([T.StructField("send_day", T.DateType()), T.StructField("template_id", T.LongType()), T.StructField("lob_code", T.StringType()), *REPORT.fields])
+
+
+def store_report(tables: ReportTables, params: ReportParams, store: VersionedTable) -> DataFrame:
+    """Upserts every report row with its hidden keys into ``store``; rows of days that left the window stay."""
+    return _upsert(finish_report(report_groups(report_inputs(tables, params)), _HIDDEN), store, STORE_KEYS)
 
 
 def write_to_connector(batch: DataFrame, fmt: str, keys: list[str], **options: str) -> None:
     """Appends ``batch`` to a keyed store through a Spark connector (e.g. a wide-column store).
 
-    The connector overwrites equal primary keys; NULL keys are rejected
-    first, and each key keeps one deterministic row of the batch.
+    The connector overwrites equal primary keys, and each key keeps one
+    deterministic row of the batch.  NULL text keys are stored as ``''``;
+    other NULL keys are rejected first.
     """
+    batch = fill_text_keys(batch, keys)
     check_no_null_keys(batch, keys)
     empty = batch.limit(0)
     one_per_key = upsert_by_key(empty, batch, keys)

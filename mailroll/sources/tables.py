@@ -18,6 +18,7 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mailroll.schemas import KEEP_EMPTY_TEXT, TABLE_SCHEMAS
@@ -80,6 +81,21 @@ def read_table(spark: SparkSession, table: str, path: str, as_stored: bool = Fal
     return conform(spark.read.parquet(path), table, path, as_stored)
 
 
+def check_every_file(spark: SparkSession, table: str, path: str) -> None:
+    """Raises when some file of ``table`` lacks a declared column or stores it in a type it cannot be read from.
+
+    Spark takes a table's columns from one of its files and reads a column
+    that another file lacks as NULL.  One scan over all values finds the files
+    where a column has none; only these files' own columns are looked at.
+    """
+    rows, declared = spark.read.parquet(path), TABLE_SCHEMAS[table]
+    check_compatible(rows.schema, declared, path)
+    filled = rows.groupBy(F.col("_metadata.file_path").alias("file")).agg(*[F.count(c).alias(c) for c in declared.fieldNames()])
+    without = F.array_contains(F.array(*[F.col(c) == 0 for c in declared.fieldNames()]), True)
+    for row in filled.where(without).select("file").toLocalIterator():
+        check_compatible(spark.read.parquet(row["file"]).schema, declared, row["file"])
+
+
 def read_catalog_table(spark: SparkSession, table: str, name: str) -> DataFrame:
     """Reads one input table from the session catalog with its declared types."""
     return conform(spark.table(name), table, name)

@@ -3,16 +3,14 @@
 Sends (or opt-outs) arrive as Parquet files in a landing folder and are read
 with Structured Streaming, oldest file first.  Each job is a stateful
 streaming aggregation in update mode: every micro-batch emits the new totals
-of the groups it touched, and ``foreachBatch`` merges them into the output
-table, replacing those groups and keeping all others.  Outputs keyed by send
-day are partitioned by it, so a micro-batch rewrites only the days it
-touched; the small per-template output is a versioned table.
+of the groups it touched, which are appended to the output under the batch's
+number; readers take each group's newest row.
 
 Progress and aggregation state live in a checkpoint folder, so a stopped
 job resumes where it stopped: files already committed are not read again,
 and a micro-batch interrupted mid-way is replayed with the same input.  The
-merge is idempotent (a replayed batch writes the same totals again), so no
-row is lost or counted twice.  No watermark is set: late, early and
+output takes a repeated batch once (it holds the same totals), so no row is
+lost or counted twice.  No watermark is set: late, early and
 far-off send times all count, as the results cover every send day.
 
 Static inputs (templates, tracking, lookups) are joined to each micro-batch.
@@ -33,7 +31,7 @@ from pyspark.sql import types as T
 from mailroll.operators.dimensions import bounded_broadcast
 from mailroll.operators.joins import SEND_COLUMNS, attach_tracking, join_templates
 from mailroll.operators.lookups import add_names
-from mailroll.operators.sinks import DayPartitionedTable, VersionedTable, cut_lineage
+from mailroll.operators.sinks import UpdateLog
 from mailroll.operators.tracking import tracking_per_message
 from mailroll.plans.report import GROUP_KEYS, finish_report, group_measures, with_group_keys
 from mailroll.plans.rollups import status_volume_expressions
@@ -77,50 +75,18 @@ def forget_table(spark: SparkSession, table: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
-def merge_groups(current: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
-    """``current`` with the groups of ``updates`` replaced; keys compare NULL-safely."""
-    match = None
-    for k in keys:
-        cond = current[k].eqNullSafe(updates[k])
-        match = cond if match is None else match & cond
-    kept = current.join(updates, match, "left_anti")
-    return kept.unionByName(updates.select(*current.columns))
-
-
 def start(
-    aggregated: DataFrame,
-    output: VersionedTable | DayPartitionedTable,
-    keys: list[str],
-    checkpoint: str,
-    name: str,
-    processing_time: str | None = None,
+    aggregated: DataFrame, output: UpdateLog, checkpoint: str, name: str, processing_time: str | None = None
 ) -> StreamingQuery:
-    """Starts the stream, merging each micro-batch into ``output``.
-
-    A :class:`DayPartitionedTable` output has only the partitions (send
-    days) a micro-batch touches rewritten; a :class:`VersionedTable` output
-    gets a new complete version per micro-batch.  With ``processing_time``
-    (e.g. ``"5 minutes"``) the query keeps running and picks up new files at
-    that interval; without it, it processes every file available now and
-    stops.
-    """
-
-    def merge_versioned(batch: DataFrame, batch_id: int) -> None:
-        output.publish(merge_groups(output.current_or_empty(), batch, keys))
-
-    def merge_days(batch: DataFrame, batch_id: int) -> None:
-        # Distinct send days of one micro-batch: a short list, bounded by the calendar.
-        days = [r[0] for r in batch.select(output.partition_column).distinct().collect()]
-        if not days:
-            return
-        merged = merge_groups(output.read_partitions(days), batch, keys)
-        # Materialise before overwriting the partitions the merge reads from.
-        output.replace_partitions(cut_lineage(merged))
+    """Starts the stream, adding the groups that each micro-batch changes to ``output``.
 
-    merge = merge_days if isinstance(output, DayPartitionedTable) else merge_versioned
+    With ``processing_time`` (e.g. ``"5 minutes"``) the query keeps running
+    and picks up new files at that interval; without it, it processes every
+    file available now and stops.
+    """
     writer = (
         aggregated.writeStream.outputMode("update")
-        .foreachBatch(merge)
+        .foreachBatch(output.append)
         .option("checkpointLocation", checkpoint)
         .queryName(name)
     )
@@ -159,16 +125,16 @@ def delivery_status_stream(
         *status_volume_expressions()
     )
     output = volume_table(spark, folder)
-    query = start(aggregated, output, VOLUME_KEYS, f"{folder}/checkpoint", "delivery_status_stream", processing_time)
+    query = start(aggregated, output, f"{folder}/checkpoint", "delivery_status_stream", processing_time)
     if processing_time:
         return query
     query.awaitTermination()
     return output.read()
 
 
-def volume_table(spark: SparkSession, folder: str) -> DayPartitionedTable:
-    """The output of :func:`delivery_status_stream` in ``folder``, partitioned by send day."""
-    return DayPartitionedTable(spark, f"{folder}/volume", VOLUME, "send_day")
+def volume_table(spark: SparkSession, folder: str) -> UpdateLog:
+    """The output of :func:`delivery_status_stream` in ``folder``."""
+    return UpdateLog(spark, f"{folder}/volume", VOLUME, VOLUME_KEYS)
 
 
 # The named report over all send days ---------------------------------------
@@ -222,10 +188,8 @@ def campaign_report_stream(
     )
     weighted = attach_tracking(join_templates(sends, tables.templates), tracking)
     aggregated = with_group_keys(weighted).groupBy(*GROUP_KEYS).agg(*group_measures())
-    output = DayPartitionedTable(spark, f"{folder}/groups", REPORT_GROUPS, "send_day")
-    query = start(
-        aggregated, output, list(GROUP_KEYS), f"{folder}/checkpoint", "campaign_report_stream", processing_time
-    )
+    output = _group_log(spark, folder)
+    query = start(aggregated, output, f"{folder}/checkpoint", "campaign_report_stream", processing_time)
     if processing_time:
         return query
     query.awaitTermination()
@@ -233,10 +197,13 @@ def campaign_report_stream(
     return stream_report(spark, tables, folder)
 
 
+def _group_log(spark: SparkSession, folder: str) -> UpdateLog:
+    return UpdateLog(spark, f"{folder}/groups", REPORT_GROUPS, list(GROUP_KEYS))
+
+
 def stream_report(spark: SparkSession, tables: ReportTables, folder: str) -> DataFrame:
     """The named report as maintained so far by :func:`campaign_report_stream` in ``folder``."""
-    groups = DayPartitionedTable(spark, f"{folder}/groups", REPORT_GROUPS, "send_day").read()
-    return add_names(finish_report(groups), tables.campaigns, tables.categories).select(*NAMED_REPORT_COLUMNS)
+    return add_names(finish_report(_group_log(spark, folder).read()), tables.campaigns, tables.categories).select(*NAMED_REPORT_COLUMNS)
 
 
 # Opt-outs per template, counted as opt-out rows arrive -----------------------
@@ -276,10 +243,10 @@ def optout_stream_counts(
         .groupBy("template_id")
         .agg(F.sum("send_rows").cast("bigint").alias("opt_out"))
     )
-    output = VersionedTable(spark, f"{folder}/counts", OPTOUT_COUNTS)
-    query = start(aggregated, output, ["template_id"], f"{folder}/checkpoint", "optout_stream_counts", processing_time)
+    output = UpdateLog(spark, f"{folder}/counts", OPTOUT_COUNTS, ["template_id"])
+    query = start(aggregated, output, f"{folder}/checkpoint", "optout_stream_counts", processing_time)
     if processing_time:
         return query
     query.awaitTermination()
     forget_table(spark, static_table)
-    return output.current_or_empty()
+    return output.read()

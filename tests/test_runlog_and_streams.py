@@ -87,7 +87,7 @@ def test_connector_path_writes_one_row_per_key_and_rejects_null_keys(spark, scra
     stored = spark.read.parquet(f"{scratch}/store")
     assert normalized([tuple(r) for r in stored.collect()]) == [("a", 3), ("b", None)]
     with pytest.raises(NullKeyError):
-        write_to_connector(spark.createDataFrame([(None, 1)], "k string, v bigint"), "parquet", ["k"], path=f"{scratch}/x")
+        write_to_connector(spark.createDataFrame([(None, 1)], "k bigint, v bigint"), "parquet", ["k"], path=f"{scratch}/x")
 
 
 def test_continuous_volume_stream_picks_up_files_while_running(spark, sf0001, scratch):

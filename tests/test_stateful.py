@@ -13,9 +13,9 @@ from pyspark.sql import types as T
 
 from builders import tables, ts
 from compare import normalized
-from mailroll.operators.sinks import NullKeyError, VersionedTable, insert_by_position, upsert_by_key
+from mailroll.operators.sinks import UpdateLog, VersionedTable, insert_by_position, upsert_by_key
 from mailroll.plans import backfill, incremental, refresh
-from mailroll.plans.export import EXPORT, export_report
+from mailroll.plans.export import EXPORT, STORE, STORE_KEYS, export_report, store_report
 from mailroll.plans.params import ReportParams
 from mailroll.plans.report import campaign_report, named_report
 from mailroll.plans.rollups import app_daily_volume
@@ -84,12 +84,30 @@ def small_tables(spark) -> ReportTables:
     )
 
 
-def test_export_rejects_null_keys_and_keeps_target(spark, scratch):
+def test_export_stores_null_keys_as_empty_text(spark, scratch):
     t = small_tables(spark)
     target = VersionedTable(spark, f"{scratch}/export", EXPORT)
-    with pytest.raises(NullKeyError):
-        export_report(t, GOLDEN_PARAMS, target, ["template_name"])
-    assert target.current() is None
+    got = {r.template_name: r.jcn_no for r in export_report(t, GOLDEN_PARAMS, target, ["template_name"]).collect()}
+    assert got == {"t": None, "": None}
+
+
+def test_store_keeps_days_that_left_the_window(spark, scratch):
+    t = small_tables(spark)
+    store = VersionedTable(spark, f"{scratch}/store", STORE)
+    first = rows(store_report(t, GOLDEN_PARAMS, store))
+    assert len(first) == 4 and rows(store_report(t, GOLDEN_PARAMS, store)) == first
+    later = store_report(t, GOLDEN_PARAMS.at("2024-04-15 00:00:00"), store)
+    assert rows(later) == first
+    assert later.where(" or ".join(f"{k} is null" for k in STORE_KEYS)).isEmpty()
+
+
+def test_update_log_takes_the_newest_row_and_repeated_updates_once(spark, scratch):
+    log = UpdateLog(spark, f"{scratch}/log", KV, ["k"])
+    assert rows(log.read()) == []
+    log.append(spark.createDataFrame([("a", 5), (None, 1)], KV), 0)
+    log.append(spark.createDataFrame([("a", 3)], KV), 1)
+    log.append(spark.createDataFrame([("a", 3), ("b", 2)], KV), 1)
+    assert rows(log.read()) == rows(spark.createDataFrame([("a", 3), ("b", 2), (None, 1)], KV))
 
 
 def test_export_upserts_and_repeats_idempotently(spark, scratch):
