@@ -2,14 +2,16 @@
 
 Jobs take the sending application, the report time ``as_of`` and the window
 length in days.  Submitted jobs read them from the session configuration
-(``--conf mailroll.app=...``, ``mailroll.as_of``, ``mailroll.days``), so a
-scheduler passes the run time explicitly instead of the job reading a clock.
+(``--conf mailroll.app=...``, ``mailroll.as_of``, ``mailroll.days``).  A run
+that names no report time takes the one in the environment variable
+``MAILROLL_AS_OF``, or else the current time.
 """
 
 from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import os
 
 from pyspark.sql import SparkSession
 
@@ -19,15 +21,12 @@ from mailroll.functions.time import as_timestamp
 DEFAULT_APP = "AEDW"
 # Length of the trailing window, in days before the report day.
 DEFAULT_DAYS = 30
-# Report time used when a run names none: the close of the shipped data's
-# last reporting day.
-DEFAULT_AS_OF = dt.datetime(2026, 11, 30, 12, 0, 0)
 
 
 @dataclasses.dataclass(frozen=True)
 class ReportParams:
     app: str = DEFAULT_APP
-    as_of: dt.datetime = DEFAULT_AS_OF
+    as_of: dt.datetime = dataclasses.field(default_factory=dt.datetime.now)
     days: int = DEFAULT_DAYS
 
     def __post_init__(self) -> None:
@@ -42,8 +41,9 @@ class ReportParams:
 def params_from_session(spark: SparkSession) -> ReportParams:
     """Reads ``mailroll.app``, ``mailroll.as_of`` and ``mailroll.days`` from the session."""
     conf = spark.conf
+    as_of = conf.get("mailroll.as_of", None) or os.environ.get("MAILROLL_AS_OF")
     return ReportParams(
         app=conf.get("mailroll.app", DEFAULT_APP),
-        as_of=as_timestamp(conf.get("mailroll.as_of", DEFAULT_AS_OF.isoformat(sep=" "))),
+        as_of=as_timestamp(as_of or dt.datetime.now()),
         days=int(conf.get("mailroll.days", str(DEFAULT_DAYS))),
     )

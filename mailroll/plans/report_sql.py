@@ -15,9 +15,12 @@ from __future__ import annotations
 import datetime as dt
 
 from mailroll.functions.time import window_bounds
-from mailroll.plans.params import DEFAULT_APP, DEFAULT_AS_OF, DEFAULT_DAYS
+from mailroll.plans.params import DEFAULT_APP, DEFAULT_DAYS
 
-_LOWER, _UPPER = window_bounds(DEFAULT_AS_OF, DEFAULT_DAYS)
+# Report time of the statements below that take none.
+REPORT_TIME = dt.datetime(2026, 11, 30, 12)
+
+_LOWER, _UPPER = window_bounds(REPORT_TIME, DEFAULT_DAYS)
 LOWER = _LOWER.isoformat(sep=" ")
 UPPER = _UPPER.isoformat(sep=" ")
 APP = DEFAULT_APP
@@ -150,7 +153,7 @@ def window_sql(as_of, days: int = DEFAULT_DAYS, app: str | None = APP) -> str:
     return cond if app is None else f"s.app_name = '{app}' AND {cond}"
 
 
-def campaign_report_sql(as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS, app: str = APP) -> str:
+def campaign_report_sql(as_of=REPORT_TIME, days: int = DEFAULT_DAYS, app: str = APP) -> str:
     return f"WITH {CLEAN_INPUTS},{joined_rows(window_sql(as_of, days, app))},{report_groups_sql()}{report_select()}"
 
 
@@ -172,7 +175,7 @@ FROM r LEFT JOIN cu ON r.file_name LIKE '%.shp' AND cu.jcn_no = r.jcn_no
        LEFT JOIN ku ON ku.category_code = r.category"""
 
 
-def named_report_sql(as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS, app: str = APP) -> str:
+def named_report_sql(as_of=REPORT_TIME, days: int = DEFAULT_DAYS, app: str = APP) -> str:
     return (
         f"WITH {CLEAN_INPUTS},{joined_rows(window_sql(as_of, days, app))},{report_groups_sql()},"
         f"r AS ({report_select()}),{NAME_LOOKUPS}{with_names()}"
@@ -214,7 +217,7 @@ CAMPAIGN_REPORT_ALL_APPS_SQL = (
 NAMED_REPORT_SQL = named_report_sql()
 
 BACKFILL_SQL = backfill_sql(
-    DEFAULT_AS_OF.date() - dt.timedelta(days=DEFAULT_DAYS), DEFAULT_AS_OF.date()
+    REPORT_TIME.date() - dt.timedelta(days=DEFAULT_DAYS), REPORT_TIME.date()
 )
 
 # Named report of one application over every send day with a send time.

@@ -7,8 +7,12 @@ import tempfile
 
 import pytest
 
+from mailroll.plans.report_sql import REPORT_TIME
 from mailroll.session import local_session
 
+# The test tables end at this time.
+os.environ["MAILROLL_AS_OF"] = str(REPORT_TIME)
+
 
 @pytest.fixture(scope="session")
 def spark():

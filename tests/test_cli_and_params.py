@@ -8,11 +8,12 @@ import os
 import pytest
 
 from mailroll.__main__ import job_names, main
-from mailroll.plans.params import DEFAULT_AS_OF, ReportParams, params_from_session
+from mailroll.plans.params import ReportParams, params_from_session
+from mailroll.plans.report_sql import REPORT_TIME
 
 
-def test_parameters_come_from_session_configuration(spark):
-    assert params_from_session(spark) == ReportParams()
+def test_parameters_come_from_session_configuration(spark, monkeypatch):
+    assert params_from_session(spark) == ReportParams(as_of=REPORT_TIME)
     spark.conf.set("mailroll.app", "CAREMAIL")
     spark.conf.set("mailroll.as_of", "2026-11-15 08:00:00")
     spark.conf.set("mailroll.days", "7")
@@ -21,7 +22,8 @@ def test_parameters_come_from_session_configuration(spark):
     finally:
         for key in ("mailroll.app", "mailroll.as_of", "mailroll.days"):
             spark.conf.unset(key)
-    assert params_from_session(spark).as_of == DEFAULT_AS_OF
+    monkeypatch.delenv("MAILROLL_AS_OF")
+    assert abs(params_from_session(spark).as_of - dt.datetime.now()) < dt.timedelta(minutes=5)
 
 
 def test_negative_window_is_rejected():
