@@ -15,6 +15,11 @@ with the most typical of them; only texts which that leaves outside the
 largest class of their meeting are compared with the rest, in blocks.  A group
 of near copies therefore costs its size, not the square of it, and no link
 between two classes is lost.
+
+Most texts that meet outside a class share a passage and little else.  Before
+whole sets travel for that second comparison, a fixed quarter of the token
+space decides: two sets that differ there by more than similar sets may differ
+in all cannot link.
 """
 
 from __future__ import annotations
@@ -24,7 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from mailroll.llm.bloom import keep_ids
@@ -176,7 +181,11 @@ def _sets(size: int):
             for piece in text_pieces(batch):
                 tokens, first = shingle_sets(piece["text"], size)
                 lists = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(tokens.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([piece["doc_id"], lists], names=["id", "tokens"])
+                chosen = (tokens & np.uint64(3)) == 0
+                short = (tokens[chosen] >> np.uint64(2)).astype(np.uint32).view(np.int32)
+                starts = np.concatenate(([0], np.cumsum(chosen)))[first]
+                quarters = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(short))
+                yield pa.RecordBatch.from_arrays([piece["doc_id"], lists, quarters], names=["id", "tokens", "quarter"])
 
     return scan
 
@@ -207,15 +216,41 @@ class _Holders:
         return np.bincount(self.owners[at], minlength=self.n)
 
 
+def _lists(column: pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.asarray(x.values) for chunk in column.chunks for x in chunk]
+
+
+def _possible(percent: int):
+    """The rows of one block that may link with a row of another class, judged by a quarter of the token space.
+
+    Sets of similarity ``p`` percent differ in at most ``(100 - p) / (100 + p)``
+    of their summed sizes.  Tokens are cut to 32 bits here: two that fall
+    together make sets look closer, so no link is lost.
+    """
+
+    def possible(group: pa.Table) -> pa.Table:
+        few, n = group["few"].to_numpy(zero_copy_only=False), group["n"].to_numpy().astype(np.int64)
+        classes, sets = group["class"].to_numpy(), _lists(group["tokens"])
+        many, keep = np.flatnonzero(~few), np.zeros(len(few), bool)
+        if len(many):
+            held, sizes = _Holders([sets[i] for i in many]), np.array([len(sets[i]) for i in many])
+            for i in np.flatnonzero(few):
+                apart = sizes + len(sets[i]) - 2 * held.common(sets[i])
+                near = ((100 + percent) * apart <= (100 - percent) * (n[many] + n[i])) & (classes[many] != classes[i])
+                keep[many[near]] = True
+                keep[i] = near.any()
+        return group.filter(pa.array(keep)).select(["pivot", "id", "n", "class", "few"])
+
+    return possible
+
+
 def _compare(percent: int):
     """Links between the ``few`` and the ``many`` of one block, enough to connect their classes."""
 
     def compare(group: pa.Table) -> pa.Table:
         ids, few = group["id"].to_numpy(), group["few"].to_numpy(zero_copy_only=False)
         _, classes = np.unique(group["class"].to_numpy(), return_inverse=True)
-        lists = group["tokens"].combine_chunks()
-        lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
-        sets = [np.asarray(x.values).view(np.uint64) for x in lists]
+        sets = [x.view(np.uint64) for x in _lists(group["tokens"])]
         many, links = np.flatnonzero(~few), []
         if len(many):
             sizes = np.array([len(sets[i]) for i in many])
@@ -279,12 +314,12 @@ def _links(docs: DataFrame, left: DataFrame, size: int, percent: int) -> DataFra
     """``(a, b)``: links enough to connect every class of similar sets."""
     texts = keep_ids(docs, left.select(F.col("id").alias("doc_id")))
     sets = stored(
-        texts.mapInArrow(_sets(size), "id long, tokens array<long>").withColumn("n", F.size("tokens")).where("n > 0")
+        texts.mapInArrow(_sets(size), "id long, tokens array<long>, quarter array<int>").withColumn("n", F.size("tokens")).where("n > 0")
     )
     front = F.expr(f"cast(n - ceil({percent} * n / 100) + 1 as int)")
     # The text with most of its tokens in others is the likeliest to be what they were copied from.
-    sets = sets.join(left.select("id", (F.col("shared") / F.col("n_shingles")).alias("central")), "id")
-    fronts = sets.select("id", "central", F.explode(F.slice("tokens", F.lit(1), front)).alias("token"))
+    central = left.select("id", (F.col("shared") / F.col("n_shingles")).alias("central"))
+    fronts = sets.select("id", F.slice("tokens", F.lit(1), front).alias("front")).join(central, "id").select("id", "central", F.explode("front").alias("token"))
     meetings = stored(
         fronts.groupBy("token").agg(F.max(F.struct("central", -F.col("id"))).alias("first"), F.min("id").alias("low"), F.max("id").alias("high"))
         .where("low < high").select("token", (-F.col("first.col2")).alias("pivot"))
@@ -300,7 +335,8 @@ def _links(docs: DataFrame, left: DataFrame, size: int, percent: int) -> DataFra
         met.where("pivot <> id").join(sizes, "id").join(pivots, "pivot").where(near_size(F.col("n"), F.col("pivot_n"))).select("pivot", "id", "n", alone)
     )
     few = many.select("pivot").distinct().select("pivot", F.col("pivot").alias("id"), F.lit(0).alias("n"), F.col("pivot").alias("class"))
-    near = stored(_in_blocks(few, many, sets, percent))
+    whole = sets.select("id", "tokens")
+    near = stored(_in_blocks(few, many, whole).applyInArrow(_compare(percent), "a long, b long"))
 
     # Those outside the largest class of a meeting against all that met there.
     classes = connected_components(near)
@@ -314,12 +350,18 @@ def _links(docs: DataFrame, left: DataFrame, size: int, percent: int) -> DataFra
     outside = mixed.where("class <> main").select("pivot", "id", "n", "class")
     spans = stored(outside.groupBy("pivot").agg(F.min("n").alias("low"), F.max("n").alias("high")))
     near_span = (100 * F.col("n") >= percent * F.col("low")) & (percent * F.col("n") <= 100 * F.col("high"))
-    rest = _in_blocks(outside, mixed.join(spans, "pivot").where(near_span).select("pivot", "id", "n", "class"), sets, percent)
+    inside = mixed.join(spans, "pivot").where(near_span).select("pivot", "id", "n", "class")
+    quarters = sets.select("id", F.col("quarter").alias("tokens"))
+    possible = stored(
+        _in_blocks(outside, inside, quarters)
+        .applyInArrow(_possible(percent), "pivot long, id long, n int, class long, few boolean").distinct()
+    )
+    rest = _in_blocks(possible.where("few"), possible.where("not few"), whole).applyInArrow(_compare(percent), "a long, b long")
     return near.union(rest)
 
 
-def _in_blocks(few: DataFrame, many: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Compares, for each pivot, its ``few`` with its ``many`` in blocks of bounded size."""
+def _in_blocks(few: DataFrame, many: DataFrame, sets: DataFrame) -> GroupedData:
+    """For each pivot, its ``few`` beside its ``many`` with their ``sets(id, tokens)``, in blocks of bounded size."""
     blocks = lambda rows, name: rows.groupBy("pivot").agg((1 + F.floor(F.sum("n") / BLOCK_TOKENS)).cast("int").alias(name))
     counts = stored(blocks(few, "rows").join(blocks(many, "columns"), "pivot"))
     spread = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
@@ -328,9 +370,6 @@ def _in_blocks(few: DataFrame, many: DataFrame, sets: DataFrame, percent: int) -
         rows.join(counts, "pivot")
         .withColumn("row", spread("rows") if is_few else every("rows"))
         .withColumn("column", every("columns") if is_few else spread("columns"))
-        .select("pivot", "row", "column", "id", "class", F.lit(is_few).alias("few"))
-    )
-    return (
-        side(few, True).union(side(many, False)).join(sets.select("id", "tokens"), "id")
-        .groupBy("pivot", "row", "column").applyInArrow(_compare(percent), "a long, b long")
+        .select("pivot", "row", "column", "id", "n", "class", F.lit(is_few).alias("few"))
     )
+    return side(few, True).union(side(many, False)).join(sets, "id").groupBy("pivot", "row", "column")

@@ -80,6 +80,24 @@ def test_similar_texts_match_all_pairs(docs):
     assert found == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_texts_that_share_a_passage_link_only_when_similar(spark):
+    # Made-up texts: a passage of 120 words in each, followed by 10 to 130 words of their own or of the text before.
+    passage = [f"p{i}" for i in range(120)]
+    rows = [(i, " ".join(passage + [f"w{i // 2 * 2}_{k}" if k > 5 * (i % 7) else f"w{i}_{k}" for k in range(10 + 2 * i)])) for i in range(60)]
+    sets = {i: {tuple(words[k:k + 5]) for k in range(len(words) - 4)} for i, words in ((i, text.split()) for i, text in rows)}
+    component = {i: i for i in sets}
+    for _ in sets:
+        for a in sets:
+            for b in sets:
+                if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                    component[a] = component[b] = min(component[a], component[b])
+        if all(component[component[i]] == component[i] for i in sets):
+            break
+    found = jaccard_join.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == component
+    assert 1 < len(set(component.values())) < len(component)
+
+
 def test_similar_texts_of_an_empty_table(docs):
     assert jaccard_join.near_duplicate_classes(docs.limit(0)).count() == 0
 
