@@ -12,9 +12,9 @@ over the fully fanned-out four-table join:
 
 Plan: the template join is a broadcast hash join when the template table
 passes the size check, and it runs before the ``tx_id`` shuffle, so sends
-without a template never cross the network.  The tracking summary is
-already hash-partitioned on ``tx_id`` by its own aggregation, so only the
-(projected, filtered) sends are exchanged for the sort-merge join.
+without a template never cross the network.  The sends (projected
+and filtered) and the much smaller tracking summary are exchanged for the
+sort-merge join, where Spark splits the rows of a hot ``tx_id``.
 """
 
 from __future__ import annotations
@@ -64,7 +64,11 @@ def attach_tracking(sends: DataFrame, tracking: DataFrame) -> DataFrame:
 
     ``tracking`` is :func:`mailroll.operators.tracking.tracking_per_message`.
     """
-    joined = sends.join(tracking, "tx_id", "left")
+    return with_weights(sends.join(tracking, "tx_id", "left"), sends.columns)
+
+
+def with_weights(joined: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of sends joined to their tracking summary, and the fan-out weights."""
     m = F.greatest(F.coalesce(F.col("optin_rows"), F.lit(0)), F.lit(1))
     n = F.greatest(F.coalesce(F.col("optout_rows"), F.lit(0)), F.lit(1))
     weights = [
@@ -74,7 +78,7 @@ def attach_tracking(sends: DataFrame, tracking: DataFrame) -> DataFrame:
         (n * F.coalesce(F.col(decline_column(out)), F.lit(0))).cast("bigint").alias(weight_column(out))
         for _, out in PREFERENCE_FLAGS
     ]
-    return joined.select(*sends.columns, *weights)
+    return joined.select(*columns, *weights)
 
 
 def weighted_sends(
@@ -83,5 +87,13 @@ def weighted_sends(
     optins: DataFrame,
     optouts: DataFrame,
 ) -> DataFrame:
-    """Filtered sends joined to templates and weighted by their tracking rows."""
-    return attach_tracking(join_templates(sends, templates), tracking_per_message(optins, optouts))
+    """Filtered sends joined to templates and weighted by their tracking rows.
+
+    Spark splits a hot key only where both sides come straight from a shuffle.
+    The summary leaves its aggregation partitioned on ``tx_id``; joining on the
+    inverted id makes it shuffle once more, which is cheap as it is small.
+    """
+    with_template = join_templates(sends, templates)
+    tracking = tracking_per_message(optins, optouts).withColumnRenamed("tx_id", "_message")
+    same_message = F.bitwise_not(with_template["tx_id"]) == F.bitwise_not(tracking["_message"])
+    return with_weights(with_template.join(tracking, same_message, "left"), with_template.columns)

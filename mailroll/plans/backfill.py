@@ -70,9 +70,8 @@ def backfill_report(
     start, end = _day(start_day), _day(end_day)
     fresh = backfill_rows(tables, start, end, app, days)
     kept = target.current_or_empty().where(~F.col("report_day").between(F.lit(start), F.lit(end)))
-    # One writer per report day: a day's report rows are few (aggregated), and
-    # this keeps the table at one file per day instead of one per task and day.
-    rows = kept.unionByName(fresh).repartition(F.col("report_day"))
+    # Days are written together, one file each, but large days are split over several tasks.
+    rows = kept.unionByName(fresh).hint("rebalance", "report_day")
     return target.publish(rows, partition_by=["report_day"])
 
 

@@ -138,3 +138,38 @@ def test_name_lookups_keep_the_row_count(spark, sf001):
     tables = ReportTables.from_folder(spark, sf001)
     params = ReportParams()
     assert named_report(tables, params).count() == campaign_report(tables, params).count()
+
+
+def test_sends_of_a_hot_message_are_split_over_tasks(spark, capsys):
+    from mailroll.operators.joins import SEND_COLUMNS, weighted_sends
+    from mailroll.schemas import TABLE_SCHEMAS
+
+    def table(name, **values):
+        return [F.expr(values.get(f.name, "NULL")).cast(f.dataType).alias(f.name) for f in TABLE_SCHEMAS[name].fields]
+
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {key: spark.conf.get(key, None) for key in small}
+    try:
+        for key, value in small.items():
+            spark.conf.set(key, value)
+        # Made-up rows: nine tenths of the sends carry message id 7.
+        sends = spark.range(0, 40000, 1, 8).select(
+            *table("sends", tx_id="if(id % 10 = 0, id, 7)", template_seq_id="1", input_id="sha2(cast(id AS string), 256)")
+        )
+        templates = spark.range(1).select(*table("templates", seq_id="1", template_id="1"))
+        optins = spark.range(0, 40000, 7).select(*table("optins", tx_id="id"))
+        optouts = spark.range(7, 9).select(*table("optouts", tx_id="id", email_address="'a@example.com'"))
+        joined = weighted_sends(sends.select(*SEND_COLUMNS), templates, optins, optouts)
+        assert joined.where("optout_weight = 1").count() >= 36000
+        joined.collect()
+        joined.explain()
+        assert "skew=true" in capsys.readouterr().out
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
