@@ -8,24 +8,30 @@ and its tracking summary), plus one fingerprint of both lookup tables.
 Fingerprints are order-independent, merge across partitions and cost one
 small aggregate over the same scan the report needs.
 
+Before that, each input table is fingerprinted by itself, without a join; when
+all are as the last run left them, the stored report is returned at once.
+
 A day is recomputed when its fingerprint differs from the one stored by the
 previous run; days that left the window are dropped; a change of either
 lookup table renames every day.  The new report version is published first
-and the fingerprints second, so an interrupted run can only make the next
-run recompute more days than necessary, never fewer.
+and the fingerprints second, with the version they describe; after an
+interrupted run the next one recomputes every day.
 """
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mailroll.functions.time import send_day
+from mailroll.operators.joins import SEND_COLUMNS
 from mailroll.operators.lookups import add_names
 from mailroll.operators.sinks import VersionedTable, cut_lineage
 from mailroll.plans.params import ReportParams
-from mailroll.plans.report import finish_report, report_groups, report_inputs
+from mailroll.plans.report import finish_report, report_groups, report_inputs, window_filter
 from mailroll.schemas import NAMED_REPORT, NAMED_REPORT_COLUMNS
 from mailroll.sources.tables import ReportTables
 
@@ -39,6 +45,15 @@ FINGERPRINTS = T.StructType(
     ]
 )
 
+INPUTS = T.StructType(
+    [
+        T.StructField("source", T.StringType()),
+        T.StructField("rows", T.LongType()),
+        T.StructField("digest", T.DecimalType(38, 0)),
+        T.StructField("report_version", T.StringType()),
+    ]
+)
+
 
 def _digest(df: DataFrame) -> F.Column:
     # The hash skips NULLs, so a value that moves to a neighbouring column shows only in where the NULLs are.
@@ -62,10 +77,44 @@ def lookup_fingerprint(tables: ReportTables):
     return row["lookups"]
 
 
+def input_fingerprints(tables: ReportTables, params: ReportParams) -> DataFrame:
+    """Rows and digest of each input table, of ``sends`` only those the report reads."""
+    sources = {
+        "sends": window_filter(tables.sends.select(*SEND_COLUMNS), params),
+        "templates": tables.templates,
+        "optins": tables.optins,
+        "optouts": tables.optouts,
+        "campaigns": tables.campaigns,
+        "categories": tables.categories,
+    }
+    parts = [
+        rows.agg(F.count(F.lit(1)).alias("rows"), _digest(rows).alias("digest")).select(F.lit(name).alias("source"), "rows", "digest")
+        for name, rows in sources.items()
+    ]
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
 def incremental_refresh(
     tables: ReportTables, params: ReportParams, target: VersionedTable, state: VersionedTable
 ) -> DataFrame:
     """Brings ``target`` up to date for ``params``; returns the stored report."""
+    seen = VersionedTable(target.spark, f"{state.path}_inputs", INPUTS)
+    inputs = {tuple(r) for r in input_fingerprints(tables, params).collect()}  # six rows
+    known = {tuple(r) for r in seen.current_or_empty().collect()}
+    # A run that stopped half-way leaves a report that the fingerprints do not describe.
+    described = {r[-1] for r in known} == {target.current_version()}
+    if described and {r[:-1] for r in known} == inputs:
+        return target.current()
+    report = _refresh_changed_days(tables, params, target, state, state.current_or_empty() if described else None)
+    version = target.current_version()
+    seen.publish(target.spark.createDataFrame([(*r, version) for r in inputs], INPUTS))
+    return report
+
+
+def _refresh_changed_days(
+    tables: ReportTables, params: ReportParams, target: VersionedTable, state: VersionedTable, previous: DataFrame | None
+) -> DataFrame:
+    """Recomputes the days that differ from the ``previous`` fingerprints, or every day without them."""
     weighted = report_inputs(tables, params)
     fresh = day_fingerprints(weighted).select(
         "send_day",
@@ -77,7 +126,7 @@ def incremental_refresh(
     # Pin the fingerprints: the day comparison below and the stored state must agree.
     fresh = cut_lineage(fresh)
 
-    previous = state.current_or_empty().alias("p")
+    previous = (target.spark.createDataFrame([], FINGERPRINTS) if previous is None else previous).alias("p")
     compare = fresh.alias("f").join(previous, "send_day", "full_outer").select(
         "send_day",
         F.col("f.inputs").isNotNull().alias("in_window"),

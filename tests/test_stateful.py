@@ -190,6 +190,22 @@ def test_incremental_equals_full_refresh_after_changes(spark, scratch):
         assert rows(got) == rows(named_report(tabs, params))
 
 
+def test_incremental_run_without_changes_joins_nothing(spark, scratch, monkeypatch):
+    t = small_tables(spark)
+    target, state = incremental.incremental_tables(spark, f"{scratch}/inc")
+    first = rows(incremental.incremental_refresh(t, GOLDEN_PARAMS, target, state))
+    with monkeypatch.context() as patch:
+        patch.setattr(incremental, "report_inputs", None)
+        assert rows(incremental.incremental_refresh(t, GOLDEN_PARAMS, target, state)) == first
+    # A run over other sends stops after publishing its report; then the old sends are back.
+    fewer = t.replace(sends=t.sends.where(F.col("tx_id") != 2))
+    with monkeypatch.context() as patch:
+        patch.setattr(state, "publish", None)
+        with pytest.raises(TypeError):
+            incremental.incremental_refresh(fewer, GOLDEN_PARAMS, target, state)
+    assert rows(incremental.incremental_refresh(t, GOLDEN_PARAMS, target, state)) == first
+
+
 def _split_sends(spark, folder: str, landing: str, parts: int) -> list[str]:
     """Writes the sends of ``folder`` as ``parts`` files, in tx_id order, under ``landing``."""
     sends = spark.read.parquet(os.path.join(folder, "sends.parquet"))
