@@ -11,6 +11,7 @@ import uuid
 import pytest
 
 from compare import normalized
+from mailroll.plans import remote
 from mailroll.plans.remote import remote_report
 from mailroll.plans.report import campaign_report
 from mailroll.schemas import REPORT, TABLE_SCHEMAS
@@ -42,6 +43,12 @@ def test_remote_report_equals_spark_report(spark, database, ranges):
     assert normalized([tuple(r) for r in got.collect()]) == normalized([tuple(r) for r in expected.collect()])
 
 
+def test_texts_that_the_database_would_cut_fail_the_report(spark, database, monkeypatch):
+    monkeypatch.setattr(remote, "TEXT_WIDTH", 3)
+    with pytest.raises(ValueError, match="sends"):
+        remote_report(spark, database, PARAMS)
+
+
 def test_query_read_in_ranges_returns_every_row_once(spark, database):
     from mailroll.sources.jdbc import read_query_in_ranges
 
