@@ -1,120 +1,204 @@
 """Scores texts by cross-entropy difference between two word models.
 
 A target model and a background model of the same form (bigrams smoothed with
-unigrams) share one hashed vocabulary.  The background is counted over all
-documents, the target over those chosen, and the background's counts are
-scaled to the target's size so that both models are equally sure of what they
-have seen.  A document's score is the mean over its words of the loss under
-the target minus that under the background: the lower, the more it reads like
-the target.
+unigrams) share one vocabulary.  The background is counted over all documents,
+the target over those chosen, and the background's counts are scaled to the
+target's size so that both models are equally sure of what they have seen.  A
+document's score is the mean over its words of the loss under the target minus
+that under the background: the lower, the more it reads like the target.
+
+Words and bigrams are counted under their 64-bit hashes, as many as the
+documents have.  Each task gathers texts to chunks and sends every distinct
+n-gram of a chunk once, with its counts there, to the bucket of its hash.  The
+bucket adds the counts up and returns the totals to the chunks that asked, so
+an n-gram that all documents hold costs one entry a chunk.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailroll.llm.words import mix, split_words, text_bytes, text_pieces
 
-#: Entries of the shared vocabulary, and of the bigram table, both hashed.
-VOCABULARY = 1 << 18
-BIGRAMS = 1 << 21
-#: Counts are passed on and added up in stretches of this many.
-_STRETCH = 1 << 16
+#: Bytes of text in a chunk, and bytes of text whose n-grams one bucket counts.
+CHUNK_TEXT_BYTES = 8 << 20
+BUCKET_TEXT_BYTES = 8 << 20
 #: Weight of the unigram estimate beside the bigram counts, in words seen.
 SMOOTHING = 5.0
 
+#: Stands for the word before a text's first.
+_BEGINNING = np.uint64(0x6A09E667F3BCC909)
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
-def _ids(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Vocabulary entries of all words, the table entries of each with the word before it, and each text's first word."""
+_ASKED = "bucket int, chunk long, names binary, counts binary, texts binary"
+_ANSWERED = "bucket int, chunk long, counts binary, texts binary"
+_ASKED_SCHEMA = pa.schema([("bucket", pa.int32()), ("chunk", pa.int64()), ("names", pa.binary()), ("counts", pa.binary()), ("texts", pa.binary())])
+
+
+def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, then of the word before each, then of both together; and each text's first word."""
     words = split_words(*text_bytes(texts))
-    ids = (words.hashes % np.uint64(VOCABULARY)).astype(np.int64)
-    before = np.concatenate(([VOCABULARY], ids[:-1]))[: len(ids)]
-    before[words.first[:-1][words.first[:-1] < len(ids)]] = VOCABULARY  # a text's first word follows its beginning
-    pairs = (mix((before * (VOCABULARY + 1) + ids).astype(np.uint64)) % np.uint64(BIGRAMS)).astype(np.int64)
-    return ids, before, pairs, words.first
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per task: background and target counts of words, of words before others, and of bigrams."""
-    sizes = (VOCABULARY, VOCABULARY + 1, BIGRAMS)
-    total = np.zeros((2, sum(sizes) + -sum(sizes) % _STRETCH), np.int64)
-    starts = np.cumsum((0, *sizes[:-1]))
+    before = np.concatenate(([_BEGINNING], words.hashes[:-1]))[: len(words.hashes)]
+    before[words.first[:-1][words.first[:-1] < len(before)]] = _BEGINNING
+    return np.concatenate((words.hashes, before, mix(before * _FACTOR + words.hashes))), words.first
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of a task in batches of about ``CHUNK_TEXT_BYTES`` of text."""
+    held, size = [], 0
     for batch in batches:
         for piece in text_pieces(batch):
-            *found, first = _ids(piece["text"])
-            chosen = np.repeat(piece["target"].to_numpy(zero_copy_only=False).astype(bool), np.diff(first))
-            for start, size, entries in zip(starts, sizes, found):
-                total[0, start: start + size] += np.bincount(entries, minlength=size)
-                total[1, start: start + size] += np.bincount(entries[chosen], minlength=size)
-    rows = [
-        {"model": model, "stretch": at // _STRETCH, "counts": zlib.compress(part.tobytes(), 1)}
-        for model in (0, 1) for at in range(0, total.shape[1], _STRETCH) if (part := total[model, at: at + _STRETCH]).any()
-    ]
-    yield pa.RecordBatch.from_pylist(rows, pa.schema([("model", pa.int32()), ("stretch", pa.int32()), ("counts", pa.binary())]))
-
-
-def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Adds up the counts of each stretch that a task receives."""
-    total: dict[tuple[int, int], np.ndarray] = {}
-    for batch in batches:
-        for model, stretch, counts in zip(*(batch[c] for c in ("model", "stretch", "counts"))):
-            key = model.as_py(), stretch.as_py()
-            part = np.frombuffer(zlib.decompress(counts.as_py()), np.int64)
-            total[key] = total[key] + part if key in total else part
-    rows = [{"model": m, "stretch": s, "counts": zlib.compress(x.tobytes(), 1)} for (m, s), x in total.items()]
-    yield pa.RecordBatch.from_pylist(rows, pa.schema([("model", pa.int32()), ("stretch", pa.int32()), ("counts", pa.binary())]))
+            held.append(piece)
+            size += pc.sum(pc.binary_length(piece["text"])).as_py() or 0
+            if size >= CHUNK_TEXT_BYTES:
+                yield pa.concat_batches(held)
+                held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _flags(column: pa.Array) -> np.ndarray:
+    return column.to_numpy(zero_copy_only=False).astype(bool)
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Compressed 64-bit values by byte planes: the high bytes of counts and of sorted hashes are mostly alike."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T)
+    return np.int64(len(values)).tobytes() + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def _unpack(data: pa.Scalar, kind: type) -> np.ndarray:
+    data = data.as_buffer()
+    size = int(np.frombuffer(data, np.int64, 1)[0])
+    planes = np.frombuffer(pa.decompress(data[8:], decompressed_size=8 * size, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view(kind).ravel()
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in _chunks(batches):
+        words = split_words(*text_bytes(chunk["text"]))
+        names, place = np.unique(words.hashes, return_inverse=True)
+        chosen = np.repeat(_flags(chunk["target"]), np.diff(words.first))
+        counts = [np.bincount(x, minlength=len(names)) for x in (place, place[chosen])]
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (names.view(np.int64), *counts)], names=["word", "n", "n_target"])
+
+
+def _ask(buckets: int):
+    """Per chunk and bucket the distinct n-grams with their counts; per chunk its texts.
+
+    Four counts each: in the background and in the target, as such and as the word before another.
+    """
+    width = (1 << 64) // buckets + 1
+    edges = np.array([i * width for i in range(1, buckets)], np.uint64)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
+
+        part = TaskContext.get().partitionId()
+        for at, chunk in enumerate(_chunks(batches)):
+            ngrams, first = _ngrams(chunk["text"])
+            names, place = np.unique(ngrams, return_inverse=True)
+            counts = []
+            for model in ("counted", "target"):
+                chosen = np.repeat(_flags(chunk[model]), np.diff(first))
+                words, before, pairs = (x[chosen] for x in np.split(place, 3))
+                counts += [np.bincount(x, minlength=len(names)) for x in (np.concatenate((words, pairs)), before)]
+            cuts = np.concatenate(([0], np.searchsorted(names, edges), [len(names)]))
+            # Without a number, a chunk gets no answer.
+            number = part << 32 | at if _flags(chunk["scored"]).any() else None
+            for i in np.flatnonzero(np.diff(cuts)):
+                own = slice(cuts[i], cuts[i + 1])
+                row = {"bucket": i, "chunk": number, "names": _pack(names[own]), "counts": _pack(np.concatenate([x[own] for x in counts])), "texts": None}
+                yield pa.RecordBatch.from_pylist([row], _ASKED_SCHEMA)
+            if number is not None:
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, chunk.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6))) as stream:
+                    stream.write_batch(chunk)
+                row = {"bucket": (part + at) % buckets, "chunk": number, "names": None, "counts": None, "texts": sink.getvalue().to_pybytes()}
+                yield pa.RecordBatch.from_pylist([row], _ASKED_SCHEMA)
+
+    return scan
+
+
+def _answer(group: pa.Table) -> pa.Table:
+    """Of one bucket: the total counts of the n-grams that each chunk sent, in the same order; texts as they are."""
+    texts, asked = group.filter(pc.is_valid(group["texts"])), group.filter(pc.is_valid(group["names"]))
+    columns = ["bucket", "chunk", "counts", "texts"]
+    if not asked.num_rows:
+        return texts.select(columns)
+    names = [_unpack(x, np.uint64) for x in asked["names"]]
+    ends = np.cumsum([len(x) for x in names])
+    counts = np.concatenate([_unpack(x, np.int64).reshape(4, -1) for x in asked["counts"]], axis=1)
+    known, place = np.unique(np.concatenate(names), return_inverse=True)
+    total = np.stack([np.bincount(place, x, len(known)).astype(np.int64) for x in counts])
+    answers = [_pack(total[:, place[end - len(x): end]].ravel()) for x, end in zip(names, ends)]
+    asked = asked.set_column(asked.schema.get_field_index("counts"), "counts", pa.array(answers, group.schema.field("counts").type))
+    return pa.concat_tables([texts, asked.filter(pc.is_valid(asked["chunk"]))]).select(columns)
 
 
 @dataclass
 class WordModels:
-    """Counts of both models: ``[background, target]`` for words, words before others, and bigrams."""
+    """The documents that both models are counted on, their words in background and target, and how many are distinct."""
 
-    words: np.ndarray
-    before: np.ndarray
-    pairs: np.ndarray
+    docs: DataFrame
+    words: int
+    target_words: int
+    vocabulary: int
 
-    def losses(self, model: int, ids: np.ndarray, before: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-        words = self.words[model]
-        single = (words[ids] + 1) / (words.sum() + VOCABULARY)
-        return -np.log((self.pairs[model][pairs] + SMOOTHING * single) / (self.before[model][before] + SMOOTHING))
+    def losses(self, model: int, words: np.ndarray, before: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        """Loss of each word under the background (0) or the target (1), by the counts of its n-grams there."""
+        scale = 1 if model else self.target_words / max(1, self.words)
+        single = (scale * words + 1) / (self.target_words + max(1, self.vocabulary))
+        return -np.log((scale * pairs + SMOOTHING * single) / (scale * before + SMOOTHING))
 
 
 def count_models(docs: DataFrame) -> WordModels:
-    """Counts all of ``docs(text, target)``; rows whose ``target`` is true make up the target model."""
+    """Models of all of ``docs(text, target)``; rows whose ``target`` is true make up the target model."""
     rows = docs.select(F.col("text").cast("string").alias("text"), F.coalesce("target", F.lit(False)).alias("target"))
-    schema = "model int, stretch int, counts binary"
-    # The result has a fixed size, whatever the corpus: two tables of VOCABULARY and BIGRAMS counts.
-    parts = rows.mapInArrow(_count, schema).repartition("model", "stretch").mapInArrow(_add, schema).collect()
-    total = np.zeros((2, 2 * VOCABULARY + 1 + BIGRAMS + _STRETCH), np.float32)
-    for row in parts:
-        total[row["model"], row["stretch"] * _STRETCH: (row["stretch"] + 1) * _STRETCH] = np.frombuffer(zlib.decompress(row["counts"]), np.int64)
-    total[0] *= total[1, :VOCABULARY].sum() / max(1, total[0, :VOCABULARY].sum())
-    return WordModels(total[:, :VOCABULARY], total[:, VOCABULARY: 2 * VOCABULARY + 1], total[:, 2 * VOCABULARY + 1: 2 * VOCABULARY + 1 + BIGRAMS])
+    words = rows.mapInArrow(_count_words, "word long, n long, n_target long").groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
+    total = words.agg(F.sum("n"), F.sum("n_target"), F.count("*")).first()
+    return WordModels(docs, *(x or 0 for x in total))
 
 
 def score_domain(docs: DataFrame, models: WordModels) -> DataFrame:
     """``doc_id, n_words, difference`` for each row of ``docs(doc_id, text)``.
 
-    A null text, or one without words, has a difference of 0.  Without any
-    target document all differences follow from the background alone.
+    A null text, or one without words, has a difference of 0, and so has every
+    text if there is no target document.  If ``docs`` is the very table that
+    the models are counted on, its texts are read once for both.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in text_pieces(batch):
-                *found, first = _ids(piece["text"])
-                gap = np.concatenate(([0.0], np.cumsum(shared.value.losses(1, *found).astype(float) - shared.value.losses(0, *found))))
-                n = np.diff(first)
-                mean = (gap[first[1:]] - gap[first[:-1]]) / np.maximum(1, n)
-                yield pa.RecordBatch.from_arrays([piece["doc_id"], pa.array(n, pa.int64()), pa.array(mean)], names=["doc_id", "n_words", "difference"])
-
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.selectExpr("doc_id", "cast(text as string) text").mapInArrow(scan, f"doc_id {kind}, n_words long, difference double")
+    text, target = "cast(text as string) text", "coalesce(target, false) target"
+    if docs is models.docs:
+        rows = docs.selectExpr("doc_id", text, "true counted", target, "true scored")
+    else:
+        counted = models.docs.selectExpr(f"cast(null as {kind}) doc_id", text, "true counted", target, "false scored")
+        rows = counted.union(docs.selectExpr("doc_id", text, "false counted", "false target", "true scored"))
+    buckets = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_TEXT_BYTES
+    words, target_words, vocabulary = models.words, models.target_words, models.vocabulary
+
+    def score(group: pa.Table) -> pa.Table:
+        answers = group.filter(pc.is_valid(group["counts"])).sort_by("bucket")
+        chunk = pa.ipc.open_stream(group.filter(pc.is_valid(group["texts"]))["texts"][0].as_buffer()).read_next_batch()
+        ngrams, first = _ngrams(chunk["text"])
+        n, gap = np.diff(first), np.zeros(1)
+        if len(ngrams):
+            total = np.concatenate([_unpack(x, np.int64).reshape(4, -1) for x in answers["counts"]], axis=1)
+            place = np.unique(ngrams, return_inverse=True)[1]
+            models = WordModels(None, words, target_words, vocabulary)
+            single, before, pairs = np.split(place, 3)
+            background, target = (models.losses(i, own[single], as_before[before], own[pairs]) for i, (own, as_before) in enumerate((total[:2], total[2:])))
+            gap = np.concatenate((gap, np.cumsum(target - background)))
+        mean = (gap[first[1:]] - gap[first[:-1]]) / np.maximum(1, n)
+        found = pa.table({"doc_id": chunk["doc_id"], "n_words": pa.array(n, pa.int64()), "difference": pa.array(mean)})
+        return found.filter(chunk["scored"])
+
+    answered = rows.mapInArrow(_ask(buckets), _ASKED).groupBy("bucket").applyInArrow(_answer, _ANSWERED)
+    return answered.groupBy("chunk").applyInArrow(score, f"doc_id {kind}, n_words long, difference double")

@@ -52,8 +52,8 @@ def document_domain(spark: SparkSession, folder: str) -> DataFrame:
     """How much more every document reads like those labelled as good and harmless than like the corpus."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     good = read_table(spark, folder, "labels").where("quality = 1 and toxic = 0").select("doc_id")
-    models = domain_score.count_models(bloom.mark_ids(docs, good, "target"))
-    return domain_score.score_domain(docs, models)
+    marked = bloom.mark_ids(docs, good, "target")
+    return domain_score.score_domain(marked, domain_score.count_models(marked))
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:

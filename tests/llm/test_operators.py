@@ -6,9 +6,11 @@ All texts, pages and labels are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -238,6 +240,37 @@ def test_domain_score_prefers_the_target(spark):
     assert max(found[i] for i in range(1, 200, 2)) < min(found[i] for i in range(0, 200, 2))
 
 
+def test_domain_score_counts_every_word_and_bigram_by_itself(spark, monkeypatch):
+    rng = random.Random(6)
+    texts = [" ".join(rng.choices(WORDS[: 40 + i], k=rng.randint(1, 50))) for i in range(120)] + [None, " ", "W1 w1"]
+    rows = [(i, text, i % 3 == 0) for i, text in enumerate(texts)]
+    counts = [Counter(), Counter()]
+    grams = lambda words: [gram for a, b in zip([None, *words], words) for gram in (b, ("before", a), (a, b))]
+    for _, text, target in rows:
+        for model in range(1 + target):
+            counts[model].update(grams(_lower(text).split()))
+    size = [sum(n for gram, n in c.items() if isinstance(gram, str)) for c in counts]
+    vocabulary = sum(isinstance(gram, str) for gram in counts[0])
+
+    def loss(model, a, b):
+        scale = 1 if model else size[1] / size[0]
+        seen = lambda gram: scale * counts[model][gram]
+        return -math.log((seen((a, b)) + 5 * (seen(b) + 1) / (size[1] + vocabulary)) / (seen(("before", a)) + 5))
+
+    def difference(text):
+        words = _lower(text).split()
+        return sum(loss(1, a, b) - loss(0, a, b) for a, b in zip([None, *words], words)) / max(1, len(words))
+
+    monkeypatch.setattr(domain_score, "BUCKET_TEXT_BYTES", 2000)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, target boolean").repartition(3)
+    others = spark.createDataFrame([("a", "w1 w2 unseen w3"), ("b", None), (None, texts[5])], "doc_id string, text string")
+    models = domain_score.count_models(docs)
+    found = {r.doc_id: r.difference for r in domain_score.score_domain(docs, models).collect()}
+    assert found == pytest.approx({i: difference(text) for i, text, _ in rows})
+    found = {r.doc_id: r.difference for r in domain_score.score_domain(others, models).collect()}
+    assert found == pytest.approx({r.doc_id: difference(r.text) for r in others.collect()})
+
+
 def test_quality_model_on_held_out_documents(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.01/{name}.parquet") for name in ("documents", "labels"))
     model = quality_model.train(docs, labels)
