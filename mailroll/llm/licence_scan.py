@@ -1,9 +1,10 @@
 """Finds licence notices in texts by the Dice coefficient over word bigrams.
 
-Lines and paragraphs are normalised to lower-case words without punctuation
-and compared with licence templates.  A coefficient of ``t`` needs sizes that
-differ by a factor of at most ``(2 - t) / t``, which rules out most templates
-before any bigram is compared.
+Lines, paragraphs and, wherever template bigrams cluster, runs of as many words
+as a template has are normalised to lower-case words without punctuation and
+compared with licence templates.  A coefficient of ``t`` needs sizes that
+differ by a factor of at most ``(2 - t) / t``, and as many common bigrams as
+the larger size divided by it, which rules out most comparisons.
 """
 
 from __future__ import annotations
@@ -50,52 +51,90 @@ TEMPLATES = [
 _PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
-def _bigrams(texts: pa.Array) -> list[np.ndarray]:
-    tokens, first = shingles(split_words(*text_bytes(texts), _PUNCTUATION), 2)
-    return [np.unique(tokens[a:b]) for a, b in zip(first[:-1], first[1:])]
+def _split(texts: list[str]) -> Words:
+    return split_words(*text_bytes(pa.array(texts)), _PUNCTUATION)
 
 
 def _units(data: np.ndarray, offsets: np.ndarray, words: Words) -> Iterator[np.ndarray]:
-    """Where lines begin, then where paragraphs do, as word numbers; texts end both."""
+    """Where lines begin, then where paragraphs do, as word numbers; texts end both, and a line without words ends a paragraph."""
     breaks = np.flatnonzero(data == 0x0A) + 1
-    lines = np.unique(np.concatenate((breaks, offsets)))
-    blank = breaks[1:][np.diff(breaks) == 1]
-    for cuts in (lines, np.unique(np.concatenate((blank, offsets)))):
-        yield np.unique(np.searchsorted(words.starts, cuts))
+    lines = np.searchsorted(words.starts, np.unique(np.concatenate((breaks, offsets))))
+    yield np.unique(lines)
+    yield np.unique(np.concatenate((lines[1:][np.diff(lines) == 0], words.first)))
+
+
+class _Templates:
+    """Licence templates as sets of bigrams, and what of a text is a notice by them."""
+
+    def __init__(self, templates: list[tuple[str, str]], min_dice: float):
+        words = _split([text for _, text in templates])
+        pairs, first = shingles(words, 2)
+        self.names, self.lengths = [name for name, _ in templates], np.diff(words.first)
+        self.known = [np.unique(pairs[a:b]) for a, b in zip(first[:-1], first[1:])]
+        self.sizes, self.every = np.array([len(x) for x in self.known]), np.unique(pairs)
+        self.member = np.stack([np.isin(self.every, x) for x in self.known], axis=1)
+        self.min_dice, self.factor = min_dice, (2 - min_dice) / min_dice
+
+    def notices(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, str, float, str]]:
+        """Text number, licence, coefficient and notice, in order."""
+        words = split_words(data, offsets, _PUNCTUATION)
+        if not len(words.hashes):
+            return
+        pairs, _ = shingles(Words(words.hashes, words.starts, words.ends, np.array([0, len(words.hashes)])), 2)
+        hits = np.flatnonzero(np.isin(pairs, self.every))
+        found = []
+
+        def compare(low: int, high: int, among: np.ndarray) -> None:
+            own = np.unique(pairs[low: high - 1])
+            fits = among[(self.sizes[among] <= self.factor * len(own)) & (len(own) <= self.factor * self.sizes[among])]
+            if not len(fits):
+                return
+            at = np.minimum(np.searchsorted(self.every, own), len(self.every) - 1)
+            common = self.member[at[self.every[at] == own]][:, fits].sum(axis=0)
+            dice = 2 * common / (len(own) + self.sizes[fits])
+            near = np.flatnonzero(dice >= self.min_dice)
+            rank = len(own) + self.sizes[fits] - 3 * common
+            found.extend((int(rank[k]), -float(dice[k]), int(fits[k]), low, high) for k in near)
+
+        for begins in _units(data, offsets, words):
+            units, counts = np.unique(np.searchsorted(begins, hits, side="right") - 1, return_counts=True)
+            ends = np.append(begins, len(words.hashes))[units + 1]
+            for low, high, count in zip(begins[units], ends, counts):
+                if high - low > 1 and count * self.factor >= self.sizes.min():
+                    compare(int(low), int(high), np.flatnonzero(self.sizes <= self.factor * count))
+        # A run that begins between two hits has no more in common than the one from the next hit on.
+        holds = self.member[np.searchsorted(self.every, pairs[hits])]
+        for i in np.flatnonzero(holds.sum(axis=0) * self.factor >= self.sizes):
+            own = hits[holds[:, i]]
+            ends = np.minimum(own + self.lengths[i], words.first[np.searchsorted(words.first, own, side="right")])
+            common = np.searchsorted(own, ends - 1) - np.arange(len(own))
+            for k in np.flatnonzero((common * self.factor >= self.sizes[i]) & (ends - own > 1)):
+                compare(int(own[k]), int(ends[k]), np.array([i]))
+
+        # Of notices that overlap, the one with most in common stays; what only one side has counts against it.
+        taken, kept = np.zeros(len(words.hashes), bool), []
+        for _, dice, i, low, high in sorted(found):
+            if not taken[low:high].any():
+                taken[low:high] = True
+                kept.append((low, high, i, -dice))
+        for low, high, i, dice in sorted(kept):
+            notice = data[words.starts[low]: words.ends[high - 1]].tobytes().decode("utf-8", "replace")
+            yield int(np.searchsorted(words.first, low, side="right")) - 1, self.names[i], dice, notice
 
 
 def find_licences(docs: DataFrame, *, templates: list[tuple[str, str]] = TEMPLATES, min_dice: float = MIN_DICE) -> DataFrame:
-    """``doc_id, licence, dice, notice`` for each line or paragraph of ``docs(doc_id, text)`` that is a licence notice.
+    """``doc_id, licence, dice, notice`` for each licence notice in ``docs(doc_id, text)``, wherever it begins and ends.
 
-    The template with the largest coefficient names the licence, the first of
-    equal ones.  A notice that is a line and a paragraph is found once.  Null
-    and empty texts have no notices; other columns are ignored.
+    The template with most bigrams in common names a notice, less those that
+    only one of both has.  Notices do not overlap.  Null and empty texts have
+    none; other columns are ignored.
     """
-    names, known = [name for name, _ in templates], _bigrams(pa.array([text for _, text in templates]))
-    every = np.unique(np.concatenate(known))
-    sizes = np.array([len(x) for x in known])
-    factor = (2 - min_dice) / min_dice
+    known = _Templates(templates, min_dice)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in text_pieces(batch):
-                found = []
-                data, offsets = text_bytes(piece["text"])
-                words = split_words(data, offsets, _PUNCTUATION)
-                pairs, _ = shingles(Words(words.hashes, words.starts, words.ends, np.array([0, len(words.hashes)])), 2)
-                hits = np.flatnonzero(np.isin(pairs, every)) if len(words.hashes) else np.zeros(0, int)
-                seen = set()
-                for begins in _units(data, offsets, words):
-                    for unit in np.unique(np.searchsorted(begins, hits, side="right") - 1):
-                        low, high = begins[unit], begins[unit + 1] if unit + 1 < len(begins) else len(words.hashes)
-                        own = np.unique(pairs[low: max(high - 1, low)]) if high - low > 1 else np.zeros(0, np.uint64)
-                        fits = np.flatnonzero((sizes <= factor * len(own)) & (len(own) <= factor * sizes))
-                        dice = [2 * len(np.intersect1d(own, known[i], assume_unique=True)) / (len(own) + sizes[i]) for i in fits]
-                        if (low, high) not in seen and dice and max(dice) >= min_dice:
-                            seen.add((low, high))
-                            row = int(np.searchsorted(words.first, low, side="right")) - 1
-                            notice = data[words.starts[low]: words.ends[high - 1]].tobytes().decode("utf-8", "replace")
-                            found.append((piece["doc_id"][row].as_py(), names[fits[int(np.argmax(dice))]], float(max(dice)), notice))
+                found = [(piece["doc_id"][row].as_py(), *rest) for row, *rest in known.notices(*text_bytes(piece["text"]))]
                 columns = list(zip(*found)) or [[], [], [], []]
                 kinds = (piece.schema.field("doc_id").type, pa.string(), pa.float64(), pa.string())
                 yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(columns, kinds)], names=["doc_id", "licence", "dice", "notice"])

@@ -230,6 +230,21 @@ def test_licence_notices(spark):
     assert found == {1: "MIT", 2: "CC-BY-NC-4.0"}
 
 
+def _licences(spark, texts: list[str]) -> list[list[str]]:
+    rows = licence_scan.find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    return [[r.licence for r in rows if r.doc_id == i] for i in range(len(texts))]
+
+
+def test_licence_notices_inside_lines_and_over_several_lines(spark):
+    wrapped = ["Redistribution and use in source and binary forms, with or without", "modification, are permitted provided that the following", "conditions are met:"]
+    texts = ["Copyright 2024 Example Ltd. Licensed under the MIT License. All of it, and more words."]
+    texts += [end.join(["Some words before it.", blank, *wrapped, blank, "Some words after it."]) for end, blank in (("\r\n", ""), ("\n", "  "), ("\n# ", ""))]
+    assert _licences(spark, texts) == [["MIT"], ["BSD-3-Clause"], ["BSD-3-Clause"], ["BSD-3-Clause"]]
+    data = "a b\r\n\r\nc d\ne\n * \nf".encode()
+    words = licence_scan.split_words(np.frombuffer(data, np.uint8), np.array([0, len(data)]), licence_scan._PUNCTUATION)
+    assert [x.tolist() for x in licence_scan._units(np.frombuffer(data, np.uint8), np.array([0, len(data)]), words)][1] == [0, 2, 5, 6]
+
+
 def test_domain_score_prefers_the_target(spark):
     rng = random.Random(5)
     text = lambda words: " ".join(rng.choices(words, k=60))
