@@ -5,6 +5,10 @@ as a template has are normalised to lower-case words without punctuation and
 compared with licence templates.  A coefficient of ``t`` needs sizes that
 differ by a factor of at most ``(2 - t) / t``, and as many common bigrams as
 the larger size divided by it, which rules out most comparisons.
+
+Near-equal notices of different licences differ in a few words, such as
+"Lesser" or the version.  A template only names a notice that has the same
+ones of these words.
 """
 
 from __future__ import annotations
@@ -20,34 +24,79 @@ from mailroll.llm.words import Words, shingles, split_words, text_bytes, text_pi
 #: Least Dice coefficient of a notice.
 MIN_DICE = 0.8
 
-#: Common notices by licence (SPDX identifiers).
+#: Licences by what notices call them (SPDX identifiers, or the family where the notice leaves the rest open).
+_NAMES = [
+    ("MIT", "MIT License"),
+    ("Apache-2.0", "Apache License, Version 2.0"),
+    ("Apache-2.0", "Apache License 2.0"),
+    ("BSD", "BSD License"),
+    ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("BSD-3-Clause", "BSD 3-Clause License"),
+    ("ISC", "ISC License"),
+    ("Unlicense", "Unlicense"),
+    ("Zlib", "zlib License"),
+    ("BSL-1.0", "Boost Software License, Version 1.0"),
+    ("MPL-1.1", "Mozilla Public License, version 1.1"),
+    ("MPL-2.0", "Mozilla Public License, version 2.0"),
+    ("MPL-2.0", "Mozilla Public License 2.0"),
+    ("EPL-1.0", "Eclipse Public License 1.0"),
+    ("EPL-2.0", "Eclipse Public License 2.0"),
+    *((f"{short}-{full}", f"GNU {kind}General Public License{form}{version}")
+      for short, kind, full, version in [
+          ("GPL", "", "2.0", "2"), ("GPL", "", "3.0", "3"), ("LGPL", "Library ", "2.0", "2"), ("LGPL", "Lesser ", "2.1", "2.1"),
+          ("LGPL", "Lesser ", "3.0", "3"), ("AGPL", "Affero ", "3.0", "3"),
+      ] for form in (", version ", " v")),
+]
+
+_GNU = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License "
+        "as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+_BSD = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+_BSD_CLAUSES = (
+    _BSD + " Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in "
+    "the documentation and/or other materials provided with the distribution. "
+)
+_ISC = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+
+#: Common notices by licence.
 TEMPLATES = [
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("MIT", "This project is licensed under the terms of the MIT license."),
+    *((licence, f"{start} the {name}.") for licence, name in _NAMES for start in (
+        "Released under", "Licensed under", "Distributed under", "This work is licensed under", "This project is licensed under the terms of")),
+    *((f"CC-{kind}-{version}", text.format(version)) for kind, words in [
+        ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC", "Attribution-NonCommercial"),
+        ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    ] for version in ("1.0", "2.0", "2.5", "3.0", "4.0") for text in (
+        f"Licensed under CC {kind} {{}}.", f"This work is licensed under a Creative Commons {words} {{}} International License.")),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
      "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights "
      "to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to "
      "whom the Software is furnished to do so, subject to the following conditions:"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
      "compliance with the License. You may obtain a copy of the License at"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-     "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-     "that the following conditions are met:"),
+    *((f"{short}-{full}-or-later", _GNU.format(kind, version)) for short, kind, full, version in [
+        ("GPL", "", "2.0", "2"), ("GPL", "", "3.0", "3"), ("LGPL", "Lesser ", "2.1", "2.1"), ("LGPL", "Lesser ", "3.0", "3"), ("AGPL", "Affero ", "3.0", "3")]),
+    ("BSD", _BSD),
+    ("BSD-2-Clause", _BSD_CLAUSES + "This software is provided by the copyright holders and contributors \"as is\" and any express or "
+     "implied warranties, including, but not limited to, the implied"),
+    ("BSD-3-Clause", _BSD_CLAUSES + "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+     "promote products derived from this software without specific prior written permission."),
+    ("0BSD", _ISC + "."),
+    ("ISC", _ISC + ", provided that the above copyright notice and this permission notice appear in all copies."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable "
+     "for any damages arising from the use of this software."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
 ]
 
+#: Words that tell near-equal notices apart, and versions, which only count if the template has one.
+_TELLING = (
+    "mit apache bsd isc unlicense zlib boost mozilla eclipse gnu library lesser affero neither warranties "
+    "cc cc0 nc nd sa noncommercial noderivatives noderivs sharealike"
+)
+_VERSIONS = "0 1 2 3 4 5 v1 v2 v3 v4"
+
 _PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
@@ -73,8 +122,16 @@ class _Templates:
         self.known = [np.unique(pairs[a:b]) for a, b in zip(first[:-1], first[1:])]
         self.sizes, self.every = np.array([len(x) for x in self.known]), np.unique(pairs)
         self.member = np.stack([np.isin(self.every, x) for x in self.known], axis=1)
+        self.telling, self.versions = (set(_split([x]).hashes.tolist()) for x in (_TELLING, _VERSIONS))
+        self.own = [set(words.hashes[a:b].tolist()) for a, b in zip(words.first[:-1], words.first[1:])]
         self.min_dice, self.factor = min_dice, (2 - min_dice) / min_dice
 
+    def _names(self, i: int, words: set[int]) -> bool:
+        """Whether the words have what tells template ``i`` from others."""
+        own = self.own[i]
+        versions = own & self.versions
+        return words & self.telling == own & self.telling and (not versions or words & self.versions == versions)
+
     def notices(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, str, float, str]]:
         """Text number, licence, coefficient and notice, in order."""
         words = split_words(data, offsets, _PUNCTUATION)
@@ -93,8 +150,9 @@ class _Templates:
             common = self.member[at[self.every[at] == own]][:, fits].sum(axis=0)
             dice = 2 * common / (len(own) + self.sizes[fits])
             near = np.flatnonzero(dice >= self.min_dice)
+            inside = set(words.hashes[low:high].tolist()) if len(near) else set()
             rank = len(own) + self.sizes[fits] - 3 * common
-            found.extend((int(rank[k]), -float(dice[k]), int(fits[k]), low, high) for k in near)
+            found.extend((int(rank[k]), -float(dice[k]), int(fits[k]), low, high) for k in near if self._names(fits[k], inside))
 
         for begins in _units(data, offsets, words):
             units, counts = np.unique(np.searchsorted(begins, hits, side="right") - 1, return_counts=True)
@@ -125,8 +183,9 @@ class _Templates:
 def find_licences(docs: DataFrame, *, templates: list[tuple[str, str]] = TEMPLATES, min_dice: float = MIN_DICE) -> DataFrame:
     """``doc_id, licence, dice, notice`` for each licence notice in ``docs(doc_id, text)``, wherever it begins and ends.
 
-    The template with most bigrams in common names a notice, less those that
-    only one of both has.  Notices do not overlap.  Null and empty texts have
+    Of the templates that agree with a notice in the words that tell licences
+    apart, the one with most bigrams in common names it, less those that only
+    one of both has.  Notices do not overlap.  Null and empty texts have
     none; other columns are ignored.
     """
     known = _Templates(templates, min_dice)

@@ -239,12 +239,28 @@ def test_licence_notices_inside_lines_and_over_several_lines(spark):
     wrapped = ["Redistribution and use in source and binary forms, with or without", "modification, are permitted provided that the following", "conditions are met:"]
     texts = ["Copyright 2024 Example Ltd. Licensed under the MIT License. All of it, and more words."]
     texts += [end.join(["Some words before it.", blank, *wrapped, blank, "Some words after it."]) for end, blank in (("\r\n", ""), ("\n", "  "), ("\n# ", ""))]
-    assert _licences(spark, texts) == [["MIT"], ["BSD-3-Clause"], ["BSD-3-Clause"], ["BSD-3-Clause"]]
+    assert _licences(spark, texts) == [["MIT"], ["BSD"], ["BSD"], ["BSD"]]
     data = "a b\r\n\r\nc d\ne\n * \nf".encode()
     words = licence_scan.split_words(np.frombuffer(data, np.uint8), np.array([0, len(data)]), licence_scan._PUNCTUATION)
     assert [x.tolist() for x in licence_scan._units(np.frombuffer(data, np.uint8), np.array([0, len(data)]), words)][1] == [0, 2, 5, 6]
 
 
+def test_licences_are_named_by_the_words_that_tell_them_apart(spark):
+    gnu = licence_scan._GNU
+    expected = {
+        gnu.format("Affero ", 3): "AGPL-3.0-or-later", gnu.format("", 3): "GPL-3.0-or-later", gnu.format("", 2): "GPL-2.0-or-later",
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.": "LGPL-2.1",
+        "This work is licensed under the GNU Affero General Public License, version 3.": "AGPL-3.0",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "Released under the BSD License.": "BSD", "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0", "Licensed under CC BY 3.0.": "CC-BY-3.0",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        dict(licence_scan.TEMPLATES)["ISC"]: "ISC", dict(licence_scan.TEMPLATES)["BSD-2-Clause"]: "BSD-2-Clause",
+        dict(licence_scan.TEMPLATES)["BSD-3-Clause"] + " This software is provided by the copyright holders": "BSD-3-Clause",
+    }
+    assert _licences(spark, list(expected)) == [[licence] for licence in expected.values()]
+    assert _licences(spark, ["Licensed under the Example License.", "Licensed under CC BY 9.0."]) == [[], []]
+
+
 def test_domain_score_prefers_the_target(spark):
     rng = random.Random(5)
     text = lambda words: " ".join(rng.choices(words, k=60))
