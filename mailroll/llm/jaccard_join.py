@@ -90,18 +90,14 @@ def _census(size: int, buckets: int):
         # What several texts of this task hold is settled here and passed on once, without an owner.
         ids, counts = np.unique(owners[repeated], return_counts=True)
         yield rows(ids % buckets, None, None, ids, None, None, None, counts)
-        owners = np.where(repeated, -1, owners)[~again]
-        tokens = tokens[~again]
-        cuts = np.concatenate(([0], np.searchsorted(tokens, edges), [len(tokens)]))
-        full = np.flatnonzero(np.diff(cuts))
-        low = (tokens & np.uint64(0xFFFFFFFF)).astype(np.uint32)
-        yield rows(
-            full,
-            [low[cuts[i]: cuts[i + 1]].tobytes() for i in full],
+        for settled in (False, True):
+            chosen = repeated & ~again if settled else ~repeated
+            own, low = owners[chosen], (tokens[chosen] & np.uint64(0xFFFFFFFF)).astype(np.uint32)
+            cuts = np.concatenate(([0], np.searchsorted(tokens[chosen], edges), [len(low)]))
+            full = np.flatnonzero(np.diff(cuts))
             # Byte planes: the high bytes of ids are mostly alike and compress away.
-            [owners[cuts[i]: cuts[i + 1]].view(np.uint8).reshape(-1, 8).T.tobytes() for i in full],
-            None, None, None, None, None,
-        )
+            planes = None if settled else [own[cuts[i]: cuts[i + 1]].view(np.uint8).reshape(-1, 8).T.tobytes() for i in full]
+            yield rows(full, [low[cuts[i]: cuts[i + 1]].tobytes() for i in full], planes, None, None, None, None, None)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, owned, count = [], [], 0
@@ -142,14 +138,16 @@ def _count_shared(parts: int):
             return texts.append_column("counts", pa.nulls(len(texts), pa.binary())).select(_COUNTS)
         tokens = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in blobs["tokens"]])
         owners = np.concatenate([
-            np.ascontiguousarray(np.frombuffer(x.as_buffer(), np.uint8).reshape(8, -1).T).view(np.int64).ravel() for x in blobs["owners"]
+            np.ascontiguousarray(np.frombuffer(x.as_buffer(), np.uint8).reshape(8, -1).T).view(np.int64).ravel() if x.is_valid
+            else np.zeros(len(own.as_buffer()) // 4, np.int64) for x, own in zip(blobs["owners"], blobs["tokens"])
         ])
+        settled = np.repeat(pc.is_null(blobs["owners"]).to_numpy(), [len(x.as_buffer()) // 4 for x in blobs["tokens"]])
         order = np.argsort(tokens)
-        tokens, owners = tokens[order], owners[order]
+        tokens, owners, settled = tokens[order], owners[order], settled[order]
         starts = np.flatnonzero(np.concatenate(([True], tokens[1:] != tokens[:-1])))
         sizes = np.diff(np.concatenate((starts, [len(tokens)])))
-        common = (sizes > 1) | np.logical_or.reduceat(owners < 0, starts)
-        ids, counts = np.unique(owners[np.repeat(common, sizes) & (owners >= 0)], return_counts=True)
+        common = (sizes > 1) | np.logical_or.reduceat(settled, starts)
+        ids, counts = np.unique(owners[np.repeat(common, sizes) & ~settled], return_counts=True)
         packed = [(i, ids[ids % parts == i].tobytes(), counts[ids % parts == i].astype(np.int64).tobytes()) for i in np.unique(ids % parts)]
         found = pa.table({"part": pa.array([x[0] for x in packed], pa.int32()), "owners": pa.array([x[1] for x in packed], pa.binary()), "counts": pa.array([x[2] for x in packed], pa.binary())})
         return pa.concat_tables([texts, found], promote_options="default").select(_COUNTS)

@@ -100,6 +100,13 @@ def test_texts_that_share_a_passage_link_only_when_similar(spark):
     assert 1 < len(set(component.values())) < len(component)
 
 
+def test_similar_texts_with_negative_ids(spark, docs):
+    key = lambda rows: {r.doc_id: (r.n_shingles, r.component_id) for r in rows.collect()}
+    moved = docs.select((F.col("doc_id") - 1000).alias("doc_id"), "text").repartition(7, "doc_id")
+    expected = {i - 1000: (n, component - 1000) for i, (n, component) in key(jaccard_join.near_duplicate_classes(docs)).items()}
+    assert key(jaccard_join.near_duplicate_classes(moved)) == expected
+
+
 def test_similar_texts_of_an_empty_table(docs):
     assert jaccard_join.near_duplicate_classes(docs.limit(0)).count() == 0
 
