@@ -18,7 +18,9 @@ from mailroll.llm.shared_files import new_folder
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that the classifier rejects."""
     model = quality_model.train(docs, read_table(spark, folder, "labels"))
-    return quality_model.score(docs, model).where(F.col("score") >= MIN_QUALITY).select(*docs.columns)
+    # The rows travel whole beside the score, as they may have a column of that name.
+    rows = docs.select("text", F.struct("*").alias("row"))
+    return quality_model.score(rows, model, keep=["row"]).where(F.col("score") >= MIN_QUALITY).select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from mailroll.llm import (
     bloom, byte_bpe, components, decontamination, domain_score, exact_copies, jaccard_join, licence_scan, quality_model, token_files, url_filter, web_archive,
 )
@@ -237,6 +238,14 @@ def test_licence_notices(spark):
     assert found == {1: "MIT", 2: "CC-BY-NC-4.0"}
 
 
+def test_quality_stage_keeps_a_score_column_of_the_documents(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").withColumn("score", F.concat(F.lit("own "), "doc_id"))
+    kept = corpus_pipeline.keep_quality(spark, docs, f"{data_root}/sf0.01")
+    assert kept.columns == docs.columns
+    rows = kept.select("doc_id", "score").collect()
+    assert rows and all(r.score == f"own {r.doc_id}" for r in rows)
+
+
 def _licences(spark, texts: list[str]) -> list[list[str]]:
     rows = licence_scan.find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     return [[r.licence for r in rows if r.doc_id == i] for i in range(len(texts))]
