@@ -45,7 +45,7 @@ MIN_PERCENT = 75
 #: Bytes of text whose tokens one bucket of the rarity count holds.
 BUCKET_TEXT_BYTES = 8 << 20
 #: Documents whose shared tokens one task adds up.
-COUNTED_DOCS = 500_000
+COUNTED_DOCS = 10_000
 #: Tokens a task gathers before it passes them on, and tokens in a comparison block.
 GATHERED_TOKENS = 1_500_000
 BLOCK_TOKENS = 500_000
@@ -126,12 +126,17 @@ def _census(size: int, buckets: int):
     return scan
 
 
+def _part(ids: np.ndarray, parts: int) -> np.ndarray:
+    """The part of each text, spread evenly whatever steps the ids are in."""
+    return (mix(ids.astype(np.int64).view(np.uint64)) % np.uint64(parts)).astype(np.int32)
+
+
 def _count_shared(parts: int):
     """Of one bucket: the rows on texts as they are, and how many tokens each text shares, packed by part of the texts."""
 
     def count(group: pa.Table) -> pa.Table:
         known = group.filter(pc.is_null(group["tokens"]))
-        part = pa.array(known["doc_id"].fill_null(0).to_numpy() % parts, pa.int32())
+        part = pa.array(_part(known["doc_id"].fill_null(0).to_numpy(), parts))
         texts = known.drop_columns(["bucket", "tokens"]).append_column("part", part)
         blobs = group.filter(pc.is_valid(group["tokens"]))
         if not blobs.num_rows:
@@ -148,7 +153,11 @@ def _count_shared(parts: int):
         sizes = np.diff(np.concatenate((starts, [len(tokens)])))
         common = (sizes > 1) | np.logical_or.reduceat(settled, starts)
         ids, counts = np.unique(owners[np.repeat(common, sizes) & ~settled], return_counts=True)
-        packed = [(i, ids[ids % parts == i].tobytes(), counts[ids % parts == i].astype(np.int64).tobytes()) for i in np.unique(ids % parts)]
+        part = _part(ids, parts)
+        order = np.argsort(part, kind="stable")
+        ids, counts = ids[order], counts[order].astype(np.int64)
+        full, first = np.unique(part[order], return_index=True)
+        packed = [(i, ids[a:b].tobytes(), counts[a:b].tobytes()) for i, a, b in zip(full, first, [*first[1:], len(ids)])]
         found = pa.table({"part": pa.array([x[0] for x in packed], pa.int32()), "owners": pa.array([x[1] for x in packed], pa.binary()), "counts": pa.array([x[2] for x in packed], pa.binary())})
         return pa.concat_tables([texts, found], promote_options="default").select(_COUNTS)
 

@@ -108,6 +108,18 @@ def test_similar_texts_with_negative_ids(spark, docs):
     assert key(jaccard_join.near_duplicate_classes(moved)) == expected
 
 
+def test_shared_tokens_are_added_up_in_small_even_parts(docs, monkeypatch):
+    assert jaccard_join.COUNTED_DOCS <= 10_000
+    kinds = {"tokens": "binary", "owners": "binary", "bucket": "int32"}
+    names = ["bucket", "tokens", "owners", "doc_id", "n_shingles", "set_a", "set_b", "shared"]
+    schema = jaccard_join.pa.schema([(name, kinds.get(name, "int64")) for name in names])
+    group = jaccard_join.pa.Table.from_pylist([{"bucket": 0, "doc_id": 64 * i, "n_shingles": 1} for i in range(800)], schema)
+    assert min(np.bincount(jaccard_join._count_shared(8)(group)["part"].to_numpy(), minlength=8)) > 50
+    whole = sorted(jaccard_join.near_duplicate_classes(docs).collect())
+    monkeypatch.setattr(jaccard_join, "COUNTED_DOCS", 9)
+    assert sorted(jaccard_join.near_duplicate_classes(docs).collect()) == whole
+
+
 def test_similar_texts_of_an_empty_table(docs):
     assert jaccard_join.near_duplicate_classes(docs.limit(0)).count() == 0
 
