@@ -7,8 +7,9 @@ over interleaved lanes, each with a coder state of its own, so that numpy
 codes a step of all lanes at once.  The table of checkpoints says where each
 block lies, which ids it has and its CRC-32, so blocks are decoded in parallel.
 
-Block: number of documents (u4), their ids (i8 each) and token counts (u4
-each), lanes (u4), final states (u8 each), then the code words (u4 each).
+Block: number of documents (u4), their ids (i8 each), token counts (u4 each)
+and whether the id is missing (u1 each), lanes (u4), final states (u8 each),
+then the code words (u4 each).
 """
 
 from __future__ import annotations
@@ -151,7 +152,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, *, end_id: int, fold
 
     Each document ends with ``end_id``; a null or empty text has only that.
     ``doc_id`` must be a whole number; rows with equal ids keep together, in
-    the order of their token ids, and rows without an id are not written.
+    the order of their token ids, and rows without an id come first.
     Files of tasks that were lost and run again have no checkpoints.
     """
     spark = docs.sparkSession
@@ -179,7 +180,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, *, end_id: int, fold
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["id", "n"])
 
     # Stored once: the ids are counted before they are coded, and texts should not be encoded twice.
-    encoded = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
+    encoded = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     encoded.mapInArrow(encode, "doc_id long, ids binary").write.option("compression", "zstd").parquet(f"{folder}/ids")
     id_rows = spark.read.schema("doc_id long, ids binary").parquet(f"{folder}/ids")
     counts = np.zeros(size, np.int64)
@@ -193,9 +194,9 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, *, end_id: int, fold
 
         part, name = TaskContext.get().partitionId(), f"{folder}/blocks/{uuid.uuid4().hex}.rans"
         found, offset, out = [], 0, None
-        for doc_ids, sizes, ids in _blocks(batches, kind):
+        for doc_ids, missing, sizes, ids in _blocks(batches, kind):
             out = out or create(name)
-            head = np.uint32(len(doc_ids)).tobytes() + doc_ids.astype("<i8").tobytes() + sizes.astype("<u4").tobytes()
+            head = np.uint32(len(doc_ids)).tobytes() + doc_ids.astype("<i8").tobytes() + sizes.astype("<u4").tobytes() + missing.astype("u1").tobytes()
             data = head + encode_ids(ids, tables.value)
             out.write(data)
             found.append((part, len(found), name, offset, len(data), zlib.crc32(data), len(doc_ids), len(ids)))
@@ -222,9 +223,13 @@ def _runs(column: pa.Array, kind: np.dtype, limit: int = 1 << 20) -> Iterator[np
     yield np.frombuffer(b"".join(held), kind)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], kind: np.dtype) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _blocks(batches: Iterator[pa.RecordBatch], kind: np.dtype) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Ids of whole documents (0 if missing), whether they are missing, numbers of tokens, and all token ids."""
     doc_ids, held, size = [], [], 0
-    block = lambda: (np.array(doc_ids, np.int64), np.array([len(x) // kind.itemsize for x in held]), np.frombuffer(b"".join(held), kind))
+    block = lambda: (
+        np.array([x or 0 for x in doc_ids], np.int64), np.array([x is None for x in doc_ids]),
+        np.array([len(x) // kind.itemsize for x in held]), np.frombuffer(b"".join(held), kind),
+    )
     for batch in batches:
         for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["ids"]):
             doc_ids.append(doc_id)
@@ -256,11 +261,12 @@ def read_token_files(files: TokenFiles) -> DataFrame:
                     raise ValueError(f"damaged block at {row['offset']} of {row['file']}")
                 n = row["n_docs"]
                 doc_ids, sizes = np.frombuffer(data, "<i8", n, 4), np.frombuffer(data, "<u4", n, 4 + 8 * n).astype(np.int64)
-                ids = decode_ids(data[4 + 12 * n:], row["n_ids"], table.value).astype("<u4")
+                missing = np.frombuffer(data, "u1", n, 4 + 12 * n).astype(bool)
+                ids = decode_ids(data[4 + 13 * n:], row["n_ids"], table.value).astype("<u4")
                 ends = np.cumsum(sizes)
                 texts = [ids[a:b].tobytes() for a, b in zip(ends - sizes, ends)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(doc_ids), pa.array(row["start"] + ends - sizes), pa.array(texts, pa.binary())], names=["doc_id", "start", "ids"]
+                    [pa.array(doc_ids, mask=missing), pa.array(row["start"] + ends - sizes), pa.array(texts, pa.binary())], names=["doc_id", "start", "ids"]
                 )
 
     # Starts: of the parts among each other (one row per task that wrote), then of the blocks in each part.

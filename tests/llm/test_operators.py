@@ -195,6 +195,13 @@ def test_token_files_round_trip(docs):
         start += len(ids)
 
 
+def test_token_files_hold_documents_without_an_id(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = spark.createDataFrame([(0, "a b"), (None, "c d e"), (-5, "f"), (None, None)], "doc_id long, text string")
+    rows = token_files.read_token_files(token_files.write_token_files(docs, path, end_id=1)).orderBy("start").collect()
+    assert [(r.doc_id, len(r.ids) // 4) for r in rows] == [(None, 1), (None, 4), (-5, 2), (0, 3)]
+
+
 def test_words_are_tokenized_as_whole_texts_are():
     from tokenizers import Tokenizer
 
