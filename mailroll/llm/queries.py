@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailroll.llm import (
-    bloom, byte_bpe, decontamination, domain_score, exact_copies, jaccard_join, licence_scan, quality_model, token_files, url_filter, web_archive,
+    bloom, byte_bpe, curriculum, decontamination, domain_score, exact_copies, jaccard_join, lexical_search, licence_scan, quality_model, token_alignment,
+    token_files, url_filter, web_archive,
 )
+from mailroll.llm.shared_files import stored
 
 #: Documents from this score on count as of quality.
 MIN_QUALITY = 0.3
@@ -28,6 +30,12 @@ URL_RULES = {
     "net/fr/": "block",
 }
 
+#: Weights of the sources, in turn, at the beginning and the end of the training; their means are 3, 1 and 2.
+SOURCE_WEIGHTS = [(4.0, 2.0), (1.0, 1.0), (1.0, 3.0)]
+#: Words that the mix takes in all, and most from one source, as multiples of what there is.
+MIX_SHARE = 1.5
+MAX_REPEATS = 2
+
 #: Capture time that archived pages carry; the pages table has none.
 CAPTURE_DATE = "2026-01-01T00:00:00Z"
 
@@ -105,3 +113,33 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays of each group with equal texts."""
     return exact_copies.mark_copies(read_table(spark, folder, "documents"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Puts all documents in a training order by their sources' weights; how many words of each are taken."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "source")
+    turn = F.pmod(F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1, F.lit(len(SOURCE_WEIGHTS)))
+    points = F.array(*(
+        F.array(*(F.struct(F.lit(time).alias("time"), F.lit(weight).alias("weight")) for time, weight in zip((0.0, 1.0), weights))) for weights in SOURCE_WEIGHTS
+    ))
+    schedules = docs.select("source").distinct().select("source", F.get(points, turn).alias("points"))
+    order = stored(curriculum.mix_sources(docs, schedules, share=MIX_SHARE, max_repeats=MAX_REPEATS))
+    once = order.where(F.coalesce("use", F.lit(1)) == 1)
+    return once.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("uses")).alias("taken"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document."""
+    docs = read_table(spark, folder, "documents")
+    aligned = stored(token_alignment.align_tokens(docs, vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model")))
+    number = lambda ids: (F.octet_length(ids) / 4).cast("long")
+    return token_alignment.rate_links(aligned).select(
+        "doc_id", number("a_ids").alias("n_a"), number("b_ids").alias("n_b"), number("a_counts").alias("n_groups"), "n_links", "n_best", "count_sum",
+        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"), "n_overlaps",
+    )
+
+
+def found_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that match each benchmark item best."""
+    index = lexical_search.build_index(read_table(spark, folder, "documents"))
+    return lexical_search.search(index, read_table(spark, folder, "benchmark"))

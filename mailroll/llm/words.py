@@ -108,9 +108,9 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(out), first
 
 
-def text_pieces(batch: pa.RecordBatch, limit: int = 2 << 20) -> Iterator[pa.RecordBatch]:
-    """The batch in runs of rows of about ``limit`` bytes of text, one row at least."""
-    ends = np.cumsum([0 if n is None else n for n in pc.binary_length(batch["text"]).to_pylist()])
+def text_pieces(batch: pa.RecordBatch, limit: int = 2 << 20, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows of about ``limit`` bytes of text (or of another column), one row at least."""
+    ends = np.cumsum([0 if n is None else n for n in pc.binary_length(batch[column]).to_pylist()])
     start = 0
     while start < batch.num_rows:
         base = ends[start - 1] if start else 0
