@@ -132,9 +132,8 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two vocabularies correspond in every document."""
     docs = read_table(spark, folder, "documents")
     aligned = stored(token_alignment.align_tokens(docs, vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model")))
-    number = lambda ids: (F.octet_length(ids) / 4).cast("long")
     return token_alignment.rate_links(aligned).select(
-        "doc_id", number("a_ids").alias("n_a"), number("b_ids").alias("n_b"), number("a_counts").alias("n_groups"), "n_links", "n_best", "count_sum",
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
         F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"), "n_overlaps",
     )
 

@@ -36,7 +36,7 @@ PIECE_BYTES = 1 << 20
 #: Linked id pairs whose counts are sent to the tasks together; more are sent to steps that follow each other.
 PAIRS_PER_STEP = 4_000_000
 
-_ALIGNED = "a_ids binary, b_ids binary, a_counts binary, b_counts binary, n_overlaps long"
+_ALIGNED = "n_a long, n_b long, n_groups long, n_overlaps long, a_ids binary, b_ids binary, a_ends binary, b_ends binary"
 
 
 @dataclass
@@ -151,10 +151,9 @@ def _joined(ids: list[int], tokens: list[bytes]) -> bytes:
     return b"".join([tokens[i] for i in ids])
 
 
-def _slices(values: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """The values as little-endian unsigned 32-bit integers, one binary value up to each end."""
-    data = values.astype("<u4").tobytes()
-    return pa.array([data[4 * a: 4 * b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())], pa.binary())
+def _slices(values: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+    """The values up to each end."""
+    return [values[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
 
 
 def align_tokens(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
@@ -162,12 +161,13 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
 
     ``a_ids`` are the ids of a space and the text by the byte-level BPE of
     ``byte_file``, ``b_ids`` those of the text by the sentencepiece model of
-    ``piece_file``, which puts the space there itself.  ``a_counts`` and
-    ``b_counts`` tell how many of them each group has.  All four hold
-    little-endian unsigned 32-bit integers.  ``n_overlaps`` counts pairs of
-    tokens that share bytes.  A null or empty text has no tokens, nor has one
-    whose tokens do not give back its bytes on both sides.  Texts that look
-    like special tokens are ordinary text.
+    ``piece_file``, which puts the space there itself.  They are little-endian
+    unsigned integers of 16 bits, or of 32 if a vocabulary needs them.
+    ``a_ends`` and ``b_ends`` have a bit for each token, set where it ends its
+    group.  ``n_a``, ``n_b`` and ``n_groups`` count tokens and groups,
+    ``n_overlaps`` pairs of tokens that share bytes.  A null or empty text has
+    no tokens, nor has one whose tokens do not give back its bytes on both
+    sides.  Texts that look like special tokens are ordinary text.
     """
     with open(byte_file, encoding="utf-8") as file:
         definition = file.read()
@@ -177,6 +177,8 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b, a_bytes, b_bytes = _tokenizers(*files.value)
+        kind = "<u2" if max(len(a_bytes), len(b_bytes)) <= 1 << 16 else "<u4"
+        binary = lambda arrays: pa.array([x.tobytes() for x in arrays], pa.binary())
         for batch in batches:
             for piece in text_pieces(batch, PIECE_BYTES):
                 a_ids, b_ids = [], []
@@ -190,12 +192,14 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
                 a_ends, b_ends = np.cumsum(a_bytes[a_all]), np.cumsum(b_bytes[b_all])
                 overlaps = Csr.runs(a_ends) @ Csr.runs(b_ends).transposed()
                 cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
-                groups = np.searchsorted(cuts, np.concatenate(([0], a_ends))[a_docs], "right")
-                counts = [np.diff(np.searchsorted(ends, cuts, "right"), prepend=0) for ends in (a_ends, b_ends)]
+                sides = ((a_all, a_ends, a_docs), (b_all, b_ends, b_docs))
+                last = [np.isin(ends, cuts, assume_unique=True) for _, ends, _ in sides]
+                count = lambda total, docs: pa.array(np.diff(np.concatenate(([0], total))[docs], prepend=0), pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [piece["doc_id"], _slices(a_all, a_docs), _slices(b_all, b_docs), *(_slices(x, groups) for x in counts),
-                     pa.array(np.diff(overlaps.first[a_docs], prepend=0), pa.int64())],
-                    names=["doc_id", "a_ids", "b_ids", "a_counts", "b_counts", "n_overlaps"],
+                    [piece["doc_id"], *(count(np.arange(1, len(ids) + 1), docs) for ids, _, docs in sides), count(np.cumsum(last[0]), a_docs),
+                     count(overlaps.first[1:], a_docs), *(binary(_slices(ids.astype(kind), docs)) for ids, _, docs in sides),
+                     *(binary(map(np.packbits, _slices(bits, docs))) for bits, (_, _, docs) in zip(last, sides))],
+                    names=["doc_id", "n_a", "n_b", "n_groups", "n_overlaps", "a_ids", "b_ids", "a_ends", "b_ends"],
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -215,15 +219,15 @@ class _Aligned:
     rows: pa.RecordBatch
 
     def __post_init__(self):
-        self.a, self.b, a_counts, b_counts = (
-            np.frombuffer(b"".join(self.rows[name].to_pylist()), "<u4").astype(np.int64) for name in ("a_ids", "b_ids", "a_counts", "b_counts")
-        )
-        groups = np.arange(len(a_counts))
-        self.a_groups, self.b_groups = np.repeat(groups, a_counts), np.repeat(groups, b_counts)
-        self.docs = np.repeat(np.arange(self.rows.num_rows), self.lengths("a_ids"))
+        self.n_a, self.n_b = self.rows["n_a"].to_numpy(), self.rows["n_b"].to_numpy()
+        (self.a, self.a_groups), (self.b, self.b_groups) = self._side("a", self.n_a), self._side("b", self.n_b)
+        self.docs = np.repeat(np.arange(self.rows.num_rows), self.n_a)
 
-    def lengths(self, name: str) -> np.ndarray:
-        return pc.binary_length(self.rows[name]).to_numpy(zero_copy_only=False).astype(np.int64) // 4
+    def _side(self, side: str, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        ids = b"".join(self.rows[f"{side}_ids"].to_pylist())
+        bits = [np.unpackbits(np.frombuffer(x.as_buffer(), np.uint8), count=n) for x, n in zip(self.rows[f"{side}_ends"], sizes)]
+        last = np.concatenate(bits).astype(np.int64)
+        return np.frombuffer(ids, f"<u{len(ids) // max(1, len(last)) or 2}").astype(np.int64), np.cumsum(last) - last
 
     def links(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Linked id pairs of each document (``a << 32 | b``), how often they occur there, and the document."""
@@ -244,13 +248,13 @@ class _Aligned:
         ):
             last = np.concatenate((groups[1:] != groups[:-1], [True])) if len(groups) else np.zeros(0, bool)
             out[np.arange(len(ids)) + others] = _marked(int(ids.max(initial=0)).bit_length())[last * (1 + side), ids]
-        ends = np.cumsum(self.lengths("a_ids") + self.lengths("b_ids")).tolist()
+        ends = np.cumsum(self.n_a + self.n_b).tolist()
         return ["".join(out[a:b])[:-1] for a, b in zip([0, *ends], ends)]
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[_Aligned]:
     for batch in batches:
-        for piece in text_pieces(batch, PIECE_BYTES, "a_ids"):
+        for piece in text_pieces(batch, PIECE_BYTES // 2, "a_ids"):
             yield _Aligned(piece)
 
 
