@@ -21,6 +21,16 @@ PART_CHARS = 100_000
 _SAFE = re.compile(r"(?<=\S)(?=\s)")
 
 
+def byte_letters() -> list[str]:
+    """The character that stands for each byte in the vocabularies of tokenizer files.
+
+    Printable bytes stand for themselves, the others for the characters from U+0100 on, in order.
+    """
+    plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(0x100, 0x200))
+    return [chr(byte if byte in plain else next(others)) for byte in range(256)]
+
+
 @functools.lru_cache(maxsize=2)
 def _encoding(ranks: bytes):
     import tiktoken

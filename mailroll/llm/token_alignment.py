@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailroll.llm.byte_bpe import PATTERN, split_safely
+from mailroll.llm.byte_bpe import PATTERN, byte_letters, split_safely
 from mailroll.llm.shared_files import stored
 from mailroll.llm.words import text_pieces
 
@@ -101,10 +101,7 @@ class ByteTokenizer:
         import tiktoken
 
         model = json.loads(definition)["model"]
-        # Printable bytes stand for themselves in the file, the others for the characters from U+0100 on, in order.
-        plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-        rest = [byte for byte in range(256) if byte not in plain]
-        letters = {chr(byte): byte for byte in plain} | {chr(0x100 + i): byte for i, byte in enumerate(rest)}
+        letters = {letter: byte for byte, letter in enumerate(byte_letters())}
         ranks = {bytes(letters[x] for x in token): rank for token, rank in model["vocab"].items()}
         merged = [model["vocab"]["".join(x) if isinstance(x, list) else x.replace(" ", "")] for x in model["merges"]]
         if merged != sorted(merged):

@@ -18,6 +18,7 @@ import functools
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mailroll.llm.byte_bpe import byte_letters
 from mailroll.llm.shared_files import create, new_folder, open_store, stored
 from mailroll.llm.words import text_pieces
 
@@ -40,15 +42,17 @@ BLOCKS_PER_TASK = 16
 #: Words whose ids a task remembers.
 REMEMBERED_WORDS = 800_000
 
-_PLAIN = re.compile(r"([A-Za-z]*)([!-&(-/:;=-@\[-`{-~]*)")
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:;=-@\[-`{-~]*)")
+# The model takes the bytes of other letters than a-z as characters of their own.
+_AS_BYTES = {code: "".join(byte_letters()[byte] for byte in chr(code).encode()) for code in range(0xC0, 0x100)}
 
 
 class WordTokenizer:
     """Ids of texts by a tokenizer that drops white space and never joins what it separates.
 
-    Each distinct word is encoded once.  Words of ASCII letters and marks go
-    straight to the tokenizer's model, piece by piece; all others take its
-    whole path.
+    Each distinct word is encoded once, as long as there is room to remember
+    it.  Words of plain and accented Latin letters and ASCII marks go straight
+    to the tokenizer's model, piece by piece; all others take its whole path.
     """
 
     def __init__(self, definition: str):
@@ -60,11 +64,19 @@ class WordTokenizer:
 
     def _encode(self, word: str) -> bytes:
         plain = _PLAIN.fullmatch(word)
-        if plain:
-            ids = [token.id for piece in (plain[1].lower(), plain[2]) if piece for token in self.tokenizer.model.tokenize(piece)]
-        else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return np.array(ids, self.kind).tobytes()
+        if not plain:
+            return array(self.kind.char, self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        return self._piece(plain[1].lower()) + self._piece(plain[2])
+
+    def _piece(self, piece: str) -> bytes:
+        """Ids of lower-case letters, or of marks: such a piece is a word itself, which many words share."""
+        ids = self.known.get(piece)
+        if ids is None:
+            tokens = self.tokenizer.model.tokenize(piece.translate(_AS_BYTES)) if piece else []
+            ids = array(self.kind.char, [token.id for token in tokens]).tobytes()
+            if len(self.known) < REMEMBERED_WORDS:
+                self.known[piece] = ids
+        return ids
 
     def encode(self, text: str, end: bytes) -> bytes:
         known = self.known
@@ -73,11 +85,11 @@ class WordTokenizer:
         try:
             return b"".join([known[word] for word in words]) + end
         except KeyError:
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
-            for word in set(words).difference(known):
-                known[word] = self._encode(word)
-            return b"".join([known[word] for word in words]) + end
+            new = {word: self._encode(word) for word in set(words).difference(known)}
+            if len(known) + len(new) <= REMEMBERED_WORDS:
+                known.update(new)
+                return b"".join([known[word] for word in words]) + end
+            return b"".join([new[word] if word in new else known[word] for word in words]) + end
 
 
 @functools.lru_cache(maxsize=2)
