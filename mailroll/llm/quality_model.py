@@ -166,6 +166,17 @@ def train(docs: DataFrame, labels: DataFrame, *, max_docs: int = MAX_TRAINING_DO
     return fit(bags, rows["quality"].to_numpy().astype(float))
 
 
+def scorer(model: QualityModel):
+    """A function of a text column that gives its scores, for conditions on tables whose other columns needn't travel."""
+
+    @F.arrow_udf("double")
+    def quality(texts: pa.Array) -> pa.Array:
+        pieces = text_pieces(pa.RecordBatch.from_arrays([texts], names=["text"]))
+        return pa.array(np.concatenate([np.zeros(0), *(model.score(piece["text"]) for piece in pieces)]))
+
+    return quality
+
+
 def score(docs: DataFrame, model: QualityModel, *, keep: list[str] | None = None) -> DataFrame:
     """``keep``, or all columns of ``docs``, and ``score`` from 0 to 1: how likely the text is of quality.
 
