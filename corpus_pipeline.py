@@ -16,31 +16,32 @@ from mailroll.llm.shared_files import new_folder
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that the classifier rejects."""
+    """Drops documents that the classifier rejects, row by row; a null text is judged as an empty one."""
     model = quality_model.train(docs, read_table(spark, folder, "labels"))
-    # The rows travel whole beside the score, as they may have a column of that name.
-    rows = docs.select("text", F.struct("*").alias("row"))
-    return quality_model.score(rows, model, keep=["row"]).where(F.col("score") >= MIN_QUALITY).select("row.*")
+    return docs.where(quality_model.scorer(model)(F.col("text").cast("string")) >= MIN_QUALITY)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of those with the same text."""
+    """Keeps one document of those with the same text, the one with the largest id; null counts as empty."""
     return exact_copies.drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of each class of similar texts, the one with the smallest id."""
+    """Keeps one document of each class of similar texts, the one with the smallest id.
+
+    Rows that share an id stay or go together; rows without an id stay.
+    """
     classes = jaccard_join.near_duplicate_classes(docs)
     return bloom.drop_ids(docs, classes.where("component_id <> doc_id"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that contain a passage of a benchmark item."""
+    """Drops documents that contain a passage of a benchmark item, with all rows of their ids; rows without an id stay."""
     return decontamination.drop_contaminated(docs, read_table(spark, folder, "benchmark"))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document, checked by decoding them."""
+    """Token ids of every document and the digest of what they decode to; a null text has no tokens."""
     ranks = vocabulary("byte_bpe_50k.tiktoken")
     decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
     return decoded.select("doc_id", "n_tokens", "ids", F.sha2("decoded", 256).alias("text_sha256"))
