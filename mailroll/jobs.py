@@ -16,7 +16,7 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailroll.operators.sinks import VersionedTable, job_folder, upsert_by_key
+from mailroll.operators.sinks import KeyedStore, VersionedTable, job_folder
 from mailroll.plans import backfill, export, incremental, messages, quality, refresh, report, rollups, runlog
 from mailroll.plans.params import params_from_session
 from mailroll.schemas import TABLE_SCHEMAS
@@ -115,7 +115,7 @@ def campaign_nightly_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def campaign_report_store(spark: SparkSession, folder: str) -> DataFrame:
     """Upserts the whole report into the keyed store that dashboards read."""
-    store = VersionedTable(spark, job_folder(spark, folder, "campaign_store"), export.STORE)
+    store = export.report_store(spark, job_folder(spark, folder, "campaign_store"))
     return export.store_report(_tables(spark, folder), params_from_session(spark), store)
 
 
@@ -126,8 +126,8 @@ def campaign_report_export(spark: SparkSession, folder: str) -> DataFrame:
     """
     keys_conf = spark.conf.get("mailroll.export.keys", ",".join(export.EXPORT_COLUMNS))
     keys = [k.strip() for k in keys_conf.split(",") if k.strip()]
-    target = VersionedTable(spark, job_folder(spark, folder, "campaign_export"), export.EXPORT)
-    return export.export_report(_tables(spark, folder), params_from_session(spark), target, keys)
+    target = export.export_store(spark, job_folder(spark, folder, f"campaign_export/{'-'.join(keys)}"), keys)
+    return export.export_report(_tables(spark, folder), params_from_session(spark), target)
 
 
 def export_key_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,8 +141,7 @@ def template_totals_store(spark: SparkSession, folder: str) -> DataFrame:
     totals = rollups.template_window_totals(_tables(spark, folder), params)
     as_of = F.lit(params.as_of).cast("timestamp_ntz").alias("as_of")
     batch = totals.select("template_id", as_of, *[c for c in totals.columns if c != "template_id"])
-    store = VersionedTable(spark, job_folder(spark, folder, "template_totals"), batch.schema)
-    return store.publish(upsert_by_key(store.current_or_empty(), batch, ["template_id"]))
+    return KeyedStore(spark, job_folder(spark, folder, "template_totals"), batch.schema, ["template_id"]).upsert(batch)
 
 
 def campaign_report_backfill(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,23 +1,25 @@
 """Sinks: staged publication, positional insert and keyed upsert.
 
-A published table is a folder of immutable versions plus a small log of
-published version names::
-
-    <table>/v=<version>/...      one complete Parquet dataset per run
-    <table>/_published/          one row per successful publication
-
-A run writes its whole result into a fresh version folder first and appends
-the version name to the log only after that write has committed.  Readers
-take the newest logged version, so they see either the previous complete
-table or the new complete table, never a partial one; a run that fails
-before the log append leaves the previous version current.  Versions are
-never modified in place, which also lets a run read the current version
-while it writes the next one.
-
-Versions are numbered in sequence from the published one.  One job at a
-time publishes to a table (as a scheduler runs them); older version folders
-are not removed by the library -- retention is an operational policy for the
-folder's owner.
+A published table is a set of folders plus a small log of its versions::
+
+    <table>/stored_version=<version>/...   the Parquet files that one run wrote
+    <table>/_versions/                     per publication, the folders the version consists of
+
+A run writes its rows into a fresh folder first and appends the new version to
+the log only after that write has committed.  Readers take the newest logged
+version, so they see either the previous complete table or the new complete
+table, never a partial one; a run that fails before the log append changes
+nothing.  Folders are never modified in place, which also lets a run read the
+current version while it writes the next one.
+
+Versions share the folders that did not change: an append adds one, and a table
+stored by a column (days, or parts of a key space) replaces only the values
+that a run touches.
+
+Versions are numbered in sequence from the published one.  One job at a time
+publishes to a table (as a scheduler runs them).  The library removes no
+folders: retention is an operational policy, and a folder may go once no
+version that is still needed lists it.
 """
 
 from __future__ import annotations
@@ -25,12 +27,14 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-LOG_FOLDER = "_published"
+LOG_FOLDER = "_versions"
+_LOG = "version string, published_at timestamp, parts array<struct<value: string, folder: string>>"
 
 
 class NullKeyError(ValueError):
@@ -63,47 +67,75 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 class VersionedTable:
-    """A table at ``path`` that is replaced only by complete, committed versions."""
+    """A table at ``path`` that changes only by complete, committed versions.
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | None = None):
+    With ``partition_by``, rows are stored by that column, a date or a whole
+    number.  It is one of the table's own columns, or is made from them by
+    ``partition_value`` and then stays out of what is read.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: T.StructType | None = None, partition_by: str | None = None, partition_value: Column | None = None
+    ):
+        if partition_by and schema is None:
+            raise ValueError("a partitioned table needs a declared schema")
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.partition_by = partition_by
+        self.partition_value = partition_value
 
     @property
     def log_path(self) -> str:
         return f"{self.path}/{LOG_FOLDER}"
 
-    def current_version(self) -> str | None:
-        """Name of the newest published version, or None before the first publication."""
+    def _log(self) -> list[Row]:
+        """All published versions, oldest first, or none before the first publication."""
         try:
-            log = self.spark.read.schema("version string, published_at timestamp").parquet(self.log_path)
-            row = log.agg(F.max("version").alias("v")).first()
+            return self.spark.read.schema(_LOG).parquet(self.log_path).orderBy("version").collect()
         except Exception as exc:  # the log folder does not exist yet
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
+                return []
             raise
-        return row["v"] if row else None
+
+    def current_version(self) -> str | None:
+        """Name of the newest published version, or None before the first publication."""
+        versions = self.versions()
+        return versions[-1] if versions else None
 
     def versions(self) -> list[str]:
         """Published version names, oldest first (one small read of the log)."""
-        if self.current_version() is None:
-            return []
-        log = self.spark.read.schema("version string, published_at timestamp").parquet(self.log_path)
-        return sorted(r["version"] for r in log.select("version").collect())
+        return [row["version"] for row in self._log()]
+
+    def folders(self, version: str | None = None) -> list[str]:
+        """The folders, below the table's, that a version consists of (by default the newest)."""
+        log = [row for row in self._log() if version in (None, row["version"])]
+        return [part["folder"] for part in log[-1]["parts"]] if log else []
+
+    def partition_values(self) -> list[str | None]:
+        """The values of the partition column that the newest version has rows for, as text."""
+        log = self._log()
+        return [part["value"] for part in log[-1]["parts"]] if log else []
 
     def read_version(self, version: str) -> DataFrame:
-        location = f"{self.path}/v={version}"
+        return self._read(self.folders(version))
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in folders]
         if self.schema is None:
-            return self.spark.read.parquet(location)
-        # Partition columns come back last from a partitioned folder; restore the declared order.
-        stored = self.spark.read.schema(self.schema).parquet(location)
-        return stored.select(*self.schema.fieldNames())
+            return self.spark.read.parquet(*paths)
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        reader = self.spark.read.schema(self.schema)
+        if self.partition_by:
+            reader = reader.option("basePath", self.path)
+        # Partition columns come back last; restore the declared order.
+        return reader.parquet(*paths).select(*self.schema.fieldNames())
 
     def current(self) -> DataFrame | None:
         """The published table, or None when nothing was published yet."""
-        version = self.current_version()
-        return None if version is None else self.read_version(version)
+        log = self._log()
+        return self._read([part["folder"] for part in log[-1]["parts"]]) if log else None
 
     def current_or_empty(self) -> DataFrame:
         found = self.current()
@@ -113,28 +145,95 @@ class VersionedTable:
             raise RuntimeError(f"{self.path} has no published version and no declared schema")
         return self.spark.createDataFrame([], self.schema)
 
-    def publish(self, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Writes ``df`` as a new version, then makes it current in one step.
+    def read_partitions(self, values: Iterable) -> DataFrame:
+        """The current rows stored under ``values`` of the partition column; other folders aren't even listed."""
+        wanted, log = {_as_text(value) for value in values}, self._log()
+        return self._read([part["folder"] for part in log[-1]["parts"] if part["value"] in wanted] if log else [])
+
+    def publish(self, df: DataFrame) -> DataFrame:
+        """Makes the rows of ``df`` the whole table, in one step.
 
         Returns the published table as read back from storage.  If the write
         fails, nothing is published and the exception propagates.
         """
+        return self._publish(df, lambda parts, new: new)
+
+    def append(self, df: DataFrame) -> DataFrame:
+        """Adds the rows of ``df``; the files of earlier rows stay as they are."""
+        return self._publish(df, lambda parts, new: parts + new)
+
+    def replace_partitions(self, df: DataFrame, values: Iterable) -> DataFrame:
+        """Replaces what is stored under ``values`` of the partition column by the rows of ``df``; all else stays as it is.
+
+        Fails, without any change, if ``df`` has a row outside ``values``.
+        """
+        replaced = {_as_text(value) for value in values}
+
+        def combine(parts: list[tuple], new: list[tuple]) -> list[tuple]:
+            outside = {value for value, _ in new} - replaced
+            if outside:
+                raise ValueError(f"rows for {sorted(map(str, outside))}, which aren't to be replaced")
+            return [part for part in parts if part[0] not in replaced] + new
+
+        return self._publish(df, combine)
+
+    def _publish(self, df: DataFrame, combine: Callable[[list[tuple], list[tuple]], list[tuple]]) -> DataFrame:
         # Versions are numbered from the published one, not by clock, so a job
         # running on a machine with a lagging clock still publishes a newer version.
-        latest = self.current_version()
-        number = int(latest.split("-", 1)[0]) + 1 if latest else 1
+        log = self._log()
+        number = int(log[-1]["version"].split("-", 1)[0]) + 1 if log else 1
         version = f"{number:012d}-{uuid.uuid4().hex[:8]}"
+        parts = combine([tuple(part) for part in log[-1]["parts"]] if log else [], self._write(df, f"stored_version={version}"))
+        entry = self.spark.createDataFrame([(version, parts)], "version string, parts array<struct<value: string, folder: string>>")
+        entry.select("version", F.current_timestamp().alias("published_at"), "parts").coalesce(1).write.mode("append").parquet(self.log_path)
+        return self._read([folder for _, folder in parts])
+
+    def _write(self, df: DataFrame, folder: str) -> list[tuple]:
+        """Writes ``df`` and returns the partition value and folder of each part."""
         if self.schema is not None:
-            df = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.path}/v={version}")
-        entry = self.spark.createDataFrame(
-            [(version,)], "version string"
-        ).select("version", F.current_timestamp().alias("published_at"))
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
-        return self.read_version(version)
+            hidden = [self.partition_value.alias(self.partition_by)] if self.partition_value is not None else []
+            df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]).select("*", *hidden)
+        if not self.partition_by:
+            df.write.mode("errorifexists").parquet(f"{self.path}/{folder}")
+            return [(None, folder)]
+        # Rows of a value are written together, large values by several tasks.
+        df.hint("rebalance", self.partition_by).write.mode("errorifexists").partitionBy(self.partition_by).parquet(f"{self.path}/{folder}")
+        written = self.spark.read.schema(df.schema).parquet(f"{self.path}/{folder}").select(self.partition_by).distinct().collect()
+        values = sorted((_as_text(row[0]) for row in written), key=str)
+        return [(value, f"{folder}/{self.partition_by}={_NULL_PARTITION if value is None else value}") for value in values]
+
+
+#: How Spark names the folder of rows whose partition column is NULL.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _as_text(value: object) -> str | None:
+    return None if value is None else str(value)
+
+
+class KeyedStore:
+    """A table with one row for each key, stored in ``parts`` of the key space.
+
+    An upsert reads and rewrites only the parts that its keys fall in.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: list[str], parts: int = 32):
+        self.keys = keys
+        self._part = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(parts)).cast("int")
+        self.table = VersionedTable(spark, path, schema, "key_part", self._part)
+
+    def upsert(self, batch: DataFrame) -> DataFrame:
+        """Batch rows overwrite rows with equal keys, see :func:`upsert_by_key`; returns the store after it.
+
+        NULL text keys are stored as ``''``.  ``batch`` is computed once.
+        """
+        schema = self.table.schema
+        typed = fill_text_keys(batch.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]), self.keys)
+        batch = cut_lineage(typed)
+        touched = [row[0] for row in batch.select(self._part).distinct().collect()]  # at most one row for each part
+        if not touched and self.table.current_version():
+            return self.table.current()
+        return self.table.replace_partitions(upsert_by_key(self.table.read_partitions(touched), batch, self.keys), touched)
 
 
 class UpdateLog:
@@ -185,22 +284,17 @@ def job_folder(spark: SparkSession, dataset: str, job: str) -> str:
     return f"{root.rstrip('/')}/{digest}/{job}"
 
 
-def insert_by_position(target: DataFrame, rows: DataFrame, columns: list[str]) -> DataFrame:
-    """``INSERT INTO target (columns) SELECT rows``: values go to ``columns`` by position.
+def rows_by_position(schema: T.StructType, rows: DataFrame, columns: list[str]) -> DataFrame:
+    """What ``INSERT INTO target (columns) SELECT rows`` adds to a target of that schema: values go to ``columns`` by position.
 
-    Target columns not listed are NULL on the new rows.  The result keeps
-    the target's schema and its earlier rows unchanged.
+    Target columns not listed are NULL.
     """
     if len(columns) != len(rows.columns):
         raise ValueError(f"{len(rows.columns)} values for {len(columns)} columns")
     by_target = dict(zip(columns, rows.columns))
-    new_rows = rows.select(
-        *[
-            (F.col(by_target[f.name]) if f.name in by_target else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in target.schema.fields
-        ]
+    return rows.select(
+        *[(F.col(by_target[f.name]) if f.name in by_target else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields]
     )
-    return target.unionByName(new_rows)
 
 
 def fill_text_keys(batch: DataFrame, keys: list[str]) -> DataFrame:

@@ -8,8 +8,8 @@ sends of ``[start - days, end]`` once, then gives every group one copy per
 report day whose window holds its send day (at most ``days + 1`` copies of
 each aggregated row; sends are read and shuffled once, not once per day).
 
-The stored table is partitioned by ``report_day``.  A run replaces exactly
-the report days of its range; other days stay as stored.
+The stored table is partitioned by ``report_day``.  A run writes exactly the
+report days of its range; the files of other days stay as they are.
 """
 
 from __future__ import annotations
@@ -69,11 +69,8 @@ def backfill_report(
     """Replaces the report days ``start_day..end_day`` of ``target``; other days stay."""
     start, end = _day(start_day), _day(end_day)
     fresh = backfill_rows(tables, start, end, app, days)
-    kept = target.current_or_empty().where(~F.col("report_day").between(F.lit(start), F.lit(end)))
-    # Days are written together, one file each, but large days are split over several tasks.
-    rows = kept.unionByName(fresh).hint("rebalance", "report_day")
-    return target.publish(rows, partition_by=["report_day"])
+    return target.replace_partitions(fresh, [start + dt.timedelta(days=i) for i in range((end - start).days + 1)])
 
 
 def backfill_table(spark, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, BACKFILL)
+    return VersionedTable(spark, path, BACKFILL, partition_by="report_day")

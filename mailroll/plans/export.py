@@ -6,17 +6,17 @@ a keyed store: equal keys overwrite, other stored rows stay.  Key columns
 are chosen by the caller.  A keyed store holds no NULL in a key, so text keys
 store it as ``''``, which is unambiguous: the report reads ``''`` as NULL.
 
-The store here is a versioned Parquet table; the same batch can go to any
-keyed store through its Spark connector (equal primary keys overwrite there
+The store here is a Parquet table in parts of the key space, of which a run
+rewrites those it touches; the same batch can go to any keyed store through its Spark connector (equal primary keys overwrite there
 by themselves) -- see :func:`write_to_connector`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailroll.operators.sinks import VersionedTable, check_no_null_keys, cut_lineage, fill_text_keys, upsert_by_key
+from mailroll.operators.sinks import KeyedStore, check_no_null_keys, fill_text_keys, upsert_by_key
 from mailroll.plans.params import ReportParams
 from mailroll.plans.report import campaign_report, finish_report, report_groups, report_inputs
 from mailroll.schemas import EXPORT_COLUMNS, REPORT
@@ -31,20 +31,17 @@ def export_batch(tables: ReportTables, params: ReportParams) -> DataFrame:
     return campaign_report(tables, params).select(*EXPORT_COLUMNS)
 
 
-def export_report(
-    tables: ReportTables, params: ReportParams, target: VersionedTable, keys: list[str]
-) -> DataFrame:
-    """Upserts the export batch into ``target`` keyed by ``keys``; returns the target after the run."""
+def export_store(spark: SparkSession, path: str, keys: list[str]) -> KeyedStore:
+    """The store of the six columns at ``path``, keyed by ``keys``; stores with other keys need other paths."""
     unknown = [k for k in keys if k not in EXPORT_COLUMNS]
     if not keys or unknown:
         raise ValueError(f"keys must be a non-empty subset of {EXPORT_COLUMNS}, got {keys}")
-    return _upsert(export_batch(tables, params), target, keys)
+    return KeyedStore(spark, path, EXPORT, keys)
 
 
-def _upsert(batch: DataFrame, target: VersionedTable, keys: list[str]) -> DataFrame:
-    # The upsert reads the batch twice; the report behind it is computed once.
-    batch = cut_lineage(fill_text_keys(batch, keys))
-    return target.publish(upsert_by_key(target.current_or_empty(), batch, keys))
+def export_report(tables: ReportTables, params: ReportParams, target: KeyedStore) -> DataFrame:
+    """Upserts the export batch into ``target``; returns the target after the run."""
+    return target.upsert(export_batch(tables, params))
 
 
 #: What tells the report's groups apart, the keys it does not show included.
@@ -55,9 +52,18 @@ _HIDDEN = ("send_day", "template_id", "lob_code")
 STORE = T.StructType([T.StructField("send_day", T.DateType()), T.StructField("template_id", T.LongType()), T.StructField("lob_code", T.StringType()), *REPORT.fields])
 
 
-def store_report(tables: ReportTables, params: ReportParams, store: VersionedTable) -> DataFrame:
+def report_store(spark: SparkSession, path: str) -> KeyedStore:
+    return KeyedStore(spark, path, STORE, STORE_KEYS)
+
+
+def store_batch(tables: ReportTables, params: ReportParams) -> DataFrame:
+    """Every report row with its hidden keys."""
+    return finish_report(report_groups(report_inputs(tables, params)), _HIDDEN)
+
+
+def store_report(tables: ReportTables, params: ReportParams, store: KeyedStore) -> DataFrame:
     """Upserts every report row with its hidden keys into ``store``; rows of days that left the window stay."""
-    return _upsert(finish_report(report_groups(report_inputs(tables, params)), _HIDDEN), store, STORE_KEYS)
+    return store.upsert(store_batch(tables, params))
 
 
 def write_to_connector(batch: DataFrame, fmt: str, keys: list[str], **options: str) -> None:

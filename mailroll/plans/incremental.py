@@ -126,6 +126,7 @@ def _refresh_changed_days(
     # Pin the fingerprints: the day comparison below and the stored state must agree.
     fresh = cut_lineage(fresh)
 
+    described = previous is not None
     previous = (target.spark.createDataFrame([], FINGERPRINTS) if previous is None else previous).alias("p")
     compare = fresh.alias("f").join(previous, "send_day", "full_outer").select(
         "send_day",
@@ -141,7 +142,6 @@ def _refresh_changed_days(
     )
     # At most days + 1 window days plus the previous run's days: a bounded list.
     days_seen = compare.collect()
-    window_days = sorted(r["send_day"] for r in days_seen if r["in_window"])
     changed = sorted(r["send_day"] for r in days_seen if r["in_window"] and r["changed"])
     dropped = [r["send_day"] for r in days_seen if not r["in_window"]]
     stored = target.current()
@@ -150,17 +150,16 @@ def _refresh_changed_days(
 
     groups = report_groups(weighted.where(send_day(F.col("sent_date")).isin(changed)))
     recomputed = add_names(finish_report(groups), tables.campaigns, tables.categories)
-    kept = target.current_or_empty().where(
-        send_day(F.col("sent_date")).isin(window_days) & ~send_day(F.col("sent_date")).isin(changed)
-    )
-    published = target.publish(kept.unionByName(recomputed.select(*NAMED_REPORT_COLUMNS)))
+    # Without fingerprints, whatever days are stored are replaced.
+    old_days = dropped if described else target.partition_values()
+    published = target.replace_partitions(recomputed.select(*NAMED_REPORT_COLUMNS), {*changed, *old_days})
     state.publish(fresh)
     return published
 
 
 def incremental_tables(spark, folder: str) -> tuple[VersionedTable, VersionedTable]:
-    """The stored report and its fingerprints, under ``folder``."""
+    """The stored report, by send day, and its fingerprints, under ``folder``."""
     return (
-        VersionedTable(spark, f"{folder}/report", NAMED_REPORT),
+        VersionedTable(spark, f"{folder}/report", NAMED_REPORT, "send_day", send_day(F.col("sent_date"))),
         VersionedTable(spark, f"{folder}/fingerprints", FINGERPRINTS),
     )

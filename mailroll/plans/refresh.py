@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailroll.operators.lookups import add_names
-from mailroll.operators.sinks import VersionedTable, insert_by_position
+from mailroll.operators.sinks import VersionedTable, rows_by_position
 from mailroll.plans.params import ReportParams
 from mailroll.plans.report import campaign_report, named_report
 from mailroll.schemas import NAMED_REPORT, NAMED_REPORT_COLUMNS, REPORT_COLUMNS
@@ -40,10 +40,8 @@ def refresh_report(tables: ReportTables, params: ReportParams, target: Versioned
 
 
 def insert_report_rows(tables: ReportTables, params: ReportParams, target: VersionedTable) -> DataFrame:
-    """Appends the unnamed report to ``target`` by position; names stay NULL."""
-    existing = target.current_or_empty()
-    rows = campaign_report(tables, params)
-    return target.publish(insert_by_position(existing, rows, list(REPORT_COLUMNS)))
+    """Appends the unnamed report to ``target`` by position; names stay NULL, and stored rows aren't touched."""
+    return target.append(rows_by_position(target.schema, campaign_report(tables, params), list(REPORT_COLUMNS)))
 
 
 def update_names(tables: ReportTables, target: VersionedTable) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from mailroll.plans.params import ReportParams
 from mailroll.plans.report import campaign_report
+from mailroll.plans.report_sql import REPORT_TIME
 from mailroll.plans.rollups import template_day_delivery
 from mailroll.sources.tables import ReportTables, SchemaMismatchError, read_table
 
@@ -24,7 +25,7 @@ def plan_text(df) -> str:
 
 @pytest.fixture(scope="module")
 def report_plan(spark, sf001):
-    return plan_text(campaign_report(ReportTables.from_folder(spark, sf001), ReportParams()))
+    return plan_text(campaign_report(ReportTables.from_folder(spark, sf001), ReportParams(as_of=REPORT_TIME)))
 
 
 def test_window_and_application_filters_reach_the_scan(report_plan):
@@ -51,7 +52,7 @@ def test_partial_aggregation_before_the_report_shuffle(report_plan):
 
 
 def test_unused_columns_are_not_read(spark, sf001):
-    plan = plan_text(template_day_delivery(ReportTables.from_folder(spark, sf001), ReportParams()))
+    plan = plan_text(template_day_delivery(ReportTables.from_folder(spark, sf001), ReportParams(as_of=REPORT_TIME)))
     read = [line for line in plan.splitlines() if "ReadSchema" in line and "tx_id" in line]
     assert not read, read
     assert "ReadSchema: struct<template_seq_id:bigint,app_name:string,sent_date:timestamp_ntz,status_id:int>" in plan
@@ -101,7 +102,7 @@ def test_bucketed_catalog_tables_need_no_exchange_of_raw_rows(spark, sf0001, scr
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        report = campaign_report(catalog, ReportParams())
+        report = campaign_report(catalog, ReportParams(as_of=REPORT_TIME))
         plan = plan_text(report)
         got = normalized([tuple(r) for r in report.collect()])
     finally:
@@ -109,7 +110,7 @@ def test_bucketed_catalog_tables_need_no_exchange_of_raw_rows(spark, sf0001, scr
     exchanges = [line for line in plan.splitlines() if line.strip().startswith("Arguments: hashpartitioning(")]
     # Only the report keys' exchange of partial aggregates remains.
     assert len(exchanges) == 1 and "template_name" in exchanges[0], exchanges
-    expected = normalized([tuple(r) for r in campaign_report(files, ReportParams()).collect()])
+    expected = normalized([tuple(r) for r in campaign_report(files, ReportParams(as_of=REPORT_TIME)).collect()])
     assert got == expected
 
 
@@ -136,7 +137,7 @@ def test_name_lookups_keep_the_row_count(spark, sf001):
     from mailroll.plans.report import named_report
 
     tables = ReportTables.from_folder(spark, sf001)
-    params = ReportParams()
+    params = ReportParams(as_of=REPORT_TIME)
     assert named_report(tables, params).count() == campaign_report(tables, params).count()
 
 

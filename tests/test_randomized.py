@@ -20,7 +20,7 @@ from builders import tables
 from compare import duck_rows, spark_rows
 from mailroll.plans.params import ReportParams
 from mailroll.plans.report import campaign_report
-from mailroll.plans.report_sql import CAMPAIGN_REPORT_SQL
+from mailroll.plans.report_sql import CAMPAIGN_REPORT_SQL, REPORT_TIME
 from mailroll.schemas import TABLE_SCHEMAS
 
 TEXT = st.sampled_from(["t1", "t2", "", None])
@@ -84,7 +84,7 @@ def test_weighted_report_equals_fan_out_join(spark, sends, templates, optins, op
     con = duckdb.connect()
     for name, rows in data.items():
         con.register(name, _frame(name, rows))
-    got = campaign_report(tables(spark, **data), ReportParams())
+    got = campaign_report(tables(spark, **data), ReportParams(as_of=REPORT_TIME))
     columns, rows = spark_rows(got)
     assert rows
     assert (columns, rows) == duck_rows(con, CAMPAIGN_REPORT_SQL)

@@ -13,9 +13,9 @@ from pyspark.sql import types as T
 
 from builders import tables, ts
 from compare import normalized
-from mailroll.operators.sinks import UpdateLog, VersionedTable, insert_by_position, upsert_by_key
+from mailroll.operators.sinks import KeyedStore, UpdateLog, VersionedTable, rows_by_position, upsert_by_key
 from mailroll.plans import backfill, incremental, refresh
-from mailroll.plans.export import EXPORT, STORE, STORE_KEYS, export_report, store_report
+from mailroll.plans.export import EXPORT, STORE_KEYS, export_report, export_store, report_store, store_report
 from mailroll.plans.params import ReportParams
 from mailroll.plans.report import campaign_report, named_report
 from mailroll.plans.rollups import app_daily_volume
@@ -86,14 +86,14 @@ def small_tables(spark) -> ReportTables:
 
 def test_export_stores_null_keys_as_empty_text(spark, scratch):
     t = small_tables(spark)
-    target = VersionedTable(spark, f"{scratch}/export", EXPORT)
-    got = {r.template_name: r.jcn_no for r in export_report(t, GOLDEN_PARAMS, target, ["template_name"]).collect()}
+    target = export_store(spark, f"{scratch}/export", ["template_name"])
+    got = {r.template_name: r.jcn_no for r in export_report(t, GOLDEN_PARAMS, target).collect()}
     assert got == {"t": None, "": None}
 
 
 def test_store_keeps_days_that_left_the_window(spark, scratch):
     t = small_tables(spark)
-    store = VersionedTable(spark, f"{scratch}/store", STORE)
+    store = report_store(spark, f"{scratch}/store")
     first = rows(store_report(t, GOLDEN_PARAMS, store))
     assert len(first) == 4 and rows(store_report(t, GOLDEN_PARAMS, store)) == first
     later = store_report(t, GOLDEN_PARAMS.at("2024-04-15 00:00:00"), store)
@@ -113,14 +113,14 @@ def test_update_log_takes_the_newest_row_and_repeated_updates_once(spark, scratc
 def test_export_upserts_and_repeats_idempotently(spark, scratch):
     t = small_tables(spark)
     only_named = t.replace(sends=t.sends.where(F.col("template_name").isNotNull()))
-    target = VersionedTable(spark, f"{scratch}/export", EXPORT)
-    first = rows(export_report(only_named, GOLDEN_PARAMS, target, ["template_name", "file_name"]))
+    target = export_store(spark, f"{scratch}/export", ["template_name", "file_name"])
+    first = rows(export_report(only_named, GOLDEN_PARAMS, target))
     assert first == rows(
         campaign_report(only_named, GOLDEN_PARAMS)
         .select(*EXPORT.fieldNames())
         .distinct()
     )
-    again = rows(export_report(only_named, GOLDEN_PARAMS, target, ["template_name", "file_name"]))
+    again = rows(export_report(only_named, GOLDEN_PARAMS, target))
     assert again == first
 
 
@@ -128,18 +128,56 @@ def test_positional_insert_leaves_names_unset(spark, scratch):
     t = small_tables(spark)
     target = refresh.report_table(spark, f"{scratch}/report")
     target.publish(named_report(t, GOLDEN_PARAMS))
+    before = target.folders()
     out = refresh.insert_report_rows(t, GOLDEN_PARAMS, target)
+    assert target.folders()[:-1] == before
     got = out.collect()
     assert len(got) == 2 * campaign_report(t, GOLDEN_PARAMS).count()
     assert sum(1 for r in got if r.campaign_name is None and r.category_name is None and r.file_name is not None) >= 2
 
 
-def test_insert_by_position_ignores_names(spark):
-    target = spark.createDataFrame([("a", 1)], KV)
-    new = spark.createDataFrame([("zz", 9)], "x string, y bigint")
-    assert rows(insert_by_position(target, new, ["k", "v"])) == [("a", 1), ("zz", 9)]
+def test_rows_by_position_ignore_names(spark):
+    new = spark.createDataFrame([("zz", 9)], "v string, y bigint")
+    assert rows(rows_by_position(KV, new, ["k", "v"])) == [("zz", 9)]
+    assert rows(rows_by_position(KV, new.select("v"), ["k"])) == [("zz", None)]
     with pytest.raises(ValueError):
-        insert_by_position(target, new, ["k"])
+        rows_by_position(KV, new, ["k"])
+
+
+DAYS = T.StructType([T.StructField("day", T.DateType()), T.StructField("n", T.LongType())])
+
+
+def test_versions_share_the_folders_of_what_did_not_change(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/days", DAYS, "day")
+    day = lambda i: dt.date(2026, 1, i)
+    frame = lambda *found: spark.createDataFrame(list(found), DAYS)
+    table.publish(frame((day(1), 1), (day(2), 2), (None, 3)))
+    first = table.folders()
+    got = table.replace_partitions(frame((day(2), 5), (day(4), 6)), [day(2), day(3), day(4)])
+    assert rows(got) == rows(frame((day(1), 1), (day(2), 5), (None, 3), (day(4), 6)))
+    assert len(set(first) & set(table.folders())) == 2 and len(table.folders()) == 4
+    assert rows(table.append(frame((day(1), 9)))) == rows(frame((day(1), 1), (day(1), 9), (day(2), 5), (None, 3), (day(4), 6)))
+    assert rows(table.read_partitions([day(1), None])) == rows(frame((day(1), 1), (day(1), 9), (None, 3)))
+    before = rows(table.current()), table.versions()
+    with pytest.raises(ValueError, match="2026-01-05"):
+        table.replace_partitions(frame((day(5), 1)), [day(4)])
+    with pytest.raises(Exception, match="boom"):
+        table.replace_partitions(frame((day(4), 1)).select("day", F.raise_error(F.lit("boom")).cast("bigint").alias("n")), [day(4)])
+    assert (rows(table.current()), table.versions()) == before
+    assert rows(table.replace_partitions(frame(), [day(1), day(2), day(4), None])) == []
+    assert rows(table.read_version(table.versions()[0])) == rows(frame((day(1), 1), (day(2), 2), (None, 3)))
+
+
+def test_small_upserts_leave_most_of_a_keyed_store_alone(spark, scratch):
+    store = KeyedStore(spark, f"{scratch}/keyed", KV, ["k"], parts=16)
+    every = {f"key{i}": i for i in range(500)}
+    store.upsert(spark.createDataFrame(list(every.items()), KV))
+    before = set(store.table.folders())
+    got = store.upsert(spark.createDataFrame([("key7", -7), (None, 1), ("key7", -9)], KV))
+    assert {r.k: r.v for r in got.collect()} == every | {"key7": -7, "": 1} and got.count() == 501
+    assert len(before & set(store.table.folders())) >= 14
+    version = store.table.current_version()
+    assert store.upsert(spark.createDataFrame([], KV)).count() == 501 and store.table.current_version() == version
 
 
 def test_names_update_recomputes_every_row(spark, scratch):
@@ -163,12 +201,14 @@ def test_backfill_matches_daily_runs_and_replaces_only_its_days(spark, scratch):
         expected += [(day,) + tuple(r) for r in named_report(t, params).collect()]
         day += dt.timedelta(days=1)
     assert rows(out) == normalized(expected)
-    # Rerun a sub-range on changed inputs: only those report days change.
+    # Rerun a sub-range on changed inputs: only those report days change, and only they are written.
+    before = {folder for folder in target.folders() if not folder.endswith(("2024-03-20", "2024-03-21"))}
     fewer = t.replace(sends=t.sends.where(F.col("tx_id") != 3))
     rerun = backfill.backfill_report(fewer, dt.date(2024, 3, 20), dt.date(2024, 3, 21), target, app="MKT", days=3)
     kept = [r for r in expected if not (dt.date(2024, 3, 20) <= r[0] <= dt.date(2024, 3, 21))]
     fresh = backfill.backfill_rows(fewer, dt.date(2024, 3, 20), dt.date(2024, 3, 21), "MKT", 3)
     assert rows(rerun) == normalized(kept + [tuple(r) for r in fresh.collect()])
+    assert before and before <= set(target.folders())
 
 
 def test_incremental_equals_full_refresh_after_changes(spark, scratch):
