@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailroll.operators.sinks import KeyedStore, VersionedTable, job_folder
-from mailroll.plans import backfill, export, incremental, messages, quality, refresh, report, rollups, runlog
+from mailroll.plans import backfill, export, incremental, messages, quality, refresh, report, rollups, runlog, source_copy
 from mailroll.plans.params import params_from_session
 from mailroll.schemas import TABLE_SCHEMAS
 from mailroll.sources.tables import ReportTables, check_every_file, read_table, table_path
@@ -25,10 +25,26 @@ from mailroll.streaming import jobs as streams
 
 
 def _tables(spark: SparkSession, folder: str) -> ReportTables:
-    """The raw files in ``folder``, or with ``mailroll.tables=stored`` the typed tables loaded from them."""
-    if spark.conf.get("mailroll.tables", "files") == "stored":
+    """The raw files in ``folder``, or what ``mailroll.tables`` names instead.
+
+    ``stored``: the typed tables loaded from these files; ``catalog``: the
+    named copies of a database's tables; ``database``: the tables of the
+    database at ``mailroll.database.url`` themselves.
+    """
+    source = spark.conf.get("mailroll.tables", "files")
+    if source == "files":
+        return ReportTables.from_folder(spark, folder)
+    if source == "stored":
         return _stored_tables(spark, folder)
-    return ReportTables.from_folder(spark, folder)
+    if source == "catalog":
+        return source_copy.copied_tables(spark)
+    if source == "database":
+        return _database(spark)
+    raise ValueError(f"mailroll.tables is {source!r}; it can be files, stored, catalog or database")
+
+
+def _database(spark: SparkSession) -> ReportTables:
+    return ReportTables.from_database(spark, spark.conf.get("mailroll.database.url"), int(spark.conf.get("mailroll.database.parts", "8")))
 
 
 def _typed_table(spark: SparkSession, folder: str, table: str) -> VersionedTable:
@@ -113,8 +129,25 @@ def campaign_nightly_run(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.refresh_report(_stored_tables(spark, folder), params_from_session(spark), target)
 
 
+def source_tables_copy(spark: SparkSession, folder: str) -> DataFrame:
+    """Copies the tables of the database at ``mailroll.database.url`` into named catalog tables; a summary of each."""
+    return source_copy.copy_tables(spark, _database(spark), job_folder(spark, folder, "source_copies"))
+
+
 def campaign_report_store(spark: SparkSession, folder: str) -> DataFrame:
-    """Upserts the whole report into the keyed store that dashboards read."""
+    """Upserts the whole report into the keyed store that dashboards read.
+
+    With ``mailroll.store.format`` the rows go through that Spark connector,
+    whose options are the settings ``mailroll.store.option.<name>``, and are
+    read back from it.
+    """
+    connector = spark.conf.get("mailroll.store.format", None)
+    if connector:
+        prefix = "mailroll.store.option."
+        options = {key.removeprefix(prefix): value for key, value in spark.conf.getAll.items() if key.startswith(prefix)}
+        batch = export.store_batch(_tables(spark, folder), params_from_session(spark))
+        export.write_to_connector(batch, connector, export.STORE_KEYS, **options)
+        return spark.read.format(connector).options(**options).load()
     store = export.report_store(spark, job_folder(spark, folder, "campaign_store"))
     return export.store_report(_tables(spark, folder), params_from_session(spark), store)
 

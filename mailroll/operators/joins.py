@@ -19,7 +19,7 @@ sort-merge join, where Spark splits the rows of a hot ``tx_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailroll.operators.dimensions import bounded_broadcast
@@ -81,6 +81,34 @@ def with_weights(joined: DataFrame, columns: list[str]) -> DataFrame:
     return joined.select(*columns, *weights)
 
 
+#: Sends of one message from which on they are joined apart, and messages whose sends are counted at once.
+FREQUENT_SENDS = 1_000_000
+COUNTED_MESSAGES = 10_000
+
+
+def frequent_messages(sends: DataFrame, least: int) -> list[int]:
+    """The message ids with at least about ``least`` sends each, 100 at most, found with a small sketch for each task."""
+    found = sends.select(F.expr(f"approx_top_k(tx_id, 100, {COUNTED_MESSAGES})")).first()[0]
+    return [row["item"] for row in found if row["item"] is not None and row["count"] >= least]
+
+
+def weighted_sends_by_message(sends: DataFrame, templates: DataFrame, optins: DataFrame, optouts: DataFrame) -> DataFrame:
+    """:func:`weighted_sends` for tables that are stored bucketed by ``tx_id``: no send is shuffled.
+
+    Buckets can't be split, so the sends of very frequent messages are joined
+    apart, with those messages' summaries at hand in every task.
+    """
+    with_template, tracking = join_templates(sends, templates), tracking_per_message(optins, optouts)
+    frequent = frequent_messages(sends, FREQUENT_SENDS)
+    if not frequent:
+        return attach_tracking(with_template, tracking)
+    apart: Column = F.col("tx_id").isin(frequent)
+    rest = attach_tracking(with_template.where(~F.coalesce(apart, F.lit(False))), tracking)
+    # At most 100 messages; their ids also keep the scans to the files' parts that can hold them.
+    own = tracking_per_message(optins.where(apart), optouts.where(apart))
+    return rest.unionByName(attach_tracking(with_template.where(apart), F.broadcast(own)))
+
+
 def weighted_sends(
     sends: DataFrame,
     templates: DataFrame,

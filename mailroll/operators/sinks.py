@@ -331,4 +331,4 @@ def upsert_by_key(current: DataFrame, batch: DataFrame, keys: list[str]) -> Data
         latest = batch.select(*keys).distinct()
     latest = latest.select(*batch.columns)
     kept = current.join(latest.select(*keys), keys, "left_anti")
-    return kept.unionByName(latest)
+    return kept.select(*current.columns).unionByName(latest)

@@ -31,7 +31,7 @@ from mailroll.operators.aggregates import (
     rate_expressions,
     total_expressions,
 )
-from mailroll.operators.joins import SEND_COLUMNS, weighted_sends
+from mailroll.operators.joins import SEND_COLUMNS, weighted_sends, weighted_sends_by_message
 from mailroll.operators.lookups import add_names
 from mailroll.plans.params import ReportParams
 from mailroll.schemas import NAMED_REPORT_COLUMNS, REPORT_COLUMNS
@@ -74,7 +74,8 @@ def report_inputs(
         sends = window_filter(sends, params, by_app)
     elif by_app:
         raise ValueError("an application filter needs report parameters")
-    return weighted_sends(sends, tables.templates, tables.optins, tables.optouts)
+    join = weighted_sends_by_message if tables.stored_by_message else weighted_sends
+    return join(sends, tables.templates, tables.optins, tables.optouts)
 
 
 def with_group_keys(weighted: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Readers: typed Parquet and catalog tables, and JDBC databases."""
 
 from mailroll.sources.catalog import save_typed_tables
-from mailroll.sources.jdbc import read_query, read_query_in_ranges
+from mailroll.sources.jdbc import read_by_key, read_query
 from mailroll.sources.tables import (
     ReportTables,
     SchemaMismatchError,
@@ -18,8 +18,8 @@ __all__ = [
     "check_compatible",
     "conform",
     "read_catalog_table",
+    "read_by_key",
     "read_query",
-    "read_query_in_ranges",
     "save_typed_tables",
     "read_table",
     "table_path",

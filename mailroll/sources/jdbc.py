@@ -1,11 +1,4 @@
-"""JDBC sources: a query evaluated by a remote database, read in parallel ranges.
-
-Spark sends the query as a derived table; with a numeric partition column
-and its bounds it issues ``num_partitions`` range queries
-(``col < b1 OR col IS NULL``, ``b1 <= col < b2``, ..., ``col >= bn``), so the
-ranges cover every row exactly once whatever the bounds, and each range is
-fetched by its own task.  Bounds only balance the ranges.
-"""
+"""JDBC sources: queries evaluated by a remote database, and whole tables read in parallel ranges."""
 
 from __future__ import annotations
 
@@ -24,26 +17,26 @@ def read_query(spark: SparkSession, url: str, query: str, **options: str) -> Dat
     )
 
 
-def read_query_in_ranges(
-    spark: SparkSession,
-    url: str,
-    query: str,
-    partition_column: str,
-    lower: int,
-    upper: int,
-    num_partitions: int,
-    **options: str,
-) -> DataFrame:
-    """Rows of ``query`` read as ``num_partitions`` ranges of ``partition_column``."""
-    return (
-        spark.read.format("jdbc")
-        .option("url", url)
-        .option("dbtable", f"({query}) ranged")
-        .option("partitionColumn", partition_column)
-        .option("lowerBound", str(lower))
-        .option("upperBound", str(max(upper, lower + 1)))
-        .option("numPartitions", str(num_partitions))
-        .option("preferTimestampNTZ", "true")
-        .options(**options)
-        .load()
-    )
+#: One row in about so many is looked at to find even ranges.
+SAMPLED = 500
+
+
+def even_cuts(spark: SparkSession, url: str, table: str, key: str, parts: int, **options: str) -> list[int]:
+    """Keys that cut ``table`` into at most ``parts`` ranges of about as many rows each.
+
+    The database picks rows by a hash of the whole-number ``key``, so gaps,
+    outliers and steps in the keys don't matter.
+    """
+    chosen = f'MOD(MOD(ABS("{key}"), 1000003) * 7919, 1000003) < {1000003 // SAMPLED}'
+    sample = read_query(spark, url, f'SELECT "{key}" FROM {table} WHERE {chosen}', **options)
+    shares = [i / parts for i in range(1, parts)]
+    return sorted({int(cut) for cut in sample.approxQuantile(key, shares, 0.1 / parts)}) if shares else []
+
+
+def read_by_key(spark: SparkSession, url: str, table: str, key: str, parts: int, **options: str) -> DataFrame:
+    """All rows of ``table``, each once, read by up to ``parts`` tasks in ranges of ``key``; NULL keys are in the first."""
+    cuts = even_cuts(spark, url, table, key, parts, **options)
+    column = f'"{key}"'
+    ranges = [f"{column} >= {low} AND {column} < {high}" for low, high in zip(cuts, cuts[1:])]
+    predicates = [f"{column} < {cuts[0]} OR {column} IS NULL", *ranges, f"{column} >= {cuts[-1]}"] if cuts else ["1 = 1"]
+    return spark.read.option("preferTimestampNTZ", "true").options(**options).jdbc(url, table, predicates=predicates)

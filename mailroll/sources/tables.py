@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mailroll.schemas import KEEP_EMPTY_TEXT, TABLE_SCHEMAS
+from mailroll.sources.jdbc import read_by_key, read_query
 
 
 class SchemaMismatchError(ValueError):
@@ -116,6 +117,9 @@ class ReportTables:
 
     NAMES = tuple(TABLE_SCHEMAS)
 
+    #: Whether sends and their tracking are stored bucketed by message id.
+    stored_by_message = False
+
     def __init__(self, **tables: DataFrame | Callable[[], DataFrame]):
         unknown = set(tables) - set(self.NAMES)
         if unknown:
@@ -145,11 +149,28 @@ class ReportTables:
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, names: dict[str, str] | None = None) -> "ReportTables":
-        """Reads catalog tables, by default named like the inputs, on first use."""
+        """Reads catalog tables, by default named like the inputs, on first use.
+
+        They are taken to be stored by message id, as
+        :func:`mailroll.sources.catalog.save_typed_tables` stores them.
+        """
         names = names or {}
-        return cls(
-            **{t: functools.partial(read_catalog_table, spark, t, names.get(t, t)) for t in cls.NAMES}
-        )
+        tables = cls(**{t: functools.partial(read_catalog_table, spark, t, names.get(t, t)) for t in cls.NAMES})
+        tables.stored_by_message = True
+        return tables
+
+    @classmethod
+    def from_database(cls, spark: SparkSession, url: str, parts: int = 8, **options: str) -> "ReportTables":
+        """Reads the tables of a database by JDBC, on first use; those that grow in ``parts`` ranges of ``tx_id``."""
+
+        def read(table: str) -> DataFrame:
+            ranged = "tx_id" in TABLE_SCHEMAS[table].fieldNames()
+            rows = read_by_key(spark, url, table, "tx_id", parts, **options) if ranged else read_query(spark, url, f"SELECT * FROM {table}", **options)
+            # Joined to '', text isn't compared by the database, which may ignore blanks at its end.
+            texts = {f.name: F.concat(f.name, F.lit("")) for f in rows.schema.fields if isinstance(f.dataType, T.StringType)}
+            return conform(rows.withColumns(texts), table, table)
+
+        return cls(**{t: functools.partial(read, t) for t in cls.NAMES})
 
     def replace(self, **changes: DataFrame) -> "ReportTables":
         sources = {**self._sources, **{k: v for k, v in self._loaded.items()}, **changes}

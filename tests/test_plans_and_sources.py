@@ -114,6 +114,27 @@ def test_bucketed_catalog_tables_need_no_exchange_of_raw_rows(spark, sf0001, scr
     assert got == expected
 
 
+def test_frequent_messages_of_bucketed_tables_are_joined_apart(spark, monkeypatch):
+    from builders import tables
+    from compare import normalized
+    from mailroll.operators import joins
+    from mailroll.operators.joins import SEND_COLUMNS, weighted_sends, weighted_sends_by_message
+
+    # Made-up rows: message 7 is sent 60 times, message 8 twice.
+    send = lambda tx: (tx, 1, "AEDW", "t", "m", "JC000001_001.shp", "T", "EMAIL", REPORT_TIME, 3, 1, 1)
+    made = tables(
+        spark, sends=[send(tx) for tx in [7] * 60 + [8, 8, 9, 10]], templates=[(1, 1, "s", "K1", "C")],
+        optins=[(7, "N", *"YYYYYY"), (7, *"YYYYYYY"), (9, *"NNNNNNN")], optouts=[(7, "a@example.com"), (8, None)],
+    )
+    inputs = made.sends.select(*SEND_COLUMNS), made.templates, made.optins, made.optouts
+    monkeypatch.setattr(joins, "FREQUENT_SENDS", 50)
+    assert joins.frequent_messages(made.sends, 50) == [7] and joins.frequent_messages(made.sends.limit(0), 1) == []
+    apart = weighted_sends_by_message(*inputs)
+    assert "Union" in plan_text(apart)
+    rows = lambda df: normalized([tuple(r) for r in df.collect()])
+    assert rows(apart) == rows(weighted_sends(*inputs))
+
+
 def test_broadcast_only_within_row_and_byte_bounds(spark):
     from mailroll.operators.dimensions import bounded_broadcast
 
