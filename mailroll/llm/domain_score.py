@@ -7,6 +7,10 @@ target's size so that both models are equally sure of what they have seen.  A
 document's score is the mean over its words of the loss under the target minus
 that under the background: the lower, the more it reads like the target.
 
+No document is scored by its own words.  All documents are dealt into two
+halves by their texts, copies together, and each half is scored with models
+counted on the other.
+
 Words and bigrams are counted under their 64-bit hashes, as many as the
 documents have.  Each task gathers texts to chunks and sends every distinct
 n-gram of a chunk once, with its counts there, to the bucket of its hash.  The
@@ -37,9 +41,14 @@ SMOOTHING = 5.0
 _BEGINNING = np.uint64(0x6A09E667F3BCC909)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
-_ASKED = "bucket int, chunk long, names binary, counts binary, texts binary"
-_ANSWERED = "bucket int, chunk long, counts binary, texts binary"
-_ASKED_SCHEMA = pa.schema([("bucket", pa.int32()), ("chunk", pa.int64()), ("names", pa.binary()), ("counts", pa.binary()), ("texts", pa.binary())])
+_ASKED = "bucket int, chunk long, half int, names binary, counts binary, texts binary"
+_ANSWERED = "bucket int, chunk long, half int, counts binary, texts binary"
+_ASKED_SCHEMA = pa.schema(
+    [("bucket", pa.int32()), ("chunk", pa.int64()), ("half", pa.int32()), ("names", pa.binary()), ("counts", pa.binary()), ("texts", pa.binary())]
+)
+#: The half of texts that the models aren't counted on; they are scored with all counts.
+_OUTSIDE = 2
+_HALF = "pmod(xxhash64(cast(text as string)), 2)"
 
 
 def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -51,17 +60,18 @@ def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of a task in batches of about ``CHUNK_TEXT_BYTES`` of text."""
-    held, size = [], 0
+    """The rows of a task in batches of about ``CHUNK_TEXT_BYTES`` of text, all of one half."""
+    held, sizes = {}, {}
     for batch in batches:
         for piece in text_pieces(batch):
-            held.append(piece)
-            size += pc.sum(pc.binary_length(piece["text"])).as_py() or 0
-            if size >= CHUNK_TEXT_BYTES:
-                yield pa.concat_batches(held)
-                held, size = [], 0
-    if held:
-        yield pa.concat_batches(held)
+            for half in pc.unique(piece["half"]).to_pylist():
+                own = piece.filter(pc.equal(piece["half"], half))
+                held.setdefault(half, []).append(own)
+                sizes[half] = sizes.get(half, 0) + (pc.sum(pc.binary_length(own["text"])).as_py() or 0)
+                if sizes[half] >= CHUNK_TEXT_BYTES:
+                    yield pa.concat_batches(held.pop(half))
+                    sizes[half] = 0
+    yield from map(pa.concat_batches, held.values())
 
 
 def _flags(column: pa.Array) -> np.ndarray:
@@ -82,12 +92,14 @@ def _unpack(data: pa.Scalar, kind: type) -> np.ndarray:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct words of each chunk; rows without a word carry the numbers of words in a half."""
     for chunk in _chunks(batches):
         words = split_words(*text_bytes(chunk["text"]))
-        names, place = np.unique(words.hashes, return_inverse=True)
-        chosen = np.repeat(_flags(chunk["target"]), np.diff(words.first))
-        counts = [np.bincount(x, minlength=len(names)) for x in (place, place[chosen])]
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (names.view(np.int64), *counts)], names=["word", "n", "n_target"])
+        names, sizes = np.unique(words.hashes), np.diff(words.first)
+        none = pa.nulls(len(names), pa.int64())
+        columns = [[None], [chunk["half"][0].as_py()], [int(sizes.sum())], [int(sizes[_flags(chunk["target"])].sum())]]
+        columns = [pa.concat_arrays([pa.array(x, pa.int64()), y]) for x, y in zip(columns, (pa.array(names.view(np.int64)), none, none, none))]
+        yield pa.RecordBatch.from_arrays(columns, names=["word", "half", "n", "n_target"])
 
 
 def _ask(buckets: int):
@@ -112,59 +124,68 @@ def _ask(buckets: int):
                 counts += [np.bincount(x, minlength=len(names)) for x in (np.concatenate((words, pairs)), before)]
             cuts = np.concatenate(([0], np.searchsorted(names, edges), [len(names)]))
             # Without a number, a chunk gets no answer.
-            number = part << 32 | at if _flags(chunk["scored"]).any() else None
+            half, number = chunk["half"][0].as_py(), part << 32 | at if _flags(chunk["scored"]).any() else None
             for i in np.flatnonzero(np.diff(cuts)):
                 own = slice(cuts[i], cuts[i + 1])
-                row = {"bucket": i, "chunk": number, "names": _pack(names[own]), "counts": _pack(np.concatenate([x[own] for x in counts])), "texts": None}
+                row = {"bucket": i, "chunk": number, "half": half, "names": _pack(names[own]), "counts": _pack(np.concatenate([x[own] for x in counts])), "texts": None}
                 yield pa.RecordBatch.from_pylist([row], _ASKED_SCHEMA)
             if number is not None:
                 sink = pa.BufferOutputStream()
                 with pa.ipc.new_stream(sink, chunk.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6))) as stream:
                     stream.write_batch(chunk)
-                row = {"bucket": (part + at) % buckets, "chunk": number, "names": None, "counts": None, "texts": sink.getvalue().to_pybytes()}
+                row = {"bucket": (part + at) % buckets, "chunk": number, "half": half, "names": None, "counts": None, "texts": sink.getvalue().to_pybytes()}
                 yield pa.RecordBatch.from_pylist([row], _ASKED_SCHEMA)
 
     return scan
 
 
 def _answer(group: pa.Table) -> pa.Table:
-    """Of one bucket: the total counts of the n-grams that each chunk sent, in the same order; texts as they are."""
+    """Of one bucket: the counts that the n-grams each chunk sent have outside its half, in the same order; texts as they are."""
     texts, asked = group.filter(pc.is_valid(group["texts"])), group.filter(pc.is_valid(group["names"]))
-    columns = ["bucket", "chunk", "counts", "texts"]
+    columns = ["bucket", "chunk", "half", "counts", "texts"]
     if not asked.num_rows:
         return texts.select(columns)
     names = [_unpack(x, np.uint64) for x in asked["names"]]
     ends = np.cumsum([len(x) for x in names])
     counts = np.concatenate([_unpack(x, np.int64).reshape(4, -1) for x in asked["counts"]], axis=1)
     known, place = np.unique(np.concatenate(names), return_inverse=True)
-    total = np.stack([np.bincount(place, x, len(known)).astype(np.int64) for x in counts])
-    answers = [_pack(total[:, place[end - len(x): end]].ravel()) for x, end in zip(names, ends)]
+    halves = asked["half"].to_pylist()
+    half = np.repeat(halves, [len(x) for x in names])
+    totals = [np.stack([np.bincount(place[half == i], x[half == i], len(known)).astype(np.int64) for x in counts]) for i in (0, 1)]
+    others = {0: totals[1], 1: totals[0], _OUTSIDE: totals[0] + totals[1]}
+    answers = [_pack(others[i][:, place[end - len(x): end]].ravel()) for x, end, i in zip(names, ends, halves)]
     asked = asked.set_column(asked.schema.get_field_index("counts"), "counts", pa.array(answers, group.schema.field("counts").type))
     return pa.concat_tables([texts, asked.filter(pc.is_valid(asked["chunk"]))]).select(columns)
 
 
 @dataclass
 class WordModels:
-    """The documents that both models are counted on, their words in background and target, and how many are distinct."""
+    """The documents that both models are counted on, each half's words in background and target, and how many are distinct."""
 
     docs: DataFrame
-    words: int
-    target_words: int
+    words: tuple[int, int]
+    target_words: tuple[int, int]
     vocabulary: int
 
-    def losses(self, model: int, words: np.ndarray, before: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-        """Loss of each word under the background (0) or the target (1), by the counts of its n-grams there."""
-        scale = 1 if model else self.target_words / max(1, self.words)
-        single = (scale * words + 1) / (self.target_words + max(1, self.vocabulary))
-        return -np.log((scale * pairs + SMOOTHING * single) / (scale * before + SMOOTHING))
+    def without(self, half: int) -> tuple[int, int]:
+        """Words of background and target outside a half."""
+        return tuple(sum(n for i, n in enumerate(sizes) if i != half) for sizes in (self.words, self.target_words))
+
+
+def _losses(sizes: tuple[int, int], vocabulary: int, model: int, words: np.ndarray, before: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Loss of each word under the background (0) or the target (1), by the counts of its n-grams there."""
+    scale = 1 if model else sizes[1] / max(1, sizes[0])
+    single = (scale * words + 1) / (sizes[1] + max(1, vocabulary))
+    return -np.log((scale * pairs + SMOOTHING * single) / (scale * before + SMOOTHING))
 
 
 def count_models(docs: DataFrame) -> WordModels:
     """Models of all of ``docs(text, target)``; rows whose ``target`` is true make up the target model."""
-    rows = docs.select(F.col("text").cast("string").alias("text"), F.coalesce("target", F.lit(False)).alias("target"))
-    words = rows.mapInArrow(_count_words, "word long, n long, n_target long").groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
-    total = words.agg(F.sum("n"), F.sum("n_target"), F.count("*")).first()
-    return WordModels(docs, *(x or 0 for x in total))
+    rows = docs.selectExpr("cast(text as string) text", "coalesce(target, false) target", f"{_HALF} half")
+    counts = rows.mapInArrow(_count_words, "word long, half long, n long, n_target long").groupBy("word", "half").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
+    sums = [F.coalesce(F.sum(F.when(F.col("half") == half, F.col(name))), F.lit(0)) for name in ("n", "n_target") for half in (0, 1)]
+    *sizes, vocabulary = counts.agg(*sums, F.count("word")).first()
+    return WordModels(docs, tuple(sizes[:2]), tuple(sizes[2:]), vocabulary)
 
 
 def score_domain(docs: DataFrame, models: WordModels) -> DataFrame:
@@ -172,17 +193,18 @@ def score_domain(docs: DataFrame, models: WordModels) -> DataFrame:
 
     A null text, or one without words, has a difference of 0, and so has every
     text if there is no target document.  If ``docs`` is the very table that
-    the models are counted on, its texts are read once for both.
+    the models are counted on, its texts are read once for both, and each is
+    scored with the counts of the half it isn't in; other texts with all counts.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     text, target = "cast(text as string) text", "coalesce(target, false) target"
     if docs is models.docs:
-        rows = docs.selectExpr("doc_id", text, "true counted", target, "true scored")
+        rows = docs.selectExpr("doc_id", text, "true counted", target, "true scored", f"{_HALF} half")
     else:
-        counted = models.docs.selectExpr(f"cast(null as {kind}) doc_id", text, "true counted", target, "false scored")
-        rows = counted.union(docs.selectExpr("doc_id", text, "false counted", "false target", "true scored"))
+        counted = models.docs.selectExpr(f"cast(null as {kind}) doc_id", text, "true counted", target, "false scored", f"{_HALF} half")
+        rows = counted.union(docs.selectExpr("doc_id", text, "false counted", "false target", "true scored", f"{_OUTSIDE}L half"))
     buckets = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_TEXT_BYTES
-    words, target_words, vocabulary = models.words, models.target_words, models.vocabulary
+    sizes, vocabulary = [models.without(half) for half in (0, 1, _OUTSIDE)], models.vocabulary
 
     def score(group: pa.Table) -> pa.Table:
         answers = group.filter(pc.is_valid(group["counts"])).sort_by("bucket")
@@ -192,9 +214,9 @@ def score_domain(docs: DataFrame, models: WordModels) -> DataFrame:
         if len(ngrams):
             total = np.concatenate([_unpack(x, np.int64).reshape(4, -1) for x in answers["counts"]], axis=1)
             place = np.unique(ngrams, return_inverse=True)[1]
-            models = WordModels(None, words, target_words, vocabulary)
+            own_sizes = sizes[chunk["half"][0].as_py()]
             single, before, pairs = np.split(place, 3)
-            background, target = (models.losses(i, own[single], as_before[before], own[pairs]) for i, (own, as_before) in enumerate((total[:2], total[2:])))
+            background, target = (_losses(own_sizes, vocabulary, i, own[single], as_before[before], own[pairs]) for i, (own, as_before) in enumerate((total[:2], total[2:])))
             gap = np.concatenate((gap, np.cumsum(target - background)))
         mean = (gap[first[1:]] - gap[first[:-1]]) / np.maximum(1, n)
         found = pa.table({"doc_id": chunk["doc_id"], "n_words": pa.array(n, pa.int64()), "difference": pa.array(mean)})

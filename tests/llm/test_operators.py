@@ -306,33 +306,47 @@ def test_domain_score_prefers_the_target(spark):
     assert max(found[i] for i in range(1, 200, 2)) < min(found[i] for i in range(0, 200, 2))
 
 
+def test_domain_score_does_not_tell_whether_a_document_is_in_the_target(spark):
+    rng = random.Random(8)
+    # Made-up texts of one kind, half of them in the target, each with words of its own; and texts of another kind.
+    text = lambda i, words: " ".join(rng.choices(words, k=60) + [f"own{i}x{j}" for j in range(20)])
+    rows = [(i, text(i, WORDS[:100]), i % 2 == 0) for i in range(400)] + [(i, text(i, WORDS[100:200]), False) for i in range(400, 800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, target boolean")
+    found = {r.doc_id: r.difference for r in domain_score.score_domain(docs, domain_score.count_models(docs)).collect()}
+    inside, outside, other = (np.mean([found[i] for i in ids]) for ids in (range(0, 400, 2), range(1, 400, 2), range(400, 800)))
+    assert abs(inside - outside) < 0.05 * (other - outside)
+
+
 def test_domain_score_counts_every_word_and_bigram_by_itself(spark, monkeypatch):
     rng = random.Random(6)
     texts = [" ".join(rng.choices(WORDS[: 40 + i], k=rng.randint(1, 50))) for i in range(120)] + [None, " ", "W1 w1"]
     rows = [(i, text, i % 3 == 0) for i, text in enumerate(texts)]
-    counts = [Counter(), Counter()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, target boolean").repartition(3)
+    halves = {r.doc_id: r.half for r in docs.selectExpr("doc_id", "pmod(xxhash64(text), 2) half").collect()}
+    # Of the texts outside half 0, outside half 1, and of all.
+    counts = [[Counter(), Counter()] for _ in range(3)]
     grams = lambda words: [gram for a, b in zip([None, *words], words) for gram in (b, ("before", a), (a, b))]
-    for _, text, target in rows:
+    for i, text, target in rows:
         for model in range(1 + target):
-            counts[model].update(grams(_lower(text).split()))
-    size = [sum(n for gram, n in c.items() if isinstance(gram, str)) for c in counts]
-    vocabulary = sum(isinstance(gram, str) for gram in counts[0])
-
-    def loss(model, a, b):
-        scale = 1 if model else size[1] / size[0]
-        seen = lambda gram: scale * counts[model][gram]
+            for half in {0, 1, 2} - {halves[i]}:
+                counts[half][model].update(grams(_lower(text).split()))
+    sizes = [[sum(n for gram, n in c.items() if isinstance(gram, str)) for c in models] for models in counts]
+    vocabulary = sum(isinstance(gram, str) for gram in counts[2][0])
+
+    def loss(half, model, a, b):
+        size, scale = sizes[half], 1 if model else sizes[half][1] / sizes[half][0]
+        seen = lambda gram: scale * counts[half][model][gram]
         return -math.log((seen((a, b)) + 5 * (seen(b) + 1) / (size[1] + vocabulary)) / (seen(("before", a)) + 5))
 
-    def difference(text):
+    def difference(text, half=2):
         words = _lower(text).split()
-        return sum(loss(1, a, b) - loss(0, a, b) for a, b in zip([None, *words], words)) / max(1, len(words))
+        return sum(loss(half, 1, a, b) - loss(half, 0, a, b) for a, b in zip([None, *words], words)) / max(1, len(words))
 
     monkeypatch.setattr(domain_score, "BUCKET_TEXT_BYTES", 2000)
-    docs = spark.createDataFrame(rows, "doc_id long, text string, target boolean").repartition(3)
     others = spark.createDataFrame([("a", "w1 w2 unseen w3"), ("b", None), (None, texts[5])], "doc_id string, text string")
     models = domain_score.count_models(docs)
     found = {r.doc_id: r.difference for r in domain_score.score_domain(docs, models).collect()}
-    assert found == pytest.approx({i: difference(text) for i, text, _ in rows})
+    assert found == pytest.approx({i: difference(text, halves[i]) for i, text, _ in rows})
     found = {r.doc_id: r.difference for r in domain_score.score_domain(others, models).collect()}
     assert found == pytest.approx({r.doc_id: difference(r.text) for r in others.collect()})
 
