@@ -47,7 +47,7 @@ BUCKET_TEXT_BYTES = 8 << 20
 #: Documents whose shared tokens one task adds up.
 COUNTED_DOCS = 10_000
 #: Tokens a task gathers before it passes them on, and tokens in a comparison block.
-GATHERED_TOKENS = 1_000_000
+GATHERED_TOKENS = 700_000
 BLOCK_TOKENS = 500_000
 
 _TEXT = "doc_id long, n_shingles long, set_a long, set_b long, shared long"

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 WHITE_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 #: Bytes hashed at once; bounds the temporary arrays however long a text is.
-HASHED_BYTES = 1 << 21
+HASHED_BYTES = 1 << 18
 
 _LOWER = np.arange(256, dtype=np.uint64)
 _LOWER[0x41:0x5B] += 0x20
@@ -108,7 +108,7 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(out), first
 
 
-def text_pieces(batch: pa.RecordBatch, limit: int = 2 << 20, column: str = "text") -> Iterator[pa.RecordBatch]:
+def text_pieces(batch: pa.RecordBatch, limit: int = 1 << 20, column: str = "text") -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows of about ``limit`` bytes of text (or of another column), one row at least."""
     ends = np.cumsum([0 if n is None else n for n in pc.binary_length(batch[column]).to_pylist()])
     start = 0
