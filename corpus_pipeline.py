@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from mailroll.llm import bloom, byte_bpe, decontamination, exact_copies, jaccard_join, quality_model
 from mailroll.llm.queries import MIN_QUALITY, read_table, vocabulary
-from mailroll.llm.shared_files import new_folder
+from mailroll.llm.shared_files import new_folder, stored
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,7 +43,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document and the digest of what they decode to; a null text has no tokens."""
     ranks = vocabulary("byte_bpe_50k.tiktoken")
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
+    # Stored in between, so that no task needs a Python process for encoding and one for decoding at once.
+    decoded = byte_bpe.decode(stored(byte_bpe.encode(docs, ranks)), ranks)
     return decoded.select("doc_id", "n_tokens", "ids", F.sha2("decoded", 256).alias("text_sha256"))
 
 
