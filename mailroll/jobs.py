@@ -217,6 +217,10 @@ def template_window_totals(spark: SparkSession, folder: str) -> DataFrame:
     return rollups.template_window_totals(_tables(spark, folder), params_from_session(spark))
 
 
+def template_period_change(spark: SparkSession, folder: str) -> DataFrame:
+    return rollups.template_period_change(_tables(spark, folder), params_from_session(spark))
+
+
 def campaign_cycle_totals(spark: SparkSession, folder: str) -> DataFrame:
     return rollups.campaign_cycle_totals(_tables(spark, folder), params_from_session(spark))
 
@@ -272,12 +276,16 @@ def orphan_tracking_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_send_ids(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.repeated_send_ids(_tables(spark, folder))
+    """Repeated ids of the raw sends, whose empty texts differ from missing ones, or of the tables named instead."""
+    if spark.conf.get("mailroll.tables", "files") == "files":
+        return quality.repeated_send_ids(read_table(spark, "sends", table_path(folder, "sends"), as_stored=True))
+    return quality.repeated_send_ids(_tables(spark, folder).sends)
 
 
 def send_date_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    earliest = spark.conf.get("mailroll.dates.earliest", quality.PLAUSIBLE_EARLIEST.isoformat(sep=" "))
-    latest = spark.conf.get("mailroll.dates.latest", quality.PLAUSIBLE_LATEST.isoformat(sep=" "))
+    first, last = quality.plausible_span(params_from_session(spark).as_of)
+    earliest = spark.conf.get("mailroll.dates.earliest", first.isoformat(sep=" "))
+    latest = spark.conf.get("mailroll.dates.latest", last.isoformat(sep=" "))
     return quality.send_date_anomalies(_tables(spark, folder), earliest, latest)
 
 
@@ -310,6 +318,11 @@ def optout_suppression_list(spark: SparkSession, folder: str) -> DataFrame:
     return quality.optout_suppression_list(_tables(spark, folder))
 
 
+def sends_after_optout(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages sent to opted-out addresses more than ``mailroll.grace_days`` days later."""
+    return quality.sends_after_optout(_tables(spark, folder), int(spark.conf.get("mailroll.grace_days", "10")))
+
+
 def optout_addresses_distinct(spark: SparkSession, folder: str) -> DataFrame:
     return quality.optout_addresses_distinct(_tables(spark, folder), params_from_session(spark))
 

@@ -270,17 +270,22 @@ class UpdateLog:
 def job_folder(spark: SparkSession, dataset: str, job: str) -> str:
     """Folder of a job's stored tables for one input dataset.
 
-    It lies in the folder that ``mailroll.state`` names, where later sessions
-    find it again, or else under this session's checkpoint folder.  Stored
-    tables of different input datasets never mix: the dataset's full address
-    is part of the folder name.
+    It lies in the folder that ``mailroll.state`` or the environment variable
+    ``MAILROLL_STATE`` names (a relative name: within the shared folder), or
+    else in the shared folder itself.  That is ``spark.checkpoint.dir`` as
+    configured, so later sessions find the tables again.  Stored tables of
+    different input datasets never mix: the dataset's full address is part of
+    the folder name.
     """
     import hashlib
 
     # Only a plain path depends on the working directory; an address such as hdfs://host/data is complete.
     address = dataset if "://" in dataset else os.path.abspath(dataset)
     digest = hashlib.sha1(address.rstrip("/").encode()).hexdigest()[:12]
-    root = spark.conf.get("mailroll.state", None) or f"{shared_folder(spark).rstrip('/')}/mailroll"
+    root = spark.conf.get("mailroll.state", None) or os.environ.get("MAILROLL_STATE") or "mailroll"
+    if "://" not in root and not os.path.isabs(root):
+        # Spark's own checkpoint folder is a new one, of random name, within the configured one in every session.
+        root = f"{(spark.conf.get('spark.checkpoint.dir', None) or shared_folder(spark)).rstrip('/')}/{root}"
     return f"{root.rstrip('/')}/{digest}/{job}"
 
 

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailroll.functions.measures import is_attempt
 from mailroll.functions.text import campaign_cycle, campaign_number, is_campaign_file
 from mailroll.functions.time import ntz_literal
 from mailroll.operators.dimensions import bounded_broadcast
@@ -24,10 +25,10 @@ from mailroll.plans.report import campaign_report, window_filter
 from mailroll.schemas import PREFERENCE_FLAGS
 from mailroll.sources.tables import ReportTables
 
-# Default plausible span of send times for the anomaly check: the shipped
-# data's reporting year.  Runs pass their own bounds.
-PLAUSIBLE_EARLIEST = dt.datetime(2026, 1, 1)
-PLAUSIBLE_LATEST = dt.datetime(2026, 12, 31, 23, 59, 59, 999999)
+
+def plausible_span(as_of: dt.datetime) -> tuple[dt.datetime, dt.datetime]:
+    """Send times that a report at ``as_of`` takes for plausible by default: its year and the year before."""
+    return dt.datetime(as_of.year - 1, 1, 1), dt.datetime(as_of.year, 12, 31, 23, 59, 59, 999999)
 
 
 def orphan_sends(tables: ReportTables) -> DataFrame:
@@ -53,32 +54,22 @@ def orphan_tracking_rows(tables: ReportTables) -> DataFrame:
     return per_message.join(known, "tx_id", "left_anti").select("source", "tx_id", "rows")
 
 
-def _versions_per_id(sends: DataFrame) -> DataFrame:
-    """``tx_id, rows, versions`` from grouping rows by all columns, then by id.
-
-    Grouping by all twelve columns first (NULLs compare equal in a grouping)
-    spreads a much-repeated id over many tasks by its distinct rows, and
-    partial aggregation collapses exact repeats before any shuffle.
-    """
-    versions = sends.groupBy(*sends.columns).agg(F.count(F.lit(1)).alias("copies"))
-    return versions.groupBy("tx_id").agg(
-        F.sum("copies").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("versions")
-    )
-
-
-def repeated_send_ids(tables: ReportTables) -> DataFrame:
+def repeated_send_ids(sends: DataFrame) -> DataFrame:
     """Transaction ids on two or more sends rows, with their number of distinct versions.
 
-    Rows are grouped by all columns first, which stays balanced under a hot id.
+    Rows of an id are told apart by 128 bits of hashes over all columns as
+    given, where NULL equals NULL only, so whole rows are never shuffled.
+    Grouping by id and hashes first spreads a much-repeated id over many tasks.
     """
-    return _versions_per_id(tables.sends).where(F.col("rows") >= 2)
+    # Hashes pass over NULLs, so which columns are NULL is hashed as well.
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in sends.columns])
+    hashes = [F.xxhash64(F.lit(seed), nulls, *sends.columns).alias(f"hash{seed}") for seed in (1, 2)]
+    versions = sends.select("tx_id", *hashes).groupBy("tx_id", "hash1", "hash2").agg(F.count(F.lit(1)).alias("copies"))
+    ids = versions.groupBy("tx_id").agg(F.sum("copies").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("versions"))
+    return ids.where(F.col("rows") >= 2)
 
 
-def send_date_anomalies(
-    tables: ReportTables,
-    earliest: dt.datetime | str = PLAUSIBLE_EARLIEST,
-    latest: dt.datetime | str = PLAUSIBLE_LATEST,
-) -> DataFrame:
+def send_date_anomalies(tables: ReportTables, earliest: dt.datetime | str, latest: dt.datetime | str) -> DataFrame:
     """Sends with a missing send time or one outside ``[earliest, latest]``."""
     lo, hi = ntz_literal(earliest), ntz_literal(latest)
     ts = F.col("sent_date")
@@ -199,14 +190,38 @@ def optout_addresses_approx(tables: ReportTables, params: ReportParams) -> DataF
     )
 
 
+def _optout_addresses(tables: ReportTables) -> DataFrame:
+    """``tx_id, address`` of every opt-out, once: lower case, without surrounding blanks, NULL and empty ones dropped."""
+    address = F.lower(F.regexp_replace("email_address", r"^[ \t\r\n]+|[ \t\r\n]+$", ""))
+    return tables.optouts.select("tx_id", address.alias("address")).where("address <> ''").distinct()
+
+
 def optout_suppression_list(tables: ReportTables) -> DataFrame:
     """Every address that ever opted out, once, with its messages and when they were sent.
 
     Case and surrounding blanks do not matter; NULL and empty addresses are dropped.
     """
-    address = F.lower(F.regexp_replace("email_address", r"^[ \t\r\n]+|[ \t\r\n]+$", ""))
-    outs = tables.optouts.select("tx_id", address.alias("address")).where("address <> ''").distinct()
+    outs = _optout_addresses(tables)
     sent = tables.sends.groupBy("tx_id").agg(F.min("sent_date").alias("first"), F.max("sent_date").alias("last"))
     return outs.join(sent, "tx_id", "left").groupBy("address").agg(
         F.count(F.lit(1)).alias("messages"), F.min("first").alias("first_sent"), F.max("last").alias("last_sent")
     )
+
+
+# Send time that the loader writes where it has none.
+LOADER_DATE = dt.datetime(1900, 1, 1)
+
+
+def sends_after_optout(tables: ReportTables, grace_days: int = 10) -> DataFrame:
+    """Messages attempted to an address over ``grace_days`` days after the first message through which it opted out.
+
+    A message was sent at the earliest time of its rows; those without any
+    are left out.  First times are joined back to the messages rather than
+    taken in a window, so an address with very many messages can be split.
+    """
+    time = F.when(F.col("sent_date") != ntz_literal(LOADER_DATE), F.col("sent_date"))
+    sent = tables.sends.groupBy("tx_id").agg(F.min(time).alias("sent_date"), F.max(is_attempt(F.col("status_id"))).alias("attempted"))
+    messages = _optout_addresses(tables).join(sent.where("sent_date IS NOT NULL"), "tx_id")
+    first = messages.groupBy("address").agg(F.min("sent_date").alias("optout_sent"))
+    late = F.col("sent_date") > F.col("optout_sent") + F.make_dt_interval(F.lit(grace_days))
+    return messages.where("attempted").join(first, "address").where(late).select("address", "tx_id", "sent_date", "optout_sent")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from mailroll.plans.quality import PLAUSIBLE_EARLIEST, PLAUSIBLE_LATEST
+from mailroll.plans.quality import plausible_span
 from mailroll.plans.report_sql import (
     APP,
     APP_WINDOW,
     CLEAN_INPUTS,
     CAMPAIGN_REPORT_SQL,
+    REPORT_TIME,
     jcn_cycle_sql,
     jcn_no_sql,
 )
@@ -35,9 +36,8 @@ SELECT source, tx_id, CAST(COUNT(*) AS BIGINT) AS rows
 FROM tr WHERE tx_id NOT IN (SELECT tx_id FROM s)
 GROUP BY 1, 2"""
 
-REPEATED_SEND_IDS_SQL = f"""
-WITH {CLEAN_INPUTS},
-v AS (SELECT tx_id, COUNT(*) AS copies FROM s GROUP BY ALL_COLUMNS)
+REPEATED_SEND_IDS_SQL = """
+WITH v AS (SELECT tx_id, COUNT(*) AS copies FROM sends GROUP BY ALL_COLUMNS)
 SELECT tx_id, CAST(SUM(copies) AS BIGINT) AS rows, CAST(COUNT(*) AS BIGINT) AS versions
 FROM v GROUP BY tx_id HAVING SUM(copies) >= 2""".replace(
     "GROUP BY ALL_COLUMNS",
@@ -45,16 +45,18 @@ FROM v GROUP BY tx_id HAVING SUM(copies) >= 2""".replace(
     "disp_template_name, del_medium, sent_date, status_id, opened, clicked",
 )
 
+EARLIEST, LATEST = (time.isoformat(sep=" ") for time in plausible_span(REPORT_TIME))
+
 SEND_DATE_ANOMALIES_SQL = f"""
 WITH {CLEAN_INPUTS}
 SELECT tx_id, sent_date, app_name,
        CASE WHEN sent_date IS NULL THEN 'missing'
-            WHEN sent_date < TIMESTAMP '{PLAUSIBLE_EARLIEST.isoformat(sep=' ')}' THEN 'too_early'
+            WHEN sent_date < TIMESTAMP '{EARLIEST}' THEN 'too_early'
             ELSE 'too_late' END AS reason
 FROM s
 WHERE sent_date IS NULL
-   OR sent_date < TIMESTAMP '{PLAUSIBLE_EARLIEST.isoformat(sep=' ')}'
-   OR sent_date > TIMESTAMP '{PLAUSIBLE_LATEST.isoformat(sep=' ')}'"""
+   OR sent_date < TIMESTAMP '{EARLIEST}'
+   OR sent_date > TIMESTAMP '{LATEST}'"""
 
 CAMPAIGN_FILE_FIELDS_SQL = f"""
 WITH {CLEAN_INPUTS}
@@ -127,3 +129,17 @@ SELECT t.template_id, CAST(COUNT(*) AS BIGINT) AS opt_out
 FROM oo JOIN s ON s.tx_id = oo.tx_id JOIN t ON t.seq_id = s.template_seq_id
 WHERE s.app_name = '{APP}' AND oo.email_address IS NOT NULL
 GROUP BY 1"""
+
+# With ten days of grace.
+SENDS_AFTER_OPTOUT_SQL = r"""
+WITH outs AS (
+  SELECT DISTINCT tx_id, LOWER(REGEXP_REPLACE(email_address, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g')) AS address FROM optouts),
+m AS (
+  SELECT tx_id, MIN(sent_date) FILTER (sent_date <> TIMESTAMP '1900-01-01 00:00:00') AS sent_date,
+         COALESCE(BOOL_OR(status_id IN (3, -9)), FALSE) AS attempted
+  FROM sends GROUP BY tx_id),
+a AS (
+  SELECT address, tx_id, sent_date, attempted, MIN(sent_date) OVER (PARTITION BY address) AS optout_sent
+  FROM outs JOIN m USING (tx_id) WHERE address <> '' AND sent_date IS NOT NULL)
+SELECT address, tx_id, sent_date, optout_sent FROM a
+WHERE attempted AND sent_date > optout_sent + INTERVAL 240 HOUR"""

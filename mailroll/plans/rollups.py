@@ -12,6 +12,8 @@ then re-aggregated, so the lookup touches aggregated rows only.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ from mailroll.functions.measures import (
     weighted_count,
 )
 from mailroll.functions.text import campaign_cycle, campaign_number, is_campaign_file
-from mailroll.functions.time import send_day
+from mailroll.functions.time import in_window, send_day
 from mailroll.operators.aggregates import (
     DECLINES,
     TOTALS,
@@ -38,6 +40,7 @@ from mailroll.operators.joins import join_templates
 from mailroll.operators.lookups import add_category_name, scalar_lookup
 from mailroll.plans.params import ReportParams
 from mailroll.plans.report import report_inputs, window_filter
+from mailroll.schemas import RATE
 from mailroll.sources.tables import ReportTables
 
 
@@ -65,6 +68,30 @@ def template_window_totals(tables: ReportTables, params: ReportParams) -> DataFr
     return window_totals(report_inputs(tables, params), ["template_id"])
 
 
+def template_period_change(tables: ReportTables, params: ReportParams) -> DataFrame:
+    """Each template's totals and rates in the window beside those of the window before it, and how the rates changed.
+
+    The earlier window ends ``days + 1`` days before this one.  Both are
+    totalled in one pass over their sends.  Without sends in a period, its
+    counts are 0 and its rates NULL.
+    """
+    shift = params.days + 1
+    both = ReportParams(params.app, params.as_of, params.days + shift)
+    ts = F.col("sent_date")
+    period = F.when(in_window(ts, params.as_of, params.days), "").when(in_window(ts, params.as_of - dt.timedelta(days=shift), params.days), "prev_")
+    weighted = report_inputs(tables, both).withColumn("period", period).where("period IS NOT NULL")
+    totals = window_totals(weighted, ["template_id", "period"])
+    counts, rates = ("attempts", "delivered", "opt_out"), ("delivery_rate", "unique_open_rate", "unique_click_rate")
+    # A template has one row for each period.
+    beside = totals.groupBy("template_id").agg(
+        *[F.max(F.when(F.col("period") == p, F.col(c))).alias(p + c) for c in counts + rates for p in ("", "prev_")]
+    )
+    columns = [F.coalesce(p + c, F.lit(0).cast("bigint")).alias(p + c) for c in counts for p in ("", "prev_")]
+    for c in rates:
+        columns += [F.col(c), F.col(f"prev_{c}"), (F.col(c) - F.col(f"prev_{c}")).cast(RATE).alias(f"{c}_change")]
+    return beside.select("template_id", *columns)
+
+
 def campaign_cycle_totals(tables: ReportTables, params: ReportParams) -> DataFrame:
     """Totals per campaign number and cycle of campaign files, with the campaign's name."""
     weighted = report_inputs(tables, params).where(is_campaign_file(F.col("input_id")))

@@ -7,16 +7,21 @@ job parameters written in.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from mailroll.plans.report_sql import (
+    APP,
     APP_WINDOW,
     CLEAN_INPUTS,
     DECLINES_SQL,
     RATES_SQL,
+    REPORT_TIME,
     TOTALS_SQL,
     jcn_cycle_sql,
     jcn_no_sql,
     joined_rows,
     rate_sql,
+    window_sql,
 )
 
 TOTAL_COLUMNS = (
@@ -56,6 +61,22 @@ FROM d"""
 
 TEMPLATE_WINDOW_TOTALS_SQL = _totals_by("template_id", "template_id")
 
+# The totals of the window, and those of an equally long one before it.
+TEMPLATE_PERIOD_CHANGE_SQL = f"""
+WITH now AS ({TEMPLATE_WINDOW_TOTALS_SQL}),
+prev AS ({TEMPLATE_WINDOW_TOTALS_SQL.replace(APP_WINDOW, window_sql(REPORT_TIME - dt.timedelta(days=31), 30, APP))})
+SELECT template_id,
+       COALESCE(now.attempts, 0) AS attempts, COALESCE(prev.attempts, 0) AS prev_attempts,
+       COALESCE(now.delivered, 0) AS delivered, COALESCE(prev.delivered, 0) AS prev_delivered,
+       COALESCE(now.opt_out, 0) AS opt_out, COALESCE(prev.opt_out, 0) AS prev_opt_out,
+       now.delivery_rate, prev.delivery_rate AS prev_delivery_rate,
+       CAST(now.delivery_rate - prev.delivery_rate AS DECIMAL(18,2)) AS delivery_rate_change,
+       now.unique_open_rate, prev.unique_open_rate AS prev_unique_open_rate,
+       CAST(now.unique_open_rate - prev.unique_open_rate AS DECIMAL(18,2)) AS unique_open_rate_change,
+       now.unique_click_rate, prev.unique_click_rate AS prev_unique_click_rate,
+       CAST(now.unique_click_rate - prev.unique_click_rate AS DECIMAL(18,2)) AS unique_click_rate_change
+FROM now FULL JOIN prev USING (template_id)"""
+
 MEDIUM_DAILY_ENGAGEMENT_SQL = f"""{_JOINED},
 g AS (SELECT del_medium AS tactic, CAST(sent_date AS DATE) AS send_day, {TOTALS_SQL}
       FROM j GROUP BY 1, 2)

@@ -78,8 +78,13 @@ def conform(df: DataFrame, table: str, source: str = "", as_stored: bool = False
 
 
 def read_table(spark: SparkSession, table: str, path: str, as_stored: bool = False) -> DataFrame:
-    """Reads one input table from a Parquet path with its declared types."""
-    return conform(spark.read.parquet(path), table, path, as_stored)
+    """Reads one input table from a Parquet path with its declared types.
+
+    Files may store a whole number in different widths; each is read as declared.
+    """
+    declared = TABLE_SCHEMAS[table]
+    check_compatible(spark.read.parquet(path).schema, declared, path)
+    return conform(spark.read.schema(declared).parquet(path), table, path, as_stored)
 
 
 def check_every_file(spark: SparkSession, table: str, path: str) -> None:
@@ -89,8 +94,9 @@ def check_every_file(spark: SparkSession, table: str, path: str) -> None:
     that another file lacks as NULL.  One scan over all values finds the files
     where a column has none; only these files' own columns are looked at.
     """
-    rows, declared = spark.read.parquet(path), TABLE_SCHEMAS[table]
-    check_compatible(rows.schema, declared, path)
+    declared = TABLE_SCHEMAS[table]
+    check_compatible(spark.read.parquet(path).schema, declared, path)
+    rows = spark.read.schema(declared).parquet(path)
     filled = rows.groupBy(F.col("_metadata.file_path").alias("file")).agg(*[F.count(c).alias(c) for c in declared.fieldNames()])
     without = F.array_contains(F.array(*[F.col(c) == 0 for c in declared.fieldNames()]), True)
     for row in filled.where(without).select("file").toLocalIterator():

@@ -12,6 +12,8 @@ from mailroll.session import local_session
 
 # The test tables end at this time.
 os.environ["MAILROLL_AS_OF"] = str(REPORT_TIME)
+# Every test run begins without stored tables.
+os.environ["MAILROLL_STATE"] = tempfile.mkdtemp(prefix="mailroll-state-")
 
 
 @pytest.fixture(scope="session")

@@ -31,6 +31,7 @@ CASES = {
     "campaign_report_backfill": report_sql.BACKFILL_SQL,
     "template_day_delivery": rollups_sql.TEMPLATE_DAY_DELIVERY_SQL,
     "template_window_totals": rollups_sql.TEMPLATE_WINDOW_TOTALS_SQL,
+    "template_period_change": rollups_sql.TEMPLATE_PERIOD_CHANGE_SQL,
     "campaign_cycle_totals": rollups_sql.CAMPAIGN_CYCLE_TOTALS_SQL,
     "category_daily_totals": rollups_sql.CATEGORY_DAILY_TOTALS_SQL,
     "medium_daily_engagement": rollups_sql.MEDIUM_DAILY_ENGAGEMENT_SQL,
@@ -49,6 +50,7 @@ CASES = {
     "tracking_fanout": quality_sql.TRACKING_FANOUT_SQL,
     "engagement_anomalies": quality_sql.ENGAGEMENT_ANOMALIES_SQL,
     "preference_flag_profile": quality_sql.PREFERENCE_FLAG_PROFILE_SQL,
+    "sends_after_optout": quality_sql.SENDS_AFTER_OPTOUT_SQL,
     "optout_addresses_distinct": quality_sql.OPTOUT_ADDRESSES_DISTINCT_SQL,
     "send_time_labels": quality_sql.SEND_TIME_LABELS_SQL,
     "delivery_status_stream": rollups_sql.APP_DAILY_VOLUME_SQL,
