@@ -12,10 +12,12 @@ from __future__ import annotations
 
 import datetime as dt
 import functools
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailroll.functions.time import send_day
 from mailroll.operators.sinks import KeyedStore, VersionedTable, job_folder
 from mailroll.plans import backfill, export, incremental, messages, quality, refresh, report, rollups, runlog, source_copy
 from mailroll.plans.params import params_from_session
@@ -48,17 +50,22 @@ def _database(spark: SparkSession) -> ReportTables:
 
 
 def _typed_table(spark: SparkSession, folder: str, table: str) -> VersionedTable:
-    return VersionedTable(spark, f"{job_folder(spark, folder, 'typed')}/{table}", TABLE_SCHEMAS[table])
+    base = job_folder(spark, folder, "typed")
+    if table == "sends":  # stored by day, so that a report reads only the days of its window
+        return VersionedTable(spark, f"{base}/sends_by_day", TABLE_SCHEMAS[table], "send_day", send_day(F.col("sent_date")))
+    return VersionedTable(spark, f"{base}/{table}", TABLE_SCHEMAS[table])
 
 
 def _stored_tables(spark: SparkSession, folder: str) -> ReportTables:
-    def newest(table: str) -> DataFrame:
-        rows = _typed_table(spark, folder, table).current()
+    def newest(table: str, read: Callable[[VersionedTable], DataFrame | None] = VersionedTable.current) -> DataFrame:
+        rows = read(_typed_table(spark, folder, table))
         if rows is None:
             raise RuntimeError(f"{table} of {folder} was never loaded")
         return rows
 
-    return ReportTables(**{table: functools.partial(newest, table) for table in TABLE_SCHEMAS})
+    tables = ReportTables(**{table: functools.partial(newest, table) for table in TABLE_SCHEMAS})
+    tables.sends_by_day = functools.partial(newest, "sends", VersionedTable.with_partition_column)
+    return tables
 
 
 # Loading -------------------------------------------------------------------

@@ -120,23 +120,32 @@ class VersionedTable:
     def read_version(self, version: str) -> DataFrame:
         return self._read(self.folders(version))
 
-    def _read(self, folders: list[str]) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        if self.schema is None:
+    def _read(self, folders: list[str], schema: T.StructType | None = None) -> DataFrame:
+        paths, schema = [f"{self.path}/{folder}" for folder in folders], schema or self.schema
+        if schema is None:
             return self.spark.read.parquet(*paths)
         if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        reader = self.spark.read.schema(self.schema)
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read.schema(schema)
         if self.partition_by:
             reader = reader.option("basePath", self.path)
         # Partition columns come back last; restore the declared order.
-        return reader.parquet(*paths).select(*self.schema.fieldNames())
+        return reader.parquet(*paths).select(*schema.fieldNames())
 
     def current(self) -> DataFrame | None:
         """The published table, or None when nothing was published yet."""
         log = self._log()
         return self._read([part["folder"] for part in log[-1]["parts"]]) if log else None
 
+    def with_partition_column(self) -> DataFrame | None:
+        """The published table with the column it is stored by, even one made from others: filters on it skip whole folders."""
+        log = self._log()
+        if not log:
+            return None
+        made = [self.partition_value.alias(self.partition_by)] if self.partition_value is not None else []
+        schema = self.spark.createDataFrame([], self.schema).select("*", *made).schema
+        return self._read([part["folder"] for part in log[-1]["parts"]], schema)
+
     def current_or_empty(self) -> DataFrame:
         found = self.current()
         if found is not None:

@@ -27,11 +27,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mailroll.functions.time import send_day
-from mailroll.operators.joins import SEND_COLUMNS
 from mailroll.operators.lookups import add_names
 from mailroll.operators.sinks import VersionedTable, cut_lineage
 from mailroll.plans.params import ReportParams
-from mailroll.plans.report import finish_report, report_groups, report_inputs, window_filter
+from mailroll.plans.report import finish_report, report_groups, report_inputs, window_sends
 from mailroll.schemas import NAMED_REPORT, NAMED_REPORT_COLUMNS
 from mailroll.sources.tables import ReportTables
 
@@ -80,7 +79,7 @@ def lookup_fingerprint(tables: ReportTables):
 def input_fingerprints(tables: ReportTables, params: ReportParams) -> DataFrame:
     """Rows and digest of each input table, of ``sends`` only those the report reads."""
     sources = {
-        "sends": window_filter(tables.sends.select(*SEND_COLUMNS), params),
+        "sends": window_sends(tables, params),
         "templates": tables.templates,
         "optins": tables.optins,
         "optouts": tables.optouts,

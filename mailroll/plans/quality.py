@@ -21,7 +21,7 @@ from mailroll.operators.joins import join_templates
 from mailroll.operators.lookups import used_repeated_codes
 from mailroll.operators.tracking import tracking_per_message
 from mailroll.plans.params import ReportParams
-from mailroll.plans.report import campaign_report, window_filter
+from mailroll.plans.report import campaign_report, window_sends
 from mailroll.schemas import PREFERENCE_FLAGS
 from mailroll.sources.tables import ReportTables
 
@@ -163,7 +163,7 @@ def _window_optout_addresses(tables: ReportTables, params: ReportParams) -> Data
         .where(F.col("address").isNotNull() & (F.col("address") != ""))
         .distinct()
     )
-    sends = window_filter(tables.sends.select("tx_id", "template_seq_id", "app_name", "sent_date"), params)
+    sends = window_sends(tables, params, ("tx_id", "template_seq_id"))
     # Both sides are reduced to distinct (message, value) pairs before the join,
     # map-side first, so a message repeated many times yields its template x
     # address pairs once, not once per repeated row.

@@ -18,12 +18,14 @@ partially aggregated before the one shuffle on the report keys.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailroll.functions.measures import lob_label
 from mailroll.functions.text import campaign_cycle, campaign_number
-from mailroll.functions.time import in_window, send_day
+from mailroll.functions.time import in_window, send_day, window_bounds
 from mailroll.operators.aggregates import (
     DECLINES,
     TOTALS,
@@ -53,12 +55,15 @@ GROUP_KEYS = (
 )
 
 
-def window_filter(sends: DataFrame, params: ReportParams, by_app: bool = True) -> DataFrame:
-    """Sends of the application inside ``[midnight(as_of - days), as_of]``."""
+def window_sends(
+    tables: ReportTables, params: ReportParams, columns: Sequence[str] = SEND_COLUMNS, by_app: bool = True
+) -> DataFrame:
+    """``columns`` of the application's sends inside ``[midnight(as_of - days), as_of]``."""
     cond = in_window(F.col("sent_date"), params.as_of, params.days)
     if by_app:
         cond = (F.col("app_name") == F.lit(params.app)) & cond
-    return sends.where(cond)
+    lower, upper = window_bounds(params.as_of, params.days)
+    return tables.sends_of_days(lower.date(), upper.date()).where(cond).select(*columns)
 
 
 def report_inputs(
@@ -69,11 +74,9 @@ def report_inputs(
     With ``params=None`` no window applies (every send, whatever its date);
     with ``by_app=False`` every application is kept.
     """
-    sends = tables.sends.select(*SEND_COLUMNS)
-    if params is not None:
-        sends = window_filter(sends, params, by_app)
-    elif by_app:
+    if params is None and by_app:
         raise ValueError("an application filter needs report parameters")
+    sends = tables.sends.select(*SEND_COLUMNS) if params is None else window_sends(tables, params, by_app=by_app)
     join = weighted_sends_by_message if tables.stored_by_message else weighted_sends
     return join(sends, tables.templates, tables.optins, tables.optouts)
 

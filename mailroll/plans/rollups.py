@@ -39,7 +39,7 @@ from mailroll.operators.aggregates import (
 from mailroll.operators.joins import join_templates
 from mailroll.operators.lookups import add_category_name, scalar_lookup
 from mailroll.plans.params import ReportParams
-from mailroll.plans.report import report_inputs, window_filter
+from mailroll.plans.report import report_inputs, window_sends
 from mailroll.schemas import RATE
 from mailroll.sources.tables import ReportTables
 
@@ -51,7 +51,7 @@ def _day() -> F.Column:
 
 def template_day_delivery(tables: ReportTables, params: ReportParams) -> DataFrame:
     """Share of each template's attempts delivered, per send day (no tracking joins)."""
-    sends = window_filter(tables.sends.select("template_seq_id", "app_name", "sent_date", "status_id"), params)
+    sends = window_sends(tables, params, ("template_seq_id", "sent_date", "status_id"))
     joined = join_templates(sends, tables.templates.select("seq_id", "template_id", "subject", "category", "lob"))
     one = F.lit(1).cast("bigint")
     daily = joined.groupBy("template_id", _day()).agg(

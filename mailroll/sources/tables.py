@@ -13,6 +13,7 @@ pushed filters and only referenced columns are read.
 
 from __future__ import annotations
 
+import datetime as dt
 import functools
 import os
 from collections.abc import Callable
@@ -126,6 +127,9 @@ class ReportTables:
     #: Whether sends and their tracking are stored bucketed by message id.
     stored_by_message = False
 
+    #: Reads the sends with the column ``send_day``, where they are stored in a folder for each day.
+    sends_by_day: Callable[[], DataFrame] | None = None
+
     def __init__(self, **tables: DataFrame | Callable[[], DataFrame]):
         unknown = set(tables) - set(self.NAMES)
         if unknown:
@@ -148,6 +152,12 @@ class ReportTables:
     campaigns = property(lambda self: self._get("campaigns"))
     categories = property(lambda self: self._get("categories"))
 
+    def sends_of_days(self, first: dt.date, last: dt.date) -> DataFrame:
+        """Where sends are stored by day, those of the days from ``first`` to ``last``, read from their folders alone; else all."""
+        if self.sends_by_day is None:
+            return self.sends
+        return self.sends_by_day().where(F.col("send_day").between(F.lit(first), F.lit(last)))
+
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str) -> "ReportTables":
         """Reads ``<root>/<table>.parquet`` for each input table, on first use."""
@@ -166,12 +176,18 @@ class ReportTables:
         return tables
 
     @classmethod
-    def from_database(cls, spark: SparkSession, url: str, parts: int = 8, **options: str) -> "ReportTables":
-        """Reads the tables of a database by JDBC, on first use; those that grow in ``parts`` ranges of ``tx_id``."""
+    def from_database(
+        cls, spark: SparkSession, url: str, parts: int = 8, selections: dict[str, str] | None = None, **options: str
+    ) -> "ReportTables":
+        """Reads the tables of a database by JDBC, on first use; those that grow in ``parts`` ranges of ``tx_id``.
+
+        Of a table in ``selections``, only the rows that its query there returns.
+        """
 
         def read(table: str) -> DataFrame:
             ranged = "tx_id" in TABLE_SCHEMAS[table].fieldNames()
-            rows = read_by_key(spark, url, table, "tx_id", parts, **options) if ranged else read_query(spark, url, f"SELECT * FROM {table}", **options)
+            source = f"({selections[table]}) picked" if selections and table in selections else table
+            rows = read_by_key(spark, url, source, "tx_id", parts, **options) if ranged else read_query(spark, url, f"SELECT * FROM {source}", **options)
             # Joined to '', text isn't compared by the database, which may ignore blanks at its end.
             texts = {f.name: F.concat(f.name, F.lit("")) for f in rows.schema.fields if isinstance(f.dataType, T.StringType)}
             return conform(rows.withColumns(texts), table, table)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,8 +12,9 @@ from compare import assert_same, duck, normalized
 from mailroll import jobs
 from mailroll.plans import messages
 from mailroll.plans.params import ReportParams, params_from_session
+from mailroll.plans.report import campaign_report
 from mailroll.schemas import TABLE_SCHEMAS
-from mailroll.sources.tables import SchemaMismatchError
+from mailroll.sources.tables import ReportTables, SchemaMismatchError, read_table
 
 
 def small(spark):
@@ -67,6 +70,33 @@ def test_nightly_run_equals_the_refresh_and_stores_the_tables(spark, sf0001, lan
         spark.conf.unset("mailroll.tables")
 
 
+def test_reports_on_stored_sends_read_only_the_days_of_the_window(spark, landing, scratch, capsys):
+    rows = lambda df: normalized([tuple(r) for r in df.collect()])
+    params = ReportParams("MKT", ts("2024-03-31 12:00:00"))
+    day = "2024-03-{:02d} 10:00:00".format
+    # Made-up sends before, in and after the window, and one without a date.
+    sends = [(i, 1, "MKT", "t", "m", "f", "T", "EMAIL", when and ts(when), 3, 1, 0) for i, when in enumerate(
+        ["2024-02-29 23:59:59", "2024-03-01 00:00:00", day(10), day(10), "2024-03-31 12:00:00", "2024-03-31 12:00:01", "2024-04-01 00:00:00", None]
+    )]
+    spark.createDataFrame(sends, TABLE_SCHEMAS["sends"]).write.mode("overwrite").parquet(f"{landing}/sends.parquet")
+    spark.createDataFrame([(1, 100, "S", "K1", "C")], TABLE_SCHEMAS["templates"]).write.mode("overwrite").parquet(f"{landing}/templates.parquet")
+    expected = rows(campaign_report(ReportTables.from_folder(spark, landing), params))
+    for table in TABLE_SCHEMAS:
+        assert rows(jobs.load_typed_table(spark, landing, table)) == rows(read_table(spark, table, f"{landing}/{table}.parquet"))
+    stored = jobs._stored_tables(spark, landing)
+    report = campaign_report(stored, params)
+    report.explain("formatted")
+    assert "PartitionFilters: [isnotnull(send_day" in capsys.readouterr().out
+    # Files of other days can't be read any more, which the report doesn't notice.
+    broken = [f.removeprefix("file://") for f in stored.sends.inputFiles() if not f.split("send_day=")[1].startswith("2024-03")]
+    assert len(broken) == 3
+    for file in broken:
+        Path(file).write_bytes(b"not a table")
+    assert rows(campaign_report(jobs._stored_tables(spark, landing), params)) == expected and len(expected) == 3
+    with pytest.raises(Exception):
+        stored.sends.collect()
+
+
 def test_a_file_without_a_declared_column_fails_the_load(spark, landing):
     path = f"{landing}/optouts.parquet"
     one = spark.read.parquet(path).limit(5)

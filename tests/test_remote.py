@@ -51,10 +51,18 @@ def test_remote_report_equals_spark_report(spark, database, ranges):
     assert normalized([tuple(r) for r in got.collect()]) == normalized([tuple(r) for r in expected.collect()])
 
 
-def test_texts_that_the_database_would_cut_fail_the_report(spark, database, monkeypatch):
-    monkeypatch.setattr(remote, "TEXT_WIDTH", 3)
-    with pytest.raises(ValueError, match="sends"):
-        remote_report(spark, database, PARAMS)
+def test_groups_with_texts_too_long_for_the_database_are_reported_too(spark, database, monkeypatch):
+    monkeypatch.setattr(remote, "TEXT_WIDTH", 10)  # shorter than some file names
+    # A made-up second row of template 4, whose sends have short texts.
+    second = [(4, 105, "A rather long subject", "K2", "B")]
+    spark.createDataFrame(second, TABLE_SCHEMAS["templates"]).write.format("jdbc").option("url", database).option(
+        "dbtable", "templates"
+    ).mode("append").save()
+    expected = campaign_report(tables(spark, sends=SENDS, templates=TEMPLATES + second, optins=OPTINS, optouts=OPTOUTS), PARAMS)
+    got = remote_report(spark, database, PARAMS)
+    assert got.schema == REPORT
+    assert rows(got) == rows(expected)
+    assert {r.subject for r in got.collect() if r.file_name == "JC1003.shp"} == {"Biz", "A rather long subject"}
 
 
 def golden_tables(spark):
