@@ -251,29 +251,46 @@ class UpdateLog:
     An update appends the groups it changed under its number, and a reader
     takes each group's newest row.  Nothing is replaced or removed, so a crash
     loses no row, and an update that is repeated after one counts once.
+
+    Every ``compact_every`` updates, the newest rows are stored together.  From
+    then on readers take those and the updates after them, so what they read
+    depends on the number of groups, not on how long the stream has run.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: list[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: list[str], compact_every: int = 100):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.keys = keys
+        self.compact_every = compact_every
+        self._numbered = T.StructType([*schema.fields, T.StructField("update_id", T.LongType())])
+        self._compacted = VersionedTable(spark, f"{self.path}_compacted", self._numbered)
+
+    def _updates(self, version: str | None) -> str:
+        """Folder of the updates that follow a compacted version, or the first one."""
+        return f"{self.path}_after_{version}" if version else self.path
 
     def append(self, rows: DataFrame, update: int) -> None:
         typed = [F.col(f.name).cast(f.dataType) for f in self.schema.fields]
-        rows.select(*typed, F.lit(update).cast("bigint").alias("update_id")).write.mode("append").parquet(self.path)
+        numbered = rows.select(*typed, F.lit(update).cast("bigint").alias("update_id"))
+        numbered.write.mode("append").parquet(self._updates(self._compacted.current_version()))
+        if update and update % self.compact_every == 0:
+            self._compacted.publish(self._newest())
 
     def read(self) -> DataFrame:
-        numbered = T.StructType([*self.schema.fields, T.StructField("update_id", T.LongType())])
+        return self._newest().select(*self.schema.fieldNames())
+
+    def _newest(self) -> DataFrame:
+        version = self._compacted.current_version()
+        stored = self._compacted.read_version(version) if version else self.spark.createDataFrame([], self._numbered)
         try:
-            stored = self.spark.read.schema(numbered).parquet(self.path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], self.schema)
-            raise
+            stored = stored.unionByName(self.spark.read.schema(self._numbered).parquet(self._updates(version)))
+        except Exception as exc:  # no update came yet
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
         values = [c for c in self.schema.fieldNames() if c not in self.keys]
         newest = stored.groupBy(*self.keys).agg(F.max(F.struct("update_id", *values)).alias("newest"))
-        return newest.select(*[c if c in self.keys else F.col(f"newest.{c}").alias(c) for c in self.schema.fieldNames()])
+        return newest.select(*[c if c in self.keys else F.col(f"newest.{c}").alias(c) for c in self._numbered.fieldNames()])
 
 
 def job_folder(spark: SparkSession, dataset: str, job: str) -> str:

@@ -16,7 +16,8 @@ far-off send times all count, as the results cover every send day.
 Static inputs (templates, tracking, lookups) are joined to each micro-batch.
 Per-message static tables (the tracking summary, the sends summary) are
 written once per run under the job's folder, bucketed by ``tx_id``, so each
-micro-batch neither re-aggregates nor re-shuffles them.
+micro-batch neither re-aggregates nor re-shuffles them.  A run that ends by
+itself removes them; those of a continuous query stay.
 """
 
 from __future__ import annotations
@@ -51,28 +52,25 @@ def read_stream(spark: SparkSession, folder: str, table: str, pattern: str, max_
 
 
 def keyed_by_message(spark: SparkSession, df: DataFrame, folder: str, name: str) -> tuple[DataFrame, str]:
-    """Stores a static per-message table bucketed by ``tx_id``; returns it and its catalog name.
+    """Stores a static per-message table bucketed by ``tx_id``; returns it and the database made for it.
 
     Bucketed into as many buckets as the session's shuffle partitions, it
     meets each micro-batch in a merge join that shuffles only the
     micro-batch: the static side is read bucket by bucket, never
-    re-shuffled.  Each run writes a new folder under ``folder``.
+    re-shuffled.  Each run has a database of its own in a new folder under
+    ``folder``; :func:`forget` removes both.
     """
     run = uuid.uuid4().hex[:12]
-    table = f"mailroll_{name}_{run}"
+    database = f"mailroll_{name}_{run}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    (
-        df.write.bucketBy(buckets, "tx_id")
-        .sortBy("tx_id")
-        .option("path", f"{folder}/{name}/{run}")
-        .saveAsTable(table)
-    )
-    return spark.table(table), table
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{folder}/{name}/{run}'")
+    df.write.bucketBy(buckets, "tx_id").sortBy("tx_id").saveAsTable(f"{database}.messages")
+    return spark.table(f"{database}.messages"), database
 
 
-def forget_table(spark: SparkSession, table: str) -> None:
-    """Drops a catalog entry made by :func:`keyed_by_message`; its files stay in place."""
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+def forget(spark: SparkSession, database: str) -> None:
+    """Drops what :func:`keyed_by_message` made in this run, with its files."""
+    spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
 
 
 def start(
@@ -183,7 +181,7 @@ def campaign_report_stream(
     """
     sends = read_stream(spark, landing, "sends", pattern, max_files).select(*SEND_COLUMNS)
     sends = sends.where((F.col("app_name") == F.lit(app)) & F.col("sent_date").isNotNull())
-    tracking, static_table = keyed_by_message(
+    tracking, static = keyed_by_message(
         spark, tracking_per_message(tables.optins, tables.optouts), folder, "tracking"
     )
     weighted = attach_tracking(join_templates(sends, tables.templates), tracking)
@@ -192,8 +190,10 @@ def campaign_report_stream(
     query = start(aggregated, output, f"{folder}/checkpoint", "campaign_report_stream", processing_time)
     if processing_time:
         return query
-    query.awaitTermination()
-    forget_table(spark, static_table)
+    try:
+        query.awaitTermination()
+    finally:
+        forget(spark, static)
     return stream_report(spark, tables, folder)
 
 
@@ -237,7 +237,7 @@ def optout_stream_counts(
         .groupBy("tx_id", "template_id")
         .agg(F.count(F.lit(1)).alias("send_rows"))
     )
-    per_message, static_table = keyed_by_message(spark, per_message, folder, "sends_by_message")
+    per_message, static = keyed_by_message(spark, per_message, folder, "sends_by_message")
     aggregated = (
         outs.join(per_message, "tx_id", "inner")
         .groupBy("template_id")
@@ -247,6 +247,8 @@ def optout_stream_counts(
     query = start(aggregated, output, f"{folder}/checkpoint", "optout_stream_counts", processing_time)
     if processing_time:
         return query
-    query.awaitTermination()
-    forget_table(spark, static_table)
+    try:
+        query.awaitTermination()
+    finally:
+        forget(spark, static)
     return output.read()

@@ -76,6 +76,9 @@ def test_report_stream_restart_matches_batch_report(spark, sf0001, scratch):
     land(1)
     land(2)
     got = streams.campaign_report_stream(spark, landing, t, state, "AEDW", max_files=1)
+    # The runs' copies of the tracking are gone, and so are their names.
+    assert os.listdir(os.path.join(state, "tracking")) == []
+    assert not [d.name for d in spark.catalog.listDatabases() if d.name.startswith("mailroll_tracking")]
     all_days = t.replace(sends=t.sends.where(F.col("sent_date").isNotNull()))
     expected = named_report(all_days, ReportParams(as_of="2100-01-01 00:00:00", days=100_000))
     assert normalized([tuple(r) for r in got.collect()]) == normalized([tuple(r) for r in expected.collect()])

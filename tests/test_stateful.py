@@ -110,6 +110,23 @@ def test_update_log_takes_the_newest_row_and_repeated_updates_once(spark, scratc
     assert rows(log.read()) == rows(spark.createDataFrame([("a", 3), ("b", 2), (None, 1)], KV))
 
 
+def test_compacted_updates_are_not_read_again(spark, scratch):
+    log = UpdateLog(spark, f"{scratch}/log", KV, ["k"], compact_every=3)
+    update = lambda number, *pairs: log.append(spark.createDataFrame(pairs, KV), number)
+    newest = {}
+    for number in range(8):
+        pairs = [("all", number), (f"k{number % 5}", 10 - number), (None, -number)]
+        update(number, *pairs)
+        newest.update(pairs)
+        assert rows(log.read()) == rows(spark.createDataFrame(list(newest.items()), KV))
+    # Read are the compacted rows and update 7, not the first six.
+    read = {file.rsplit("/", 2)[-2] for file in log.read().inputFiles()}
+    assert len(read) == 2 and "log" not in read
+    # The last compacted update is repeated after a crash, and an older one can't win any more.
+    update(6, ("all", 6), ("k1", 4), (None, -6))
+    assert rows(log.read()) == rows(spark.createDataFrame(list(newest.items()), KV))
+
+
 def test_export_upserts_and_repeats_idempotently(spark, scratch):
     t = small_tables(spark)
     only_named = t.replace(sends=t.sends.where(F.col("template_name").isNotNull()))
