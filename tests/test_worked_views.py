@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from builders import tables, ts
 from mailroll import jobs
-from mailroll.plans import quality, rollups
+from mailroll.plans import quality, report, rollups
 from mailroll.plans.params import ReportParams
 from mailroll.schemas import TABLE_SCHEMAS
 
@@ -101,6 +101,59 @@ def test_period_change(spark):
     assert earlier[100].delivery_rate == found[100].prev_delivery_rate and earlier[100].opt_out == found[100].prev_opt_out
 
 
+def window_tables(spark):
+    """Made-up sends with tracking: message 1 has two opt-in and three opt-out rows, so it counts six times."""
+    return tables(
+        spark,
+        sends=[
+            send(1, opened=2, clicked=1), send(2, "2026-11-16 09:00:00", seq=2, status=-9), send(3, "2026-11-17 10:00:00", status=-2, file="list.csv"),
+            send(4, "2026-11-15 07:00:00", seq=3, file="JC9.shp"), send(5, "2026-10-30 23:59:59"), send(6, app="OTHER"), send(7, app=None), send(8, app=""), send(9, seq=99),
+        ],
+        templates=[(1, 100, "S", "K1", "C"), (2, 100, "S", "K1", "B"), (3, 300, "S", "K9", None)],
+        optins=[(1, "N", *"YYYYYY"), (1, "N", "N", *"YYYYY")],
+        optouts=[(1, " A@example.com "), (1, "a@EXAMPLE.com"), (1, None), (2, "b@example.com"), (5, "c@example.com")],
+    )
+
+
+WINDOW = ReportParams(as_of=ts("2026-11-30 12:00:00"))
+
+
+def test_totals_of_templates_and_files(spark):
+    given, d = window_tables(spark), Decimal
+    assert rows(rollups.template_window_totals(given, WINDOW)) == [
+        (100, 7, 6, 1, 1, 6, 12, 6, 6, 5, d("85.71"), d("100.00"), d("100.00"), d("0.83")),
+        (300, 1, 1, 0, 0, 0, 0, 0, 0, 0, d("100.00"), d("0.00"), None, d("0.00")),
+    ]
+    assert rows(rollups.file_delivery_summary(given, WINDOW)) == [
+        ("JC000001_001.shp", "000001", "001", ts("2026-11-15 08:00:00"), ts("2026-11-16 09:00:00"), 7, 6, 1, 0, 6, 12, 6, 6, 5, d("85.71"), d("100.00"), d("100.00"), d("0.83")),
+        ("JC9.shp", None, "JC9", ts("2026-11-15 07:00:00"), ts("2026-11-15 07:00:00"), 1, 1, 0, 0, 0, 0, 0, 0, 0, d("100.00"), d("0.00"), None, d("0.00")),
+        ("list.csv", None, None, ts("2026-11-17 10:00:00"), ts("2026-11-17 10:00:00"), 0, 0, 0, 1, 0, 0, 0, 0, 0, None, None, None, None),
+    ]
+    declined = {(r.template_id, r.send_day.day): tuple(r)[2:] for r in rollups.preference_declines_daily(given, WINDOW).collect()}
+    assert declined[100, 15] == (6, 3, 0, 0, 0, 0, 0)
+    assert rows(quality.optout_addresses_distinct(given, WINDOW)) == [(100, 2)]
+
+
+def test_reports_by_week_and_for_all_applications(spark):
+    given = window_tables(spark)
+    # 15 November 2026 is a Sunday, the last day of its week.
+    weekly = report.campaign_report_weekly(given, WINDOW).select("week_start", "file_name", "attempts")
+    sunday, monday = dt.date(2026, 11, 9), dt.date(2026, 11, 16)
+    assert rows(weekly) == [(monday, "JC000001_001.shp", 1), (monday, "list.csv", 0), (sunday, "JC000001_001.shp", 6), (sunday, "JC9.shp", 1)]
+    every = report.campaign_report_all_apps(given, WINDOW).groupBy("app_name").agg(F.sum("attempts"))
+    assert rows(every) == [("", 1), ("AEDW", 8), ("OTHER", 1), (None, 1)]
+
+
+def test_campaign_files_without_a_campaign(spark):
+    names = ["JC004217_003.shp", "JC004217_003.shp", "JC_003.shp", "JC004217.shp", "JC4217_1.shp", "JC000009_001.SHP", "", None]
+    given = tables(spark, sends=[send(i, file=name) for i, name in enumerate(names)], campaigns=[("004217", None)])
+    assert rows(quality.campaign_file_fields(given)) == [
+        ("JC000009_001.SHP", False, None, None, 1), ("JC004217.shp", True, None, "JC0", 1), ("JC004217_003.shp", True, "004217", "003", 2),
+        ("JC4217_1.shp", True, "4217", "1.s", 1), ("JC_003.shp", True, None, "003", 1),
+    ]
+    assert rows(quality.unmatched_campaign_files(given)) == [("JC004217.shp", None, 1), ("JC4217_1.shp", "4217", 1), ("JC_003.shp", None, 1)]
+
+
 def test_files_of_mixed_widths_load(spark, scratch):
     ids = spark.range(3).select(F.col("id").alias("tx_id"), F.lit("a@example.com").alias("email_address"))
     ids.coalesce(1).write.parquet(f"{scratch}/optouts.parquet")
