@@ -7,16 +7,19 @@ three orders before its similarity is computed:
 
 1. rarest first: a text with that many tokens that no other text holds has
    only such tokens in front, so it is out without a partner being named;
-2. by hash: the texts left meet on shared front tokens;
+2. by hash, tokens of many texts last: the texts left meet on shared front tokens;
 3. by a second hash: checked on the two sets just before the exact count.
 
+A passage that many texts hold comes last in the second order, so texts that
+share it and little else don't meet, however many they are.
+
 Texts that meet on a token are not paired with each other.  Each is compared
 with the most typical of them; only texts which that leaves outside the
 largest class of their meeting are compared with the rest, in blocks.  A group
 of near copies therefore costs its size, not the square of it, and no link
 between two classes is lost.
 
-Most texts that meet outside a class share a passage and little else.  Before
+Most texts that meet outside a class share a rarer passage and little else.  Before
 whole sets travel for that second comparison, a fixed quarter of the token
 space decides: two sets that differ there by more than similar sets may differ
 in all cannot link.
@@ -50,6 +53,12 @@ COUNTED_DOCS = 10_000
 GATHERED_TOKENS = 700_000
 BLOCK_TOKENS = 500_000
 
+#: Texts from which on a token comes last in the order in which texts meet, and bits in the number of a token's cell
+#: of the token space.  Cells are marked whole: a rare token in a marked one comes last too, in every text alike.
+COMMON_TEXTS = 20
+CELL_BITS = 26
+_BITMAP_BITS = 15
+
 _TEXT = "doc_id long, n_shingles long, set_a long, set_b long, shared long"
 _CENSUS = "bucket int, tokens binary, owners binary, " + _TEXT
 _COUNTS = ["part", "owners", "counts", "doc_id", "n_shingles", "set_a", "set_b", "shared"]
@@ -201,6 +210,36 @@ def _front(tokens: np.ndarray, percent: int) -> int:
     return len(tokens) - -(-percent * len(tokens) // 100) + 1
 
 
+def _common_cells(sets: DataFrame) -> np.ndarray:
+    """One bit for each cell of the token space: whether one of its tokens is in ``COMMON_TEXTS`` of the ``sets(tokens)``."""
+    common = sets.select(F.explode("tokens").alias("token")).groupBy("token").count().where(F.col("count") >= COMMON_TEXTS)
+    cell = F.shiftrightunsigned("token", 64 - CELL_BITS)
+    bitmaps = common.select(F.shiftright(cell, _BITMAP_BITS).alias("bitmap"), cell.bitwiseAND((1 << _BITMAP_BITS) - 1).alias("bit"))
+    marked = np.zeros((1 << (CELL_BITS - _BITMAP_BITS), (1 << _BITMAP_BITS) // 8), np.uint8)
+    # 8 MB at most, whatever the number of texts.
+    for row in bitmaps.groupBy("bitmap").agg(F.expr("bitmap_construct_agg(bit)").alias("bits")).collect():
+        marked[row["bitmap"]] = np.frombuffer(row["bits"], np.uint8)
+    return marked.ravel()
+
+
+def _second_order(common: np.ndarray, percent: int):
+    """The front tokens of each set by hash, those in ``common`` cells last."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            fronts = []
+            for row in batch["tokens"]:
+                tokens = np.asarray(row.values)
+                cells = tokens.view(np.uint64) >> np.uint64(64 - CELL_BITS)
+                last = (common[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                fronts.append(np.concatenate((tokens[~last], tokens[last]))[:_front(tokens, percent)])
+            first = np.cumsum([0] + [len(x) for x in fronts])
+            lists = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *fronts])))
+            yield pa.RecordBatch.from_arrays([batch["id"], lists], names=["id", "front"])
+
+    return scan
+
+
 def _third_order(tokens: np.ndarray, percent: int) -> np.ndarray:
     """The front tokens under the second hash order, as their hashes there."""
     other = mix(tokens ^ np.uint64(0xA5A5A5A5))
@@ -323,10 +362,10 @@ def _links(docs: DataFrame, left: DataFrame, size: int, percent: int) -> DataFra
     sets = stored(
         texts.mapInArrow(_sets(size), "id long, tokens array<long>, quarter array<int>").withColumn("n", F.size("tokens")).where("n > 0")
     )
-    front = F.expr(f"cast(n - ceil({percent} * n / 100) + 1 as int)")
+    front = stored(sets.select("id", "tokens").mapInArrow(_second_order(_common_cells(sets), percent), "id long, front array<long>"))
     # The text with most of its tokens in others is the likeliest to be what they were copied from.
     central = left.select("id", (F.col("shared") / F.col("n_shingles")).alias("central"))
-    fronts = sets.select("id", F.slice("tokens", F.lit(1), front).alias("front")).join(central, "id").select("id", "central", F.explode("front").alias("token"))
+    fronts = front.join(central, "id").select("id", "central", F.explode("front").alias("token"))
     meetings = stored(
         fronts.groupBy("token").agg(F.max(F.struct("central", -F.col("id"))).alias("first"), F.min("id").alias("low"), F.max("id").alias("high"))
         .where("low < high").select("token", (-F.col("first.col2")).alias("pivot"))

@@ -101,6 +101,19 @@ def test_texts_that_share_a_passage_link_only_when_similar(spark):
     assert 1 < len(set(component.values())) < len(component)
 
 
+def test_texts_do_not_meet_on_a_passage_that_many_hold(spark):
+    # Made-up sets: 30 with the same 40 tokens and 60 of their own each, in the order of their hashes.
+    rng = np.random.default_rng(5)
+    draw = lambda n: rng.integers(-(1 << 63), 1 << 63, n)
+    passage = draw(40)
+    sets = [np.sort(np.concatenate((passage, draw(60))).view(np.uint64)).view(np.int64).tolist() for _ in range(30)]
+    rows = spark.createDataFrame(list(enumerate(sets)), "id long, tokens array<long>")
+    order = jaccard_join._second_order(jaccard_join._common_cells(rows), 75)
+    fronts = {r.id: r.front for r in rows.mapInArrow(order, "id long, front array<long>").collect()}
+    assert {len(front) for front in fronts.values()} == {26} and all(set(front) <= set(sets[i]) for i, front in fronts.items())
+    assert not {token for front in fronts.values() for token in front} & set(passage.tolist())
+
+
 def test_similar_texts_with_negative_ids(spark, docs):
     key = lambda rows: {r.doc_id: (r.n_shingles, r.component_id) for r in rows.collect()}
     moved = docs.select((F.col("doc_id") - 1000).alias("doc_id"), "text").repartition(7, "doc_id")
