@@ -10,11 +10,11 @@ over the fully fanned-out four-table join:
 * ``<topic>_weight`` = ``max(1, n) * d``: joined rows declining the topic,
   ``d`` being the send's opt-in rows with flag ``'N'``.
 
-Plan: the template join is a broadcast hash join when the template table
-passes the size check, and it runs before the ``tx_id`` shuffle, so sends
-without a template never cross the network.  The sends (projected
-and filtered) and the much smaller tracking summary are exchanged for the
-sort-merge join, where Spark splits the rows of a hot ``tx_id``.
+Plan: sends without a template drop out before the ``tx_id`` shuffle, so they
+never cross the network.  The sends (projected and filtered) and the much
+smaller tracking summary are exchanged for the sort-merge join, where Spark
+splits the rows of a hot ``tx_id``.  The templates' own columns are attached
+after it, so that their texts are not shuffled and sorted once for every send.
 """
 
 from __future__ import annotations
@@ -121,7 +121,9 @@ def weighted_sends(
     The summary leaves its aggregation partitioned on ``tx_id``; joining on the
     inverted id makes it shuffle once more, which is cheap as it is small.
     """
-    with_template = join_templates(sends, templates)
+    known = bounded_broadcast(templates.select("seq_id"))
+    with_template = sends.join(known, sends["template_seq_id"] == known["seq_id"], "left_semi")
     tracking = tracking_per_message(optins, optouts).withColumnRenamed("tx_id", "_message")
     same_message = F.bitwise_not(with_template["tx_id"]) == F.bitwise_not(tracking["_message"])
-    return with_weights(with_template.join(tracking, same_message, "left"), with_template.columns)
+    weighted = with_weights(with_template.join(tracking, same_message, "left"), with_template.columns)
+    return join_templates(weighted, templates).select(*sends.columns, *TEMPLATE_COLUMNS, *WEIGHT_COLUMNS)

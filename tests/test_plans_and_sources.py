@@ -135,6 +135,17 @@ def test_frequent_messages_of_bucketed_tables_are_joined_apart(spark, monkeypatc
     assert rows(apart) == rows(weighted_sends(*inputs))
 
 
+def test_template_texts_are_not_shuffled_with_the_sends(spark, sf001):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(campaign_report(ReportTables.from_folder(spark, sf001), ReportParams(as_of=REPORT_TIME))).splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    shuffled = [rows for rows, arguments in zip(plan, plan[1:]) if arguments.startswith("Arguments: hashpartitioning(~tx_id")]
+    assert shuffled and not any("subject#" in rows for rows in shuffled), shuffled
+
+
 def test_broadcast_only_within_row_and_byte_bounds(spark):
     from mailroll.operators.dimensions import bounded_broadcast
 
