@@ -184,7 +184,9 @@ def campaign_report_stream(
     tracking, static = keyed_by_message(
         spark, tracking_per_message(tables.optins, tables.optouts), folder, "tracking"
     )
-    weighted = attach_tracking(join_templates(sends, tables.templates), tracking)
+    # Template texts are attached after the shuffle; sends without a template drop out before it.
+    known = bounded_broadcast(tables.templates.select(F.col("seq_id").alias("template_seq_id")))
+    weighted = join_templates(attach_tracking(sends.join(known, "template_seq_id", "left_semi"), tracking), tables.templates)
     aggregated = with_group_keys(weighted).groupBy(*GROUP_KEYS).agg(*group_measures())
     output = _group_log(spark, folder)
     query = start(aggregated, output, f"{folder}/checkpoint", "campaign_report_stream", processing_time)

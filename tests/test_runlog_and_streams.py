@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import shutil
 
@@ -139,3 +140,10 @@ def test_report_stream_shuffles_only_the_micro_batch(spark, sf0001, scratch):
     # One exchange on tx_id: the micro-batch's. The tracking table is read bucket by bucket.
     tx_exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(tx_id" in line]
     assert len(tx_exchanges) == 1, tx_exchanges
+    # What it shuffles are sends without their template's texts, which are attached afterwards.
+    lines = plan.splitlines()
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    start = lines.index(tx_exchanges[0])
+    shuffled = list(itertools.takewhile(lambda line: depth(line) > depth(lines[start]), lines[start + 1:]))
+    assert any("template_seq_id" in line for line in shuffled)
+    assert not any("subject" in line for line in shuffled), shuffled
