@@ -1,9 +1,9 @@
 """Exact deduplication of whole texts, with Bloom filtering in two passes.
 
-The first pass marks every text's hash in a sparse filter of 2**40 cells and
-keeps the cells marked more than once; only 5-byte cell numbers are counted,
-and they are combined before the shuffle.  These cells fill a bit array of
-bounded size that every task receives.  In the second pass a text whose bits
+The first pass counts every text's 64-bit hash, combined before the shuffle, and
+keeps the hashes that occur more than once.  Different texts practically never
+share one, so a table without copies leaves none, and Spark drops the second pass.
+These hashes fill a bit array of bounded size that every task receives.  In the second pass a text whose bits
 are not all set is certainly unique and passes straight through; only the
 others are shuffled and compared by SHA-256.
 
@@ -19,14 +19,14 @@ from mailroll.llm.bloom import mark_possible
 from mailroll.llm.shared_files import stored
 
 
-def _cell() -> Column:
-    return F.shiftrightunsigned(F.xxhash64("text"), 24)
+def _hash() -> Column:
+    return F.xxhash64("text")
 
 
 def _possibly_repeated(rows: DataFrame) -> DataFrame:
     """``rows(text, ...)`` with a column ``maybe``: false where no other row has the text."""
-    repeated = stored(rows.groupBy(_cell().alias("cell")).count().where("count > 1").select("cell"))
-    return mark_possible(rows.withColumn("cell", _cell()), repeated, "cell").drop("cell")
+    repeated = stored(rows.groupBy(_hash().alias("hash")).count().where("count > 1").select("hash"))
+    return mark_possible(rows.withColumn("hash", _hash()), repeated, "hash").drop("hash")
 
 
 def _groups(maybe: DataFrame) -> DataFrame:

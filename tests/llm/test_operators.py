@@ -66,6 +66,12 @@ def test_exact_copies_of_repeated_rows_and_empty_table(spark):
     assert exact_copies.mark_copies(docs.limit(0)).count() == 0
 
 
+def test_different_texts_are_not_taken_for_possible_copies(spark):
+    # Their 64-bit hashes begin with the same 40 bits.
+    docs = spark.createDataFrame([(1, "text 2652089"), (2, "text 3900344"), (3, "c")], "doc_id long, text string")
+    assert exact_copies._possibly_repeated(docs).where("maybe").count() == 0
+
+
 def _shingles(text: str | None) -> set:
     words = re.findall(r"[^\x20\x09-\x0D]+", _lower(text))
     return {tuple(words[i: i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
