@@ -10,8 +10,9 @@ over the fully fanned-out four-table join:
 * ``<topic>_weight`` = ``max(1, n) * d``: joined rows declining the topic,
   ``d`` being the send's opt-in rows with flag ``'N'``.
 
-Plan: sends without a template drop out before the ``tx_id`` shuffle, so they
-never cross the network.  The sends (projected and filtered) and the much
+Plan: sends without a template drop out before the ``tx_id`` shuffle, and so do
+those that certainly have no tracking rows, whose weights are known; neither
+cross the network.  The other sends (projected and filtered) and the much
 smaller tracking summary are exchanged for the sort-merge join, where Spark
 splits the rows of a hot ``tx_id``.  The templates' own columns are attached
 after it, so that their texts are not shuffled and sorted once for every send.
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailroll.operators.dimensions import bounded_broadcast
+from mailroll.operators.tracked import MessageFilter
 from mailroll.operators.tracking import decline_column, tracking_per_message
 from mailroll.schemas import PREFERENCE_FLAGS
 
@@ -123,7 +125,12 @@ def weighted_sends(
     """
     known = bounded_broadcast(templates.select("seq_id"))
     with_template = sends.join(known, sends["template_seq_id"] == known["seq_id"], "left_semi")
+    tracked = MessageFilter.of(optins, optouts)
+    maybe, untracked = tracked.split(with_template) if tracked else (with_template, None)
     tracking = tracking_per_message(optins, optouts).withColumnRenamed("tx_id", "_message")
-    same_message = F.bitwise_not(with_template["tx_id"]) == F.bitwise_not(tracking["_message"])
-    weighted = with_weights(with_template.join(tracking, same_message, "left"), with_template.columns)
+    same_message = F.bitwise_not(maybe["tx_id"]) == F.bitwise_not(tracking["_message"])
+    weighted = with_weights(maybe.join(tracking, same_message, "left"), sends.columns)
+    if tracked:
+        alone = [F.lit(int(name == "fanout")).cast("bigint").alias(name) for name in WEIGHT_COLUMNS]
+        weighted = weighted.union(untracked.select(*sends.columns, *alone))
     return join_templates(weighted, templates).select(*sends.columns, *TEMPLATE_COLUMNS, *WEIGHT_COLUMNS)

@@ -135,6 +135,35 @@ def test_frequent_messages_of_bucketed_tables_are_joined_apart(spark, monkeypatc
     assert rows(apart) == rows(weighted_sends(*inputs))
 
 
+def test_sends_without_tracking_rows_are_told_apart_before_the_join(spark, monkeypatch):
+    from builders import tables
+    from compare import normalized
+    from mailroll.operators import tracked
+    from mailroll.operators.joins import SEND_COLUMNS, weighted_sends
+    from mailroll.plans import quality
+
+    # Made-up rows: five of 2,002 messages have tracking rows, two tracked ids have no message.
+    send = lambda tx: (tx, 1, "AEDW", "t", "m", "JC000001_001.shp", "T", "EMAIL", REPORT_TIME, 3, 1, 1)
+    ids = [*range(2000), 7, 7, -1, 2**62]
+    made = tables(
+        spark, sends=[send(tx) for tx in ids], templates=[(1, 1, "s", "K1", "C")],
+        optins=[(7, "N", *"YYYYYY"), (7, *"YYYYYYY"), (9, *"NNNNNNN"), (5000, *"YYYYYYY")],
+        optouts=[(7, "a@example.com"), (8, None), (-1, "b@example.com"), (2**62, "b@example.com"), (6000, None)],
+    )
+    rows = lambda df: normalized([tuple(r) for r in df.collect()])
+    results = lambda: [
+        rows(weighted_sends(made.sends.select(*SEND_COLUMNS), made.templates, made.optins, made.optouts)),
+        *[rows(view(made)) for view in (quality.orphan_tracking_rows, quality.tracking_fanout, quality.sends_after_optout, quality.optout_suppression_list)],
+    ]
+    assert tracked.MessageFilter.of(made.optins, made.optouts) is None
+    plain = results()
+    monkeypatch.setattr(tracked, "MIN_ROWS", 0)
+    assert results() == plain
+    maybe, never = ([r.tx_id for r in part.collect()] for part in tracked.MessageFilter.of(made.optins, made.optouts).split(made.sends))
+    assert sorted(maybe + never) == sorted(ids)
+    assert {7, 8, 9, -1, 2**62} <= set(maybe) and len(maybe) < 100
+
+
 def test_template_texts_are_not_shuffled_with_the_sends(spark, sf001):
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
