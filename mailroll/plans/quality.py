@@ -3,7 +3,8 @@
 Each view is a plain aggregate or filter over whole tables.  Anti-joins
 against the small template table are broadcast after a size check; checks
 keyed on ``tx_id`` aggregate each side by ``tx_id`` first, so the join
-compares one row per message per side.
+compares one row per message per side.  Sends that certainly have no tracking
+rows are left out before, where only the others count.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from mailroll.functions.time import ntz_literal
 from mailroll.operators.dimensions import bounded_broadcast
 from mailroll.operators.joins import join_templates
 from mailroll.operators.lookups import used_repeated_codes
+from mailroll.operators.tracked import possibly_tracked
 from mailroll.operators.tracking import tracking_per_message
 from mailroll.plans.params import ReportParams
 from mailroll.plans.report import campaign_report, window_sends
@@ -202,7 +204,8 @@ def optout_suppression_list(tables: ReportTables) -> DataFrame:
     Case and surrounding blanks do not matter; NULL and empty addresses are dropped.
     """
     outs = _optout_addresses(tables)
-    sent = tables.sends.groupBy("tx_id").agg(F.min("sent_date").alias("first"), F.max("sent_date").alias("last"))
+    sends = possibly_tracked(tables.sends.select("tx_id", "sent_date"), tables.optouts)
+    sent = sends.groupBy("tx_id").agg(F.min("sent_date").alias("first"), F.max("sent_date").alias("last"))
     return outs.join(sent, "tx_id", "left").groupBy("address").agg(
         F.count(F.lit(1)).alias("messages"), F.min("first").alias("first_sent"), F.max("last").alias("last_sent")
     )
@@ -220,7 +223,8 @@ def sends_after_optout(tables: ReportTables, grace_days: int = 10) -> DataFrame:
     taken in a window, so an address with very many messages can be split.
     """
     time = F.when(F.col("sent_date") != ntz_literal(LOADER_DATE), F.col("sent_date"))
-    sent = tables.sends.groupBy("tx_id").agg(F.min(time).alias("sent_date"), F.max(is_attempt(F.col("status_id"))).alias("attempted"))
+    sends = possibly_tracked(tables.sends.select("tx_id", "sent_date", "status_id"), tables.optouts)
+    sent = sends.groupBy("tx_id").agg(F.min(time).alias("sent_date"), F.max(is_attempt(F.col("status_id"))).alias("attempted"))
     messages = _optout_addresses(tables).join(sent.where("sent_date IS NOT NULL"), "tx_id")
     first = messages.groupBy("address").agg(F.min("sent_date").alias("optout_sent"))
     late = F.col("sent_date") > F.col("optout_sent") + F.make_dt_interval(F.lit(grace_days))
