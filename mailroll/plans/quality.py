@@ -119,7 +119,7 @@ def lookup_key_check(tables: ReportTables, params: ReportParams) -> DataFrame:
 def tracking_fanout(tables: ReportTables) -> DataFrame:
     """Rows each message contributes to the report join, from its tracking row counts."""
     tracking = tracking_per_message(tables.optins, tables.optouts)
-    sends = tables.sends.groupBy("tx_id").agg(F.count(F.lit(1)).alias("send_rows"))
+    sends = possibly_tracked(tables.sends.select("tx_id"), tables.optins, tables.optouts).groupBy("tx_id").agg(F.count(F.lit(1)).alias("send_rows"))
     joined = sends.join(tracking, "tx_id", "inner")
     m, n = F.col("optin_rows"), F.col("optout_rows")
     return joined.select(
