@@ -52,7 +52,7 @@ def orphan_tracking_rows(tables: ReportTables) -> DataFrame:
         .groupBy("source", "tx_id")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    known = tables.sends.select("tx_id").distinct()
+    known = possibly_tracked(tables.sends.select("tx_id"), tables.optins, tables.optouts).distinct()
     return per_message.join(known, "tx_id", "left_anti").select("source", "tx_id", "rows")
 
 
