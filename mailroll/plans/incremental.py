@@ -1,12 +1,12 @@
 """Incremental refresh: recompute only the send days whose inputs changed.
 
 After each run the stored report equals a full refresh for that ``as_of``.
-To get there without rewriting unchanged days, each run fingerprints every
-send day of the window: the number of joined inputs of the day and the sum
-of a 64-bit hash of each one (the send's columns, its template's columns
-and its tracking summary), plus one fingerprint of both lookup tables.
-Fingerprints are order-independent, merge across partitions and cost one
-small aggregate over the same scan the report needs.
+To get there without rewriting unchanged days, each run joins and groups the
+window's sends once and fingerprints every send day: the number of its report
+groups and the sum of a 64-bit hash of each one (keys, totals and declines),
+plus one fingerprint of both lookup tables.  Fingerprints are
+order-independent, merge across partitions and cost one small aggregate over
+the groups, which the changed days' rows are then made from.
 
 Before that, each input table is fingerprinted by itself, without a join; when
 all are as the last run left them, the stored report is returned at once.
@@ -59,12 +59,12 @@ def _digest(df: DataFrame) -> F.Column:
     return F.sum(F.xxhash64(*[F.col(c) for c in df.columns], *[F.col(c).isNull() for c in df.columns]).cast("decimal(38,0)"))
 
 
-def day_fingerprints(weighted: DataFrame) -> DataFrame:
-    """``send_day, inputs, digest`` for every send day present in ``weighted``."""
+def day_fingerprints(rows: DataFrame) -> DataFrame:
+    """``send_day, inputs, digest`` for every send day present in ``rows``, which have a ``sent_date``."""
     return (
-        weighted.withColumn("send_day", send_day(F.col("sent_date")))
+        rows.withColumn("send_day", send_day(F.col("sent_date")))
         .groupBy("send_day")
-        .agg(F.count(F.lit(1)).alias("inputs"), _digest(weighted).alias("digest"))
+        .agg(F.count(F.lit(1)).alias("inputs"), _digest(rows).alias("digest"))
     )
 
 
@@ -113,9 +113,18 @@ def incremental_refresh(
 def _refresh_changed_days(
     tables: ReportTables, params: ReportParams, target: VersionedTable, state: VersionedTable, previous: DataFrame | None
 ) -> DataFrame:
-    """Recomputes the days that differ from the ``previous`` fingerprints, or every day without them."""
-    weighted = report_inputs(tables, params)
-    fresh = day_fingerprints(weighted).select(
+    """Replaces the days that differ from the ``previous`` fingerprints, or every day without them."""
+    groups = report_groups(report_inputs(tables, params)).persist()
+    try:
+        return _replace_changed_days(tables, params, target, state, previous, groups)
+    finally:
+        groups.unpersist()
+
+
+def _replace_changed_days(
+    tables: ReportTables, params: ReportParams, target: VersionedTable, state: VersionedTable, previous: DataFrame | None, groups: DataFrame
+) -> DataFrame:
+    fresh = day_fingerprints(groups).select(
         "send_day",
         "inputs",
         "digest",
@@ -147,8 +156,7 @@ def _refresh_changed_days(
     if stored is not None and not changed and not dropped:
         return stored
 
-    groups = report_groups(weighted.where(send_day(F.col("sent_date")).isin(changed)))
-    recomputed = add_names(finish_report(groups), tables.campaigns, tables.categories)
+    recomputed = add_names(finish_report(groups.where(F.col("send_day").isin(changed))), tables.campaigns, tables.categories)
     # Without fingerprints, whatever days are stored are replaced.
     old_days = dropped if described else target.partition_values()
     published = target.replace_partitions(recomputed.select(*NAMED_REPORT_COLUMNS), {*changed, *old_days})

@@ -321,3 +321,20 @@ def test_report_changes_is_a_multiset_difference(spark, scratch):
     )
     table.publish(new)
     assert normalized([tuple(r) for r in refresh.latest_changes(table).collect()]) == got
+
+
+def test_incremental_run_joins_every_send_once(spark, scratch, monkeypatch):
+    joined, inputs = spark.sparkContext.accumulator(0), incremental.report_inputs
+
+    def counted(*args):
+        seen = F.udf(lambda _: joined.add(1) or True, "boolean").asNondeterministic()
+        return inputs(*args).where(seen("tx_id"))
+
+    monkeypatch.setattr(incremental, "report_inputs", counted)
+    # Made-up sends of two days.
+    send = lambda tx, day: (tx, 1, "AEDW", "t", "m", "f", "T", "EMAIL", dt.datetime(2024, 3, day), 3, 1, 1)
+    made = tables(spark, sends=[send(1, 9), send(2, 9), send(3, 10)], templates=[(1, 1, "s", None, "C")])
+    stored = incremental.incremental_tables(spark, scratch)
+    report = incremental.incremental_refresh(made, ReportParams(as_of=dt.datetime(2024, 3, 10, 12)), *stored)
+    assert sorted(r.delivered for r in report.collect()) == [1, 2]
+    assert joined.value == 3
