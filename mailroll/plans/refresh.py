@@ -69,11 +69,14 @@ def report_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
     A multiset difference, as identical report rows are legal: a row stored
     twice before and once now is one ``removed`` row.  Columns: ``change``
-    (``added`` or ``removed``) followed by the report's columns.
+    (``added`` or ``removed``) followed by the report's columns.  Both versions
+    are shuffled once: equal rows meet and cancel out.
     """
-    added = new.exceptAll(old).select(F.lit("added").alias("change"), "*")
-    removed = old.exceptAll(new).select(F.lit("removed").alias("change"), "*")
-    return added.unionByName(removed)
+    counted = new.withColumn("_copies", F.lit(1)).unionByName(old.withColumn("_copies", F.lit(-1)))
+    differing = counted.groupBy(*new.columns).agg(F.sum("_copies").cast("int").alias("_copies")).where("_copies <> 0")
+    change = F.when(F.col("_copies") > 0, "added").otherwise("removed")
+    each = F.explode(F.array_repeat(change, F.abs("_copies"))).alias("change")
+    return differing.select(each, *new.columns)
 
 
 def latest_changes(target: VersionedTable) -> DataFrame:

@@ -323,6 +323,12 @@ def test_report_changes_is_a_multiset_difference(spark, scratch):
     assert normalized([tuple(r) for r in refresh.latest_changes(table).collect()]) == got
 
 
+def test_versions_are_compared_in_one_shuffle(spark):
+    old, new = spark.range(5).toDF("n"), spark.range(3, 9).toDF("n")
+    plan = refresh.report_changes(old, new)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_incremental_run_joins_every_send_once(spark, scratch, monkeypatch):
     joined, inputs = spark.sparkContext.accumulator(0), incremental.report_inputs
 
