@@ -33,10 +33,10 @@ class MessageFilter:
         self.blocks, self.bits = blocks, bits
 
     @classmethod
-    def of(cls, *tables: DataFrame) -> MessageFilter | None:
-        """The filter of the ids in ``tables``, or None where they have too few rows for one."""
+    def of(cls, *tables: DataFrame, least: int | None = None) -> MessageFilter | None:
+        """The filter of the ids in ``tables``, or None where they have fewer than ``least`` rows (by default :data:`MIN_ROWS`)."""
         rows = sum(table.count() for table in tables)
-        if rows < MIN_ROWS:
+        if rows < (MIN_ROWS if least is None else least):
             return None
         blocks = min(rows * BITS_PER_ROW >> _BLOCK_BITS, (MAX_BYTES << 3) >> _BLOCK_BITS) + 1
         ids = tables[0].select("tx_id")

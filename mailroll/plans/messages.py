@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from mailroll.functions.time import in_window
 from mailroll.operators.dimensions import bounded_broadcast
+from mailroll.operators.sinks import cut_lineage
+from mailroll.operators.tracked import MessageFilter
 from mailroll.operators.tracking import decline_column, tracking_per_message
 from mailroll.plans.params import ReportParams
 from mailroll.schemas import PREFERENCE_FLAGS, SENDS
@@ -16,6 +18,10 @@ from mailroll.sources.tables import ReportTables
 OUTCOMES = ("other_app", "no_date", "outside_window", "no_template", "reported")
 
 
+#: Sends from which on single messages without tracking rows are told apart before the others are grouped.
+MANY_SENDS = 1_000_000
+
+
 def message_facts(tables: ReportTables) -> DataFrame:
     """One row per ``tx_id``: its latest sends row, whether it led to an opt-out, and the topics declined.
 
@@ -23,10 +29,25 @@ def message_facts(tables: ReportTables) -> DataFrame:
     clicks; ties go to the row greatest by the other columns, NULLs lowest.
     Repeated rows of any table change nothing.  Both sides are reduced by
     ``tx_id`` before they meet, so the join needs no shuffle of its own.
+
+    Most messages have one sends row and no tracking rows; that row is the
+    result.  Of many sends, only the ids are shuffled to find the repeated ones,
+    and whole rows only where an id may be repeated or tracked.
     """
+    if tables.sends.count() < MANY_SENDS:
+        return _grouped_facts(tables.sends, tables)
+    repeated = tables.sends.groupBy("tx_id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("tx_id")
+    maybe, single = MessageFilter.of(cut_lineage(repeated), tables.optins, tables.optouts, least=0).split(tables.sends)
+    # The filter knows no NULL ids.
+    grouped = _grouped_facts(maybe.where("tx_id is not null").union(tables.sends.where("tx_id is null")), tables)
+    untouched = [F.lit(False).alias(name) for name in ("opted_out", *[topic for _, topic in PREFERENCE_FLAGS])]
+    return grouped.union(single.where("tx_id is not null").select(*SENDS.fieldNames(), *untouched))
+
+
+def _grouped_facts(sends: DataFrame, tables: ReportTables) -> DataFrame:
     columns = SENDS.fieldNames()
     order = ["opened", "clicked"] + [c for c in columns if c not in ("tx_id", "opened", "clicked")]
-    latest = tables.sends.groupBy("tx_id").agg(F.max(F.struct(*order)).alias("latest"))
+    latest = sends.groupBy("tx_id").agg(F.max(F.struct(*order)).alias("latest"))
     tracking = tracking_per_message(tables.optins, tables.optouts)
     some = lambda count: F.coalesce(F.col(count) > 0, F.lit(False))
     return latest.join(tracking, "tx_id", "left").select(

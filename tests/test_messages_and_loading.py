@@ -105,3 +105,17 @@ def test_a_file_without_a_declared_column_fails_the_load(spark, landing):
     one.select("tx_id").write.mode("append").parquet(path)
     with pytest.raises(SchemaMismatchError, match="email_address"):
         jobs.campaign_nightly_run(spark, landing)
+
+
+def test_only_repeated_or_tracked_messages_are_grouped(spark, monkeypatch):
+    made = small(spark)
+    # Made-up sends without tracking rows.
+    single = made.sends.where("tx_id = 3").crossJoin(spark.range(100, 2100)).withColumn("tx_id", F.col("id")).drop("id")
+    made = made.replace(sends=made.sends.union(single))
+    rows = lambda df: normalized([tuple(r) for r in df.collect()])
+    plain = rows(messages.message_facts(made))
+    grouped, group = [], messages._grouped_facts
+    monkeypatch.setattr(messages, "MANY_SENDS", 0)
+    monkeypatch.setattr(messages, "_grouped_facts", lambda sends, given: grouped.append(sends.count()) or group(sends, given))
+    assert rows(messages.message_facts(made)) == plain and len(plain) == 2004
+    assert 4 <= grouped[0] < 100
