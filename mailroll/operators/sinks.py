@@ -186,13 +186,26 @@ class VersionedTable:
 
         return self._publish(df, combine)
 
-    def _publish(self, df: DataFrame, combine: Callable[[list[tuple], list[tuple]], list[tuple]]) -> DataFrame:
+    def replace_each(self, rows: dict, values: Iterable) -> DataFrame:
+        """:meth:`replace_partitions` with the new rows of each value in a DataFrame of its own.
+
+        Each is written by itself, so rows are neither shuffled nor sorted by
+        the partition column.  That suits values whose rows are made from the same,
+        much smaller ones.  A value without rows should have no DataFrame.
+        """
+        replaced = {_as_text(value) for value in values}
+        if outside := {_as_text(value) for value in rows} - replaced:
+            raise ValueError(f"rows for {sorted(map(str, outside))}, which aren't to be replaced")
+        return self._publish(rows, lambda parts, new: [part for part in parts if part[0] not in replaced] + new)
+
+    def _publish(self, df: DataFrame | dict, combine: Callable[[list[tuple], list[tuple]], list[tuple]]) -> DataFrame:
         # Versions are numbered from the published one, not by clock, so a job
         # running on a machine with a lagging clock still publishes a newer version.
         log = self._log()
         number = int(log[-1]["version"].split("-", 1)[0]) + 1 if log else 1
         version = f"{number:012d}-{uuid.uuid4().hex[:8]}"
-        parts = combine([tuple(part) for part in log[-1]["parts"]] if log else [], self._write(df, f"stored_version={version}"))
+        write = self._write_each if isinstance(df, dict) else self._write
+        parts = combine([tuple(part) for part in log[-1]["parts"]] if log else [], write(df, f"stored_version={version}"))
         entry = self.spark.createDataFrame([(version, parts)], "version string, parts array<struct<value: string, folder: string>>")
         entry.select("version", F.current_timestamp().alias("published_at"), "parts").coalesce(1).write.mode("append").parquet(self.log_path)
         return self._read([folder for _, folder in parts])
@@ -209,7 +222,17 @@ class VersionedTable:
         df.hint("rebalance", self.partition_by).write.mode("errorifexists").partitionBy(self.partition_by).parquet(f"{self.path}/{folder}")
         written = self.spark.read.schema(df.schema).parquet(f"{self.path}/{folder}").select(self.partition_by).distinct().collect()
         values = sorted((_as_text(row[0]) for row in written), key=str)
-        return [(value, f"{folder}/{self.partition_by}={_NULL_PARTITION if value is None else value}") for value in values]
+        return [(value, self._part_folder(folder, value)) for value in values]
+
+    def _write_each(self, rows: dict, folder: str) -> list[tuple]:
+        fields = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields if f.name != self.partition_by]
+        parts = {_as_text(value): df.select(*fields) for value, df in rows.items()}
+        for value, df in parts.items():
+            df.write.mode("errorifexists").parquet(f"{self.path}/{self._part_folder(folder, value)}")
+        return [(value, self._part_folder(folder, value)) for value in parts]
+
+    def _part_folder(self, folder: str, value: str | None) -> str:
+        return f"{folder}/{self.partition_by}={_NULL_PARTITION if value is None else value}"
 
 
 #: How Spark names the folder of rows whose partition column is NULL.

@@ -9,7 +9,8 @@ report day whose window holds its send day (at most ``days + 1`` copies of
 each aggregated row; sends are read and shuffled once, not once per day).
 
 The stored table is partitioned by ``report_day``.  A run writes exactly the
-report days of its range; the files of other days stay as they are.
+report days of its range; the files of other days stay as they are.  Each day
+is written from the same groups, so their copies are never shuffled.
 """
 
 from __future__ import annotations
@@ -35,11 +36,8 @@ def _day(value: dt.date | str) -> dt.date:
     return dt.date.fromisoformat(value) if isinstance(value, str) else value
 
 
-def backfill_rows(
-    tables: ReportTables, start_day: dt.date | str, end_day: dt.date | str, app: str, days: int
-) -> DataFrame:
-    """Named report rows of every report day in ``[start_day, end_day]``, tagged ``report_day``."""
-    start, end = _day(start_day), _day(end_day)
+def _named_groups(tables: ReportTables, start: dt.date, end: dt.date, app: str, days: int) -> DataFrame:
+    """Named report rows of every send day that a window of the range holds, each once, with their ``send_day``."""
     if end < start:
         raise ValueError("end_day precedes start_day")
     # One window spanning every report day's window: send days start-days .. end.
@@ -48,7 +46,15 @@ def backfill_rows(
     # Rates, file-name fields and names depend on the group only: compute them
     # once per group, then copy the finished row to each report day.
     finished = finish_report(groups, ("send_day",))
-    named = add_names(finished, tables.campaigns, tables.categories)
+    return add_names(finished, tables.campaigns, tables.categories)
+
+
+def backfill_rows(
+    tables: ReportTables, start_day: dt.date | str, end_day: dt.date | str, app: str, days: int
+) -> DataFrame:
+    """Named report rows of every report day in ``[start_day, end_day]``, tagged ``report_day``."""
+    start, end = _day(start_day), _day(end_day)
+    named = _named_groups(tables, start, end, app, days)
     report_day = F.explode(
         F.sequence(
             F.greatest(F.col("send_day"), F.lit(start)),
@@ -68,8 +74,15 @@ def backfill_report(
 ) -> DataFrame:
     """Replaces the report days ``start_day..end_day`` of ``target``; other days stay."""
     start, end = _day(start_day), _day(end_day)
-    fresh = backfill_rows(tables, start, end, app, days)
-    return target.replace_partitions(fresh, [start + dt.timedelta(days=i) for i in range((end - start).days + 1)])
+    report_days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
+    window = dt.timedelta(days=days)
+    named = _named_groups(tables, start, end, app, days).hint("rebalance", "send_day").persist()
+    try:
+        send_days = [row[0] for row in named.select("send_day").distinct().collect()]  # at most the days of all windows
+        filled = [day for day in report_days if any(day - window <= sent <= day for sent in send_days)]
+        return target.replace_each({day: named.where(F.col("send_day").between(F.lit(day - window), F.lit(day))) for day in filled}, report_days)
+    finally:
+        named.unpersist()
 
 
 def backfill_table(spark, path: str) -> VersionedTable:

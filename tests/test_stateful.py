@@ -344,3 +344,16 @@ def test_incremental_run_joins_every_send_once(spark, scratch, monkeypatch):
     report = incremental.incremental_refresh(made, ReportParams(as_of=dt.datetime(2024, 3, 10, 12)), *stored)
     assert sorted(r.delivered for r in report.collect()) == [1, 2]
     assert joined.value == 3
+
+
+def test_each_partition_is_replaced_by_rows_of_its_own(spark, scratch):
+    day = lambda n: dt.date(2024, 3, n)
+    schema = T.StructType([T.StructField("day", T.DateType()), T.StructField("n", T.LongType())])
+    table = VersionedTable(spark, scratch, schema, "day")
+    frame = lambda d, *ns: spark.createDataFrame([(day(d), n) for n in ns], schema)
+    table.publish(frame(1, 1).union(frame(2, 2)).union(frame(3, 3)))
+    got = table.replace_each({day(2): frame(2, 5, 6), day(4): frame(4, 7)}, [day(2), day(3), day(4)])
+    assert sorted(map(tuple, got.collect())) == [(day(1), 1), (day(2), 5), (day(2), 6), (day(4), 7)]
+    assert sorted(table.partition_values()) == ["2024-03-01", "2024-03-02", "2024-03-04"]
+    with pytest.raises(ValueError, match="2024-03-05"):
+        table.replace_each({day(5): frame(5, 1)}, [day(4)])
