@@ -51,18 +51,26 @@ def read_stream(spark: SparkSession, folder: str, table: str, pattern: str, max_
     return conform(reader.parquet(f"{folder}/{pattern}"), table, f"{folder}/{pattern}")
 
 
-def keyed_by_message(spark: SparkSession, df: DataFrame, folder: str, name: str) -> tuple[DataFrame, str]:
+#: Rows of a static table in one bucket, about; a task sorts a bucket at a time.
+ROWS_PER_BUCKET = 1_000_000
+
+
+def buckets_for(spark: SparkSession, rows: int) -> int:
+    """Buckets for a static table of up to ``rows`` rows: no fewer than shuffle partitions, or Spark would shuffle the table again."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), -(-rows // ROWS_PER_BUCKET))
+
+
+def keyed_by_message(spark: SparkSession, df: DataFrame, folder: str, name: str, buckets: int) -> tuple[DataFrame, str]:
     """Stores a static per-message table bucketed by ``tx_id``; returns it and the database made for it.
 
-    Bucketed into as many buckets as the session's shuffle partitions, it
-    meets each micro-batch in a merge join that shuffles only the
-    micro-batch: the static side is read bucket by bucket, never
-    re-shuffled.  Each run has a database of its own in a new folder under
+    With :func:`buckets_for` its rows, it meets each micro-batch in a merge
+    join that shuffles only the micro-batch: the static side is read bucket by
+    bucket, never re-shuffled, and a bucket stays small however many rows
+    there are.  Each run has a database of its own in a new folder under
     ``folder``; :func:`forget` removes both.
     """
     run = uuid.uuid4().hex[:12]
     database = f"mailroll_{name}_{run}"
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     spark.sql(f"CREATE DATABASE {database} LOCATION '{folder}/{name}/{run}'")
     df.write.bucketBy(buckets, "tx_id").sortBy("tx_id").saveAsTable(f"{database}.messages")
     return spark.table(f"{database}.messages"), database
@@ -182,7 +190,11 @@ def campaign_report_stream(
     sends = read_stream(spark, landing, "sends", pattern, max_files).select(*SEND_COLUMNS)
     sends = sends.where((F.col("app_name") == F.lit(app)) & F.col("sent_date").isNotNull())
     tracking, static = keyed_by_message(
-        spark, tracking_per_message(tables.optins, tables.optouts), folder, "tracking"
+        spark,
+        tracking_per_message(tables.optins, tables.optouts),
+        folder,
+        "tracking",
+        buckets_for(spark, tables.optins.count() + tables.optouts.count()),
     )
     # Template texts are attached after the shuffle; sends without a template drop out before it.
     known = bounded_broadcast(tables.templates.select(F.col("seq_id").alias("template_seq_id")))
@@ -234,12 +246,15 @@ def optout_stream_counts(
     outs = read_stream(spark, landing, "optouts", pattern, max_files).where(F.col("email_address").isNotNull())
     sends = tables.sends.where(F.col("app_name") == F.lit(app)).select("tx_id", "template_seq_id")
     templates = bounded_broadcast(tables.templates.select("seq_id", "template_id"))
+    buckets = buckets_for(spark, tables.sends.count())
     per_message = (
         sends.join(templates, sends["template_seq_id"] == templates["seq_id"], "inner")
+        .select("tx_id", "template_id")
+        .repartition(buckets, "tx_id")  # one bucket for each task, which also groups it
         .groupBy("tx_id", "template_id")
         .agg(F.count(F.lit(1)).alias("send_rows"))
     )
-    per_message, static = keyed_by_message(spark, per_message, folder, "sends_by_message")
+    per_message, static = keyed_by_message(spark, per_message, folder, "sends_by_message", buckets)
     aggregated = (
         outs.join(per_message, "tx_id", "inner")
         .groupBy("template_id")

@@ -147,3 +147,20 @@ def test_report_stream_shuffles_only_the_micro_batch(spark, sf0001, scratch):
     shuffled = list(itertools.takewhile(lambda line: depth(line) > depth(lines[start]), lines[start + 1:]))
     assert any("template_seq_id" in line for line in shuffled)
     assert not any("subject" in line for line in shuffled), shuffled
+
+
+def test_stored_sends_of_the_optout_stream_get_more_buckets_as_they_grow(spark, sf0001, scratch, monkeypatch):
+    t = ReportTables.from_folder(spark, sf0001)
+    counts = lambda folder: sorted(tuple(r) for r in streams.optout_stream_counts(spark, sf0001, t, os.path.join(scratch, folder), "AEDW", "optouts*.parquet").collect())
+    few = counts("few")
+    stored, store = [], streams.keyed_by_message
+
+    def keep(*args):
+        table, database = store(*args)
+        stored.append({r.col_name: r.data_type for r in spark.sql(f"DESCRIBE FORMATTED {database}.messages").collect()}["Num Buckets"])
+        return table, database
+
+    monkeypatch.setattr(streams, "keyed_by_message", keep)
+    monkeypatch.setattr(streams, "ROWS_PER_BUCKET", 500)
+    assert counts("many") == few and few
+    assert int(stored[0]) == -(-t.sends.count() // 500) > 8
